@@ -12,8 +12,11 @@ Only a local session without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
+import importlib
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +62,33 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+_shipped: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "audience_engine") -> None:
+    """Make a package importable in the Python workers of a local session.
+
+    Code that runs on executors (the provider calls) is pickled by reference
+    to its module. On a cluster the package is deployed with the job
+    (``--py-files`` or an installed wheel); a local session started from a
+    source checkout gets the package zipped and added with ``addPyFile``, once
+    per application.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _shipped or not _is_local(spark):
+        return
+    root = os.path.dirname(importlib.import_module(package).__file__)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{package}.zip")
+    base = os.path.dirname(root)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _shipped.add(key)

@@ -70,6 +70,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
@@ -81,7 +83,7 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+        return tuple(_norm_value(x) for x in v.values())
     return v
 
 
