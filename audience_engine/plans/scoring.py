@@ -151,7 +151,7 @@ FROM c
 SCORE_TIE_REPORT_SQL = """
 SELECT renter_id, scored_at, count(*) AS rows,
        count(DISTINCT (predicted_conversion_probability, model_version)) AS variants,
-       list_sort(list_distinct(list(model_version) FILTER (WHERE model_version IS NOT NULL))) AS versions
+       coalesce(list_sort(list_distinct(list(model_version) FILTER (WHERE model_version IS NOT NULL))), []::VARCHAR[]) AS versions
 FROM renter_send_scores WHERE scored_at >= TIMESTAMPTZ '2026-02-23 05:00:00+00'
 GROUP BY renter_id, scored_at
 HAVING count(DISTINCT (predicted_conversion_probability, model_version)) >= 2
