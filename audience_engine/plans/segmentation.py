@@ -90,7 +90,7 @@ def email_without_consent(spark: SparkSession, tables_dir: str, run_ts: dt.datet
 
 
 # The audience at 2026-03-02 05:00 UTC; cutoffs are T - 90 days and T - 30 days.
-AUDIENCE_SEGMENT_SQL = """
+AUDIENCE_SEGMENT_DAILY_SQL = """
 WITH counts AS (
   SELECT renter_id, count(*) FILTER (WHERE event_type = 'search') AS search_count
   FROM renter_activity
