@@ -43,6 +43,20 @@ def remaining_recipients(audience: DataFrame, ledger: DataFrame, campaign_id: st
     return unique_recipients(audience).join(already_sent(ledger, campaign_id, run_date), "renter_id", "left_anti")
 
 
+def next_batch_no(ledger: DataFrame, campaign_id: str, run_date: dt.date, run_id: str) -> int:
+    """First batch number free for another attempt of a run, so ledger keys stay unique.
+
+    A retried run keeps its run id; numbering its new batches after the ones
+    already recorded keeps (campaign, date, run, lane, batch) a key of real
+    batches, so collapsing equal keys only ever removes re-appended copies.
+    """
+    rows = ledger.where(
+        (F.col("campaign_id") == F.lit(campaign_id)) & (F.col("run_date") == F.lit(as_date(run_date))) & (F.col("run_id") == F.lit(run_id))
+    )
+    top = rows.agg(F.max("batch_no")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def run_totals(ledger: DataFrame, campaign_id: str, run_date: dt.date, run_id: str) -> DataFrame:
     """Sent, failed and skipped of one run from the stored ledger; one row even for a run with no batches."""
     d = as_date(run_date)
@@ -83,6 +97,9 @@ def send_audience(
     d = as_date(run_date)
     ledger = read_ledger(spark, ledger_path)
     batches = assign_batches(remaining_recipients(audience, ledger, campaign_id, d), size, lanes)
+    offset = next_batch_no(ledger, campaign_id, d, run_id)
+    if offset:
+        batches = batches.withColumn("batch_no", F.col("batch_no") + F.lit(offset))
     batch_path = f"{new_run_folder(spark, 'send')}/batches"
     batches.write.parquet(batch_path)
     fixed = spark.read.parquet(batch_path)
