@@ -239,3 +239,74 @@ __all__ = [
     "suppressed_ids",
     "threshold_sensitivity_grid",
 ]
+
+
+def backfill_audience(
+    profiles: DataFrame,
+    activity: DataFrame,
+    suppression: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    run_time: dt.time = dt.time(5, 0),
+    rules: SegmentRules = SegmentRules(),
+) -> DataFrame:
+    """The audience of every run date from ``first`` to ``last``, each at ``run_time`` UTC, in one pass.
+
+    A search at time ``ts`` counts for run date ``d`` when
+    ``ts >= d + run_time - lookback``, i.e. for every ``d`` up to
+    ``date(ts + lookback - run_time)``. Searches are therefore counted once per
+    renter and *last counting date* (clipped to the range), which is at most
+    one bucket per date of the range; a renter's count on ``d`` is the sum of
+    its buckets from ``d`` on. Profile rows that pass the date-free rules then
+    expand to the dates of the range, where dormancy, do-not-disturb and the
+    search minimum are checked per date. Returns stage rows with ``run_date``.
+    """
+    if rules.bounded:
+        raise ValueError("backfills count searches without an upper bound")
+    if rules.min_searches < 1:
+        raise ValueError("backfills need a positive minimum of searches")
+    offset = dt.timedelta(hours=run_time.hour, minutes=run_time.minute, seconds=run_time.second)
+    window_open = dt.datetime.combine(first, run_time, dt.timezone.utc) - dt.timedelta(days=rules.lookback_days)
+    shift = rules.lookback_days * 86_400 - int(offset.total_seconds())
+    searches = activity.where(
+        (F.col("event_type") == F.lit(rules.search_event))
+        & F.col("renter_id").isNotNull()
+        & (F.col("event_timestamp") >= F.lit(window_open))
+    )
+    last_day = F.date_from_unix_date(F.floor((F.unix_seconds("event_timestamp") + F.lit(shift)) / F.lit(86_400)).cast("int"))
+    buckets = (
+        searches.select("renter_id", F.least(last_day, F.lit(last)).alias("bucket"))
+        .groupBy("renter_id", "bucket")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("renter_id")
+        .agg(F.collect_list(F.struct("bucket", "n")).alias("_buckets"))
+    )
+    eligible = (
+        profiles.where(P.has_status(rules.status) & P.has_phone() & P.consents(rules.consent_column))
+        .join(buckets, "renter_id", "inner")
+        .join(suppressed_ids(suppression), "renter_id", "left_anti")
+    )
+    dated = eligible.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
+    run_secs = F.unix_date("run_date").cast("long") * F.lit(86_400) + F.lit(int(offset.total_seconds()))
+    run_ts = F.timestamp_seconds(run_secs)
+    dormant_cut = F.timestamp_seconds(run_secs - F.lit(rules.dormant_days * 86_400))
+    count = F.aggregate(
+        F.filter("_buckets", lambda b: b["bucket"] >= F.col("run_date")), F.lit(0).cast("long"), lambda acc, b: acc + b["n"]
+    )
+    counted = dated.withColumn("search_count", count)
+    kept = counted.where(
+        (F.col("last_login") < dormant_cut)
+        & (F.col("dnd_until").isNull() | (F.col("dnd_until") < run_ts))
+        & (F.col("search_count") >= F.lit(rules.min_searches))
+    )
+    return kept.select(
+        "renter_id",
+        "email",
+        "phone",
+        "last_login",
+        "search_count",
+        F.datediff("run_date", F.date_from_unix_date(F.floor(F.unix_seconds("last_login") / F.lit(86_400)).cast("int")))
+        .cast("long")
+        .alias("days_since_login"),
+        "run_date",
+    )

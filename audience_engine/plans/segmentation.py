@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from audience_engine.operators import segment as S
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext, SegmentRules
-from audience_engine.sources.stage import stage_overwrite_day, stage_read_day
+from audience_engine.session import new_run_folder
+from audience_engine.sources.stage import read_stage, stage_overwrite_day, stage_read_day, stage_write_dates
 
 
 def audience_segment_daily(
@@ -232,3 +233,71 @@ WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_sta
   AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
   AND p.email IS NOT NULL AND NOT coalesce(p.email_consent, false)
 """
+
+
+def backfill_audience_sizes(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2026, 2, 1),
+    last: dt.date = dt.date(2026, 3, 2),
+    stage_path: str | None = None,
+) -> DataFrame:
+    """Recompute the audience of every run date in a range from today's tables and stage each date.
+
+    Every date's audience is written as its own stage partition (dates with no
+    audience get an empty one); the per-date sizes are then read back from the
+    stage, with a row for every date of the range.
+    """
+    t = Tables(spark, tables_dir)
+    rows = S.backfill_audience(t.profiles, t.activity, t.suppression, first, last)
+    stage = stage_path or f"{new_run_folder(spark, 'backfill_audience_sizes')}/audience_stage"
+    if stage_path is None:
+        rows.write.partitionBy("run_date").parquet(stage)
+    else:
+        stage_write_dates(rows, stage, [])
+    sizes = (
+        read_stage(spark, stage)
+        .where(F.col("run_date").between(F.lit(first), F.lit(last)))
+        .groupBy("run_date")
+        .agg(
+            F.count(F.lit(1)).alias("audience_rows"),
+            F.countDistinct("renter_id").alias("distinct_renters"),
+            F.sum("search_count").cast("long").alias("search_total"),
+        )
+    )
+    days = (last - first).days + 1
+    calendar = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("run_date"))
+    summary = calendar.join(sizes, "run_date", "left").select(
+        "run_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("audience_rows", "distinct_renters", "search_total")],
+    )
+    if stage_path is not None:
+        empty = [r.run_date for r in summary.where(F.col("audience_rows") == 0).collect()]
+        if empty:
+            stage_write_dates(rows.limit(0), stage, empty)
+    return summary
+
+
+# Audience size of every run date from 2026-02-01 to 2026-03-02, each at 05:00 UTC.
+BACKFILL_AUDIENCE_SIZES_SQL = """
+WITH dates AS (
+  SELECT CAST(g AS DATE) AS run_date, CAST(g AS DATE)::TIMESTAMP + INTERVAL 5 HOUR AS t
+  FROM generate_series(DATE '2026-02-01', DATE '2026-03-02', INTERVAL 1 DAY) s(g)
+), counts AS (
+  SELECT d.run_date, a.renter_id, count(*) AS search_count
+  FROM dates d JOIN renter_activity a
+    ON a.event_type = 'search' AND timezone('UTC', a.event_timestamp) >= d.t - INTERVAL 90 DAY
+  GROUP BY 1, 2
+), aud AS (
+  SELECT d.run_date, p.renter_id, c.search_count
+  FROM dates d JOIN renter_profiles p ON true JOIN counts c ON c.run_date = d.run_date AND c.renter_id = p.renter_id
+  WHERE timezone('UTC', p.last_login) < d.t - INTERVAL 30 DAY AND p.subscription_status = 'churned'
+    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent = TRUE
+    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
+    AND (p.dnd_until IS NULL OR timezone('UTC', p.dnd_until) < d.t)
+)
+SELECT d.run_date, count(a.renter_id) AS audience_rows, count(DISTINCT a.renter_id) AS distinct_renters,
+       CAST(coalesce(sum(a.search_count), 0) AS BIGINT) AS search_total
+FROM dates d LEFT JOIN aud a ON a.run_date = d.run_date
+GROUP BY d.run_date
+"""
