@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions import predicates as P
+from audience_engine.functions.scalars import PROB, score_bucket
 from audience_engine.functions.time import timestamp_sub, utc_date
 from audience_engine.rules import ScoreRules, as_date
 
-PROB = "predicted_conversion_probability"
 CONVERSION_EVENTS = ("application_start", "lease_signed")
 
 
@@ -30,14 +30,6 @@ def latest_score(scores: DataFrame, run_ts: dt.datetime, rules: ScoreRules = Sco
     return best.select("renter_id", F.col(f"_best.{PROB}").alias(PROB), "_best.model_version", "_best.scored_at")
 
 
-def score_bucket(rules: ScoreRules = ScoreRules()) -> F.Column:
-    """HIGH from ``high``, MEDIUM from ``medium``, else LOW; a NULL probability is LOW."""
-    p = F.col(PROB)
-    return (
-        F.when(p >= F.lit(rules.high), F.lit("HIGH")).when(p >= F.lit(rules.medium), F.lit("MEDIUM")).otherwise(F.lit("LOW"))
-    )
-
-
 def scored_audience(audience: DataFrame, latest: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     """Every audience row with its renter's newest score and bucket; scores never add or remove rows."""
     scores = latest.where(F.col("renter_id").isNotNull()).select("renter_id", PROB, "model_version")
@@ -51,7 +43,7 @@ def scored_audience(audience: DataFrame, latest: DataFrame, rules: ScoreRules =
         "days_since_login",
         PROB,
         "model_version",
-        score_bucket(rules).alias("score_bucket"),
+        score_bucket(PROB, rules).alias("score_bucket"),
     )
 
 
