@@ -12,18 +12,47 @@ from audience_engine.functions.time import utc_date
 
 
 def renter_activity_summary(activity: DataFrame) -> DataFrame:
-    """One behaviour profile per renter over all of its events."""
+    """One behaviour profile per renter over all of its events.
+
+    Three aggregates over the same rows, joined on ``renter_id``: the counts
+    and time bounds (fixed-width partial aggregates), distinct properties
+    (deduplicated on (renter, property) first, so a renter with very many
+    events spreads over many tasks), and the distinct channels (a handful of
+    rows per renter). Each comes out hash-partitioned by renter, so the joins
+    add no shuffle; this beats one pass with a distinct count and a set
+    aggregate, which degrades to sort-based aggregation.
+    """
     et = F.col("event_type")
     rows = activity.where(F.col("renter_id").isNotNull())
-    return rows.groupBy("renter_id").agg(
+    counts = rows.groupBy("renter_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(et == F.lit("search")).alias("searches"),
         F.count_if(et == F.lit("application_start")).alias("applications_started"),
         F.count_if(et == F.lit("lease_signed")).alias("leases_signed"),
-        F.countDistinct("property_id").alias("distinct_properties"),
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
-        F.sort_array(F.collect_set("channel")).alias("channels"),
+    )
+    properties = (
+        rows.select("renter_id", "property_id").distinct().groupBy("renter_id").agg(F.count("property_id").alias("distinct_properties"))
+    )
+    channels = (
+        rows.where(F.col("channel").isNotNull())
+        .select("renter_id", "channel")
+        .distinct()
+        .groupBy("renter_id")
+        .agg(F.sort_array(F.collect_list("channel")).alias("channels"))
+    )
+    joined = counts.join(properties, "renter_id").join(channels, "renter_id", "left")
+    return joined.select(
+        "renter_id",
+        "events",
+        "searches",
+        "applications_started",
+        "leases_signed",
+        "distinct_properties",
+        "first_event_at",
+        "last_event_at",
+        F.coalesce(F.col("channels"), F.array().cast("array<string>")).alias("channels"),
     )
 
 
