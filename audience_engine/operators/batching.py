@@ -3,11 +3,16 @@
 A *lane* is one independent sequence of provider calls. Each renter is
 hashed into a lane (the first 8 hex digits of the MD5 of its id, as an
 unsigned number, modulo the lane count), and within a lane the renters are
-numbered in ``renter_id`` order and cut into batches of ``size``. One lane
-is one task: the calls of a lane are sequential by design, so a lane is
-sized by the send-time budget (``size`` x batches x provider latency), which
-keeps it far below what a task can sort. ``lanes`` is how a large audience
-is spread over the cluster and how provider concurrency is bounded.
+numbered in ``renter_id`` order and cut into batches of ``size``.
+
+Numbering is distributed, so no task ever holds a whole lane: recipients are
+range-partitioned by (lane, renter_id) and sorted within each partition; a
+row's position inside its partition comes from
+``monotonically_increasing_id``; the rows before each (partition, lane) are
+summed from a table of one count per (partition, lane), whose size is bounded
+by partitions x lanes and not by the audience; the rank is that offset plus
+the position. Only the batch arrays (at most ``size`` recipients) are
+gathered.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from audience_engine.session import work_root
 from audience_engine.sources.schemas import RECIPIENT
 
 RECIPIENT_FIELDS = RECIPIENT.fieldNames()
@@ -40,18 +46,42 @@ def unique_recipients(audience: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in RECIPIENT_FIELDS])
 
 
-def assign_batches(audience: DataFrame, size: int = 100, lanes: int = 1) -> DataFrame:
+def _rank_within_lane(recipients: DataFrame, partitions: int) -> DataFrame:
+    """Add ``_rank`` (0-based, by ``renter_id`` within ``lane``) without a per-lane window.
+
+    Range boundaries come from sampling and positions from partition order,
+    so the positioned rows are checkpointed to the shared checkpoint folder
+    once; the span counts and the join then read the same numbering.
+    """
+    work_root(recipients.sparkSession)
+    ordered = recipients.repartitionByRange(partitions, "lane", "renter_id").sortWithinPartitions("lane", "renter_id")
+    mid = F.monotonically_increasing_id()
+    positions = ordered.select("*", F.shiftright(mid, 33).alias("_part"), (mid.bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"))
+    placed = positions.checkpoint()
+    spans = placed.groupBy("_part", "lane").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("lane").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select("_part", "lane", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = placed.join(F.broadcast(offsets), ["_part", "lane"])
+    return ranked.withColumn("_rank", F.col("_offset") + F.col("_pos") - F.col("_first")).drop("_part", "_pos", "_first", "_offset")
+
+
+def assign_batches(audience: DataFrame, size: int = 100, lanes: int = 1, partitions: int | None = None) -> DataFrame:
     """Batches of at most ``size`` recipients per lane: lane, batch_no, counts, bounds and recipients.
 
     Every lane has ``ceil(recipients / size)`` batches, numbered from 0 in
-    ``renter_id`` order; each renter is in exactly one batch. The recipient
-    array of a batch is bounded by ``size``.
+    ``renter_id`` order; each renter is in exactly one batch. The broadcast
+    offsets table has at most ``partitions x lanes`` rows; ``partitions``
+    defaults to the session's shuffle partitions. Callers that use the
+    batches more than once should write them first, as ``send_audience``
+    does, so every use sees the same numbering.
     """
     if size < 1 or lanes < 1:
         raise ValueError("size and lanes must be positive")
-    recipients = unique_recipients(audience).withColumn("lane", lane_of(F.col("renter_id"), lanes))
-    order = Window.partitionBy("lane").orderBy("renter_id")
-    numbered = recipients.withColumn("batch_no", F.floor((F.row_number().over(order) - 1) / F.lit(size)).cast("long"))
+    spark = audience.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    recipients = unique_recipients(audience).withColumn("lane", lane_of(F.col("renter_id"), lanes).cast("int"))
+    ranked = _rank_within_lane(recipients, parts)
+    numbered = ranked.withColumn("batch_no", F.floor(F.col("_rank") / F.lit(size)).cast("long"))
     batches = numbered.groupBy("lane", "batch_no").agg(
         F.count(F.lit(1)).alias("n_recipients"),
         F.min("renter_id").alias("first_renter_id"),

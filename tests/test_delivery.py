@@ -86,6 +86,18 @@ def test_lanes_split_renters_exactly_once(spark):
         per_lane.setdefault(b.lane, []).append(b.n_recipients)
     for lane, sizes in per_lane.items():
         assert len(sizes) == -(-sum(sizes) // 100)
+        lane_batches = sorted((b for b in rows if b.lane == lane), key=lambda b: b.batch_no)
+        assert [b.batch_no for b in lane_batches] == list(range(len(lane_batches)))
+        assert all(b.n_recipients == 100 for b in lane_batches[:-1])
+        for earlier, later in zip(lane_batches, lane_batches[1:]):
+            assert earlier.last_renter_id < later.first_renter_id
+
+
+def test_numbering_is_continuous_across_many_partitions(spark):
+    batches = B.assign_batches(audience(spark, 2345), size=100, lanes=1, partitions=16).orderBy("batch_no").collect()
+    ids = [r.renter_id for b in batches for r in b.recipients]
+    assert ids == sorted(ids) and len(ids) == 2345
+    assert [b.n_recipients for b in batches] == [100] * 23 + [45]
 
 
 def _deliver(spark, n, scripts, breaker=None):
