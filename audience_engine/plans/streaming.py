@@ -71,13 +71,13 @@ def ledger_stream_totals(spark: SparkSession, tables_dir: str, output: str | Non
 def audience_stream_refresh(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
 ) -> DataFrame:
-    """The run's audience from search counts kept by the activity stream, against current profiles and suppression."""
+    """The run's audience kept current from the activity stream, against current profiles and suppression."""
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
     out = _folder(spark, "audience_stream_refresh", output)
-    I.start_search_counts(_stream(t, "renter_activity"), f"{out}/counts", f"{out}/checkpoint", ctx.run_ts).awaitTermination()
-    counts = I.current_search_counts(spark, f"{out}/counts")
-    return I.audience_from_counts(t.profiles, counts, t.suppression, ctx.run_ts)
+    stream = _stream(t, "renter_activity")
+    I.start_audience_refresh(stream, t.profiles, t.suppression, f"{out}/state", f"{out}/checkpoint", ctx.run_ts).awaitTermination()
+    return I.current_audience(spark, f"{out}/state")
 
 
 # Searches per renter since 2025-12-02 05:00 UTC (T - 90 days), whatever the arrival order.

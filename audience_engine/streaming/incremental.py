@@ -111,6 +111,48 @@ def audience_from_counts(
     return S.project_audience(qualifying, run_ts.date()).drop("run_date")
 
 
+def start_audience_refresh(
+    activity: DataFrame,
+    profiles: DataFrame,
+    suppression: DataFrame,
+    output: str,
+    checkpoint: str,
+    run_ts: dt.datetime,
+    rules: SegmentRules = SegmentRules(),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the audience current: each batch re-evaluates only the renters whose counts changed.
+
+    Per batch three folders are written under the batch id: the changed
+    counts, one version row per changed renter, and that renter's qualifying
+    profile rows (none when it left the audience). A renter's newest version
+    decides its rows, so renters enter and leave as their counts change.
+    """
+    spark = activity.sparkSession
+    counts = S.search_counts(activity, run_ts, rules)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/counts/{BATCH}={batch_id}")
+        changed = spark.read.parquet(f"{output}/counts/{BATCH}={batch_id}").where(F.col("renter_id").isNotNull())
+        changed.select("renter_id").write.mode("overwrite").parquet(f"{output}/versions/{BATCH}={batch_id}")
+        rows = audience_from_counts(profiles, changed, suppression, run_ts, rules)
+        rows.write.mode("overwrite").parquet(f"{output}/rows/{BATCH}={batch_id}")
+
+    return _start(counts, "update", write, checkpoint, available_now)
+
+
+def current_audience(spark: SparkSession, output: str) -> DataFrame:
+    """The audience as of the newest version of every renter seen so far."""
+    versions = read_or_empty(spark, f"{output}/versions", f"renter_id string, {BATCH} bigint")
+    newest = versions.groupBy("renter_id").agg(F.max(BATCH).alias(BATCH))
+    schema = (
+        "renter_id string, email string, phone string, last_login timestamp, search_count bigint, "
+        f"days_since_login bigint, {BATCH} bigint"
+    )
+    rows = read_or_empty(spark, f"{output}/rows", schema)
+    return rows.join(newest, ["renter_id", BATCH]).drop(BATCH)
+
+
 # Hourly event counts with exact distinct renters.
 
 

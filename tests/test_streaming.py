@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from audience_engine.operators import ledger_reports as L
 from audience_engine.operators import quality as Q
 from audience_engine.operators import segment as S
+from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS
 from audience_engine.sources.tables import read_table
 from audience_engine.streaming import incremental as I
@@ -54,6 +55,19 @@ def test_search_counts_and_dedup_survive_restart_and_late_files(spark, tmp_path)
     assert hourly.agg(F.sum("events")).first()[0] == activity.where(F.col("event_timestamp").isNotNull()).count()
 
 
+def test_audience_refresh_follows_changing_counts(spark, tmp_path):
+    t = Tables(spark, tables_dir("sf0.01"))
+    files = _split(t.activity, str(tmp_path / "parts"), 5)
+    source = str(tmp_path / "source")
+    out = str(tmp_path / "out")
+    for chunk in (files[:2], files[2:]):
+        _feed(chunk, source)
+        stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=1)
+        I.start_audience_refresh(stream, t.profiles, t.suppression, f"{out}/state", f"{out}/ck", DEFAULT_RUN_TS).awaitTermination()
+    want = S.audience_segment(t.profiles, t.activity, t.suppression, DEFAULT_RUN_TS).drop("run_date")
+    _same(I.current_audience(spark, f"{out}/state"), want)
+
+
 def test_ledger_totals_ignore_reappended_rows(spark, tmp_path):
     ledger = read_table(spark, tables_dir("sf0.01"), "delivery_ledger")
     files = _split(ledger.unionByName(ledger.limit(10)), str(tmp_path / "parts"), 3)
