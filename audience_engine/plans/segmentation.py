@@ -1,8 +1,8 @@
 """Segmentation jobs: the daily audience and the reports that explain it.
 
 Each job reads a folder of input tables and returns one DataFrame. The run
-instant defaults to the campaign's reference run; pass another ``run_ts`` for
-another day. SQL constants beside the jobs state the same results in plain SQL
+instant defaults to 2026-03-02 05:00 UTC; pass another ``run_ts`` for another
+day. SQL constants beside the jobs state the same results in plain SQL
 over the input tables (registered as views under their table names) and are
 used by the tests as an independent statement of each query at its defaults.
 """
