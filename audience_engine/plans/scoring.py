@@ -61,6 +61,18 @@ def score_gate(
     return SC.score_gate(audience, t.scores, ctx.run_date, anchor, min_coverage)
 
 
+def score_coverage(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, now: dt.datetime | None = None
+) -> DataFrame:
+    """Audience rows, those whose renter has a fresh score, and their share."""
+    t = Tables(spark, tables_dir)
+    ctx = RunContext.at(run_ts)
+    audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts)
+    anchor = as_utc(now) if now else ctx.run_ts
+    gate = SC.score_gate(audience, t.scores, ctx.run_date, anchor, 0.0)
+    return gate.select("total", "scored", "coverage")
+
+
 def score_tie_report(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Recent (renter, scored_at) pairs whose scores disagree."""
     t = Tables(spark, tables_dir)
@@ -147,6 +159,18 @@ SELECT fresh_rows, total, scored, CAST(scored AS DOUBLE) / NULLIF(total, 0) AS c
 FROM c
 """
 
+# Audience rows with a fresh score (made on 2026-03-02, at or after 2026-03-01 23:00 UTC).
+SCORE_COVERAGE_SQL = "WITH " + _AUDIENCE_CTE + """
+, fresh AS (
+  SELECT DISTINCT renter_id FROM renter_send_scores
+  WHERE CAST(timezone('UTC', scored_at) AS DATE) = DATE '2026-03-02' AND scored_at >= TIMESTAMPTZ '2026-03-01 23:00:00+00'
+    AND renter_id IS NOT NULL
+)
+SELECT count(*) AS total, count(*) FILTER (WHERE renter_id IN (SELECT renter_id FROM fresh)) AS scored,
+       CAST(count(*) FILTER (WHERE renter_id IN (SELECT renter_id FROM fresh)) AS DOUBLE) / NULLIF(count(*), 0) AS coverage
+FROM audience
+"""
+
 # Recent (renter, scored_at) pairs with conflicting scores.
 SCORE_TIE_REPORT_SQL = """
 SELECT renter_id, scored_at, count(*) AS rows,
