@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audience_engine.session import work_root
+from audience_engine.session import new_run_folder
 from audience_engine.sources.schemas import RECIPIENT
 
 RECIPIENT_FIELDS = RECIPIENT.fieldNames()
@@ -50,14 +50,17 @@ def _rank_within_lane(recipients: DataFrame, partitions: int) -> DataFrame:
     """Add ``_rank`` (0-based, by ``renter_id`` within ``lane``) without a per-lane window.
 
     Range boundaries come from sampling and positions from partition order,
-    so the positioned rows are checkpointed to the shared checkpoint folder
-    once; the span counts and the join then read the same numbering.
+    so the positioned rows are computed once and written to a run folder
+    under the shared work root; the span counts and the join then read the
+    same numbering.
     """
-    work_root(recipients.sparkSession)
+    spark = recipients.sparkSession
     ordered = recipients.repartitionByRange(partitions, "lane", "renter_id").sortWithinPartitions("lane", "renter_id")
     mid = F.monotonically_increasing_id()
     positions = ordered.select("*", F.shiftright(mid, 33).alias("_part"), (mid.bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"))
-    placed = positions.checkpoint()
+    folder = f"{new_run_folder(spark, 'batching')}/positions"
+    positions.write.parquet(folder)
+    placed = spark.read.parquet(folder)
     spans = placed.groupBy("_part", "lane").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("lane").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("_part", "lane", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -190,3 +190,13 @@ def test_overwriting_a_day_with_nothing_clears_it(spark, tmp_path):
     assert stage_read_day(spark, stage, D).count() == 0
     assert stage_read_day(spark, stage, day_before).count() == 5
     assert stage_read_day(spark, str(tmp_path / "missing"), D).count() == 0
+
+
+def test_lane_is_md5_prefix_modulo_lanes(spark):
+    import hashlib
+
+    ids = ["rnt_0000000000000000", "rnt_ffe9b249d9fd5723", "ünï", ""]
+    df = spark.createDataFrame([(i,) for i in ids], "renter_id string")
+    got = [r.lane for r in df.select(B.lane_of(F.col("renter_id"), 7).alias("lane")).collect()]
+    want = [int(hashlib.md5(i.encode("utf-8")).hexdigest()[:8], 16) % 7 for i in ids]
+    assert got == want
