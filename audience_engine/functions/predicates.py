@@ -60,6 +60,21 @@ def in_lookback(column: str, run_ts: dt.datetime, days: int, bounded: bool = Fal
     return cond
 
 
+def event_window(activity_columns: list[str], run_ts: dt.datetime, days: int, bounded: bool = False) -> Column:
+    """The activity lookback window, plus a date-partition bound when the table has ``event_date``.
+
+    Activity stored partitioned by UTC ``event_date`` then opens only the
+    partitions of the window instead of every day of history.
+    """
+    cond = in_lookback("event_timestamp", run_ts, days, bounded)
+    if "event_date" in activity_columns:
+        start = (run_ts - dt.timedelta(days=days)).astimezone(dt.timezone.utc).date()
+        cond = cond & (F.col("event_date") >= F.lit(start))
+        if bounded:
+            cond = cond & (F.col("event_date") <= F.lit(run_ts.astimezone(dt.timezone.utc).date()))
+    return cond
+
+
 def contactable(run_ts: dt.datetime, rules: SegmentRules = SegmentRules()) -> Column:
     """The reachability rules alone: phone, consent and do-not-disturb."""
     return has_phone() & consents(rules.consent_column) & dnd_clear(run_ts)

@@ -33,7 +33,7 @@ def search_counts(activity: DataFrame, run_ts: dt.datetime, rules: SegmentRules
     none of them is a search; NULL renter ids form one row of their own.
     Repeated events count. Event types compare exactly.
     """
-    window = activity.where(P.in_lookback("event_timestamp", run_ts, rules.lookback_days, rules.bounded))
+    window = activity.where(P.event_window(activity.columns, run_ts, rules.lookback_days, rules.bounded))
     return window.groupBy("renter_id").agg(
         F.count_if(F.col("event_type") == F.lit(rules.search_event)).alias("search_count")
     )
@@ -47,7 +47,7 @@ def searching_renters(activity: DataFrame, run_ts: dt.datetime, rules: SegmentRu
     which no rule with a positive minimum can tell apart.
     """
     searches = activity.where(
-        P.in_lookback("event_timestamp", run_ts, rules.lookback_days, rules.bounded)
+        P.event_window(activity.columns, run_ts, rules.lookback_days, rules.bounded)
         & (F.col("event_type") == F.lit(rules.search_event))
         & F.col("renter_id").isNotNull()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from audience_engine.functions.time import utc_date
 from audience_engine.operators import activity as A
 from audience_engine.operators import approx as AP
 from audience_engine.operators import quality as Q
@@ -88,13 +89,20 @@ def activity_ingest(spark: SparkSession, tables_dir: str, output_path: str | Non
     """Flag unusable activity rows; write usable rows to the activity table and the rest to a quarantine.
 
     One write splits the rows into ``quality=clean`` (the activity table) and
-    ``quality=quarantine`` folders. Returns every row with its issue, read
-    back from what was written, and logs the count per issue.
+    ``quality=quarantine`` folders, each partitioned by UTC ``event_date`` so
+    that windowed jobs open only the days they need. Returns every row with
+    its issue, read back from what was written, and stores the count per issue.
     """
     out = output_path or f"{new_run_folder(spark, 'activity_ingest')}/ingested"
     flagged = Q.flag_activity(Tables(spark, tables_dir).activity)
     quality = F.when(F.col("issue").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    flagged.withColumn("quality", quality).write.mode("errorifexists").partitionBy("quality").parquet(out)
+    (
+        flagged.withColumn("quality", quality)
+        .withColumn("event_date", utc_date("event_timestamp"))
+        .write.mode("errorifexists")
+        .partitionBy("quality", "event_date")
+        .parquet(out)
+    )
     written = spark.read.parquet(out)
     written.groupBy("issue").count().write.mode("errorifexists").parquet(f"{out}_issue_counts")
     return written.select(*Q.ACTIVITY_COLUMNS, "issue")

@@ -64,3 +64,16 @@ def test_scores_never_add_or_remove_audience_rows(spark):
     scored = SC.scored_audience(audience, SC.latest_score(t.scores, DEFAULT_RUN_TS))
     assert scored.count() == audience.count()
     assert scored.where(F.col("score_bucket").isNull()).count() == 0
+
+
+def test_date_partitioned_activity_opens_only_window_days(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    out = str(tmp_path / "ingested")
+    quality.activity_ingest(spark, folder, output_path=out)
+    clean = spark.read.parquet(f"{out}/quality=clean")
+    counts = S.search_counts(clean, DEFAULT_RUN_TS)
+    filters = plan(counts).split("PartitionFilters: ")[1].split("]")[0]
+    assert "event_date" in filters and "2025-12-02" in filters
+    flat = Tables(spark, folder).activity.where(F.col("renter_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    flat = flat.where(F.col("event_type").isin("page_view", "search", "application_start", "application_complete", "lease_signed"))
+    assert sorted(counts.collect()) == sorted(S.search_counts(flat, DEFAULT_RUN_TS).collect())
