@@ -46,7 +46,7 @@ def unique_recipients(audience: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in RECIPIENT_FIELDS])
 
 
-def _rank_within_lane(recipients: DataFrame, partitions: int) -> DataFrame:
+def _rank_within_lane(recipients: DataFrame, partitions: int | None) -> DataFrame:
     """Add ``_rank`` (0-based, by ``renter_id`` within ``lane``) without a per-lane window.
 
     Range boundaries come from sampling and positions from partition order,
@@ -55,7 +55,8 @@ def _rank_within_lane(recipients: DataFrame, partitions: int) -> DataFrame:
     same numbering.
     """
     spark = recipients.sparkSession
-    ordered = recipients.repartitionByRange(partitions, "lane", "renter_id").sortWithinPartitions("lane", "renter_id")
+    counts = [partitions] if partitions else []
+    ordered = recipients.repartitionByRange(*counts, "lane", "renter_id").sortWithinPartitions("lane", "renter_id")
     mid = F.monotonically_increasing_id()
     positions = ordered.select("*", F.shiftright(mid, 33).alias("_part"), (mid.bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"))
     folder = f"{new_run_folder(spark, 'batching')}/positions"
@@ -73,17 +74,17 @@ def assign_batches(audience: DataFrame, size: int = 100, lanes: int = 1, partiti
 
     Every lane has ``ceil(recipients / size)`` batches, numbered from 0 in
     ``renter_id`` order; each renter is in exactly one batch. The broadcast
-    offsets table has at most ``partitions x lanes`` rows; ``partitions``
-    defaults to the session's shuffle partitions. Callers that use the
+    offsets table has at most ``partitions x lanes`` rows; without
+    ``partitions`` the range shuffle uses the session's shuffle partitions and
+    adaptive execution may merge adjacent ranges, which keeps the order
+    intact. Callers that use the
     batches more than once should write them first, as ``send_audience``
     does, so every use sees the same numbering.
     """
     if size < 1 or lanes < 1:
         raise ValueError("size and lanes must be positive")
-    spark = audience.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     recipients = unique_recipients(audience).withColumn("lane", lane_of(F.col("renter_id"), lanes).cast("int"))
-    ranked = _rank_within_lane(recipients, parts)
+    ranked = _rank_within_lane(recipients, partitions)
     numbered = ranked.withColumn("batch_no", F.floor(F.col("_rank") / F.lit(size)).cast("long"))
     batches = numbered.groupBy("lane", "batch_no").agg(
         F.count(F.lit(1)).alias("n_recipients"),
