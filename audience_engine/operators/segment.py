@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from audience_engine.functions import predicates as P
 from audience_engine.functions.time import days_since
 from audience_engine.rules import SegmentRules
-from audience_engine.sources.schemas import AUDIENCE_FIELDS
 
 # Rule names in the order the funnel applies them.
 RULE_STEPS = ["dormant", "churned", "searching", "has_phone", "sms_consent", "not_suppressed", "dnd_clear"]
@@ -223,23 +222,6 @@ def email_without_consent(qualifying: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "AUDIENCE_FIELDS",
-    "RULE_STEPS",
-    "audience_funnel",
-    "audience_segment",
-    "email_without_consent",
-    "project_audience",
-    "qualifying_profiles",
-    "rule_flags",
-    "search_counts",
-    "searching_renters",
-    "sole_blocker_rules",
-    "suppression_reason_mix",
-    "suppressed_ids",
-    "threshold_sensitivity_grid",
-]
-
 
 def backfill_audience(
     profiles: DataFrame,
