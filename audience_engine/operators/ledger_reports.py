@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience_engine.functions.scalars import delivery_outcome
 from audience_engine.functions.time import seconds_between
 
 BATCH_KEY = ["campaign_id", "run_date", "run_id", "lane", "batch_no"]
@@ -39,6 +40,11 @@ def _sum_long(c: F.Column) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
+def classify_outcome(ledger: DataFrame) -> DataFrame:
+    """Every ledger row with its stored outcome and the outcome its status and attempts imply."""
+    return ledger.select(*BATCH_KEY, "status_code", "attempts", "outcome", delivery_outcome().alias("classified"))
+
+
 def delivery_totals(ledger: DataFrame) -> DataFrame:
     """Sent, failed and skipped totals, batch count and elapsed time per run.
 

@@ -30,6 +30,11 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).ledger
 
 
+def classify_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger row's stored outcome beside the outcome its status code and attempts imply."""
+    return L.classify_outcome(_ledger(spark, tables_dir))
+
+
 def delivery_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sent, failed, skipped, batches and elapsed seconds per run, from the ledger."""
     return L.delivery_totals(_ledger(spark, tables_dir))
@@ -144,6 +149,15 @@ ledger AS (
 )
 """
 
+# Stored and implied outcome of every ledger row.
+CLASSIFY_OUTCOME_SQL = """
+SELECT campaign_id, run_date, run_id, lane, batch_no, status_code, attempts, outcome,
+  CASE WHEN status_code = 200 THEN 'SENT' WHEN status_code = 429 THEN 'RATE_LIMITED'
+       WHEN status_code IS NULL AND attempts = 0 THEN 'CIRCUIT_OPEN' WHEN status_code IS NULL THEN 'ERROR'
+       ELSE 'FAILED' END AS classified
+FROM delivery_ledger
+"""
+
 # Totals per run from the ledger.
 DELIVERY_TOTALS_SQL = "WITH " + _DISTINCT_LEDGER + """
 SELECT campaign_id, run_date, run_id, count(*) AS batches,

@@ -28,6 +28,11 @@ def latest_score(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEF
     return SC.latest_score(t.scores, RunContext.at(run_ts).run_ts)
 
 
+def scored_audience(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The run's audience with newest score and bucket, as a lazy query without writing."""
+    return _scored(Tables(spark, tables_dir), RunContext.at(run_ts))
+
+
 def scored_audience_daily(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, scored_stage_path: str | None = None
 ) -> DataFrame:
@@ -137,6 +142,9 @@ counts AS (
 # The scored audience of the default run.
 SCORED_AUDIENCE_DAILY_SQL = "WITH " + _AUDIENCE_CTE + "SELECT * FROM scored"
 
+# The same scored audience as a lazy query.
+SCORED_AUDIENCE_SQL = SCORED_AUDIENCE_DAILY_SQL
+
 # The scored audience per bucket and model version.
 AUDIENCE_BUCKET_SUMMARY_SQL = "WITH " + _AUDIENCE_CTE + """
 SELECT score_bucket, model_version, count(*) AS audience_rows, count(predicted_conversion_probability) AS scored_rows,

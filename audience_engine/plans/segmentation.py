@@ -41,14 +41,15 @@ def audience_segment_daily(
     return stage_read_day(spark, stage, ctx.run_date).withColumn("run_date", F.lit(ctx.run_date))
 
 
-def audience_segment_query(
+def audience_segment(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, rules: SegmentRules = SegmentRules()
 ) -> DataFrame:
-    """The audience as a lazy query, without writing the stage."""
+    """The audience as a lazy query, without writing the stage, for composing with other jobs."""
     t = Tables(spark, tables_dir)
     return S.audience_segment(t.profiles, t.activity, t.suppression, RunContext.at(run_ts).run_ts, rules)
 
 
+
 def search_counts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Searches per renter in the 90 days before the run, 0 for renters with only other events."""
     t = Tables(spark, tables_dir)
@@ -112,6 +113,9 @@ WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00'
   AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
 """
 
+# The same audience as a lazy query.
+AUDIENCE_SEGMENT_SQL = AUDIENCE_SEGMENT_DAILY_SQL
+
 # Searches per renter since 2025-12-02 05:00 UTC (T - 90 days), no upper bound.
 SEARCH_COUNTS_SQL = """
 SELECT renter_id, CAST(count(*) FILTER (WHERE event_type = 'search') AS BIGINT) AS search_count

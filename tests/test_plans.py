@@ -22,7 +22,7 @@ def plan(df) -> str:
 
 
 def test_audience_filters_reach_the_parquet_scans(spark):
-    text = plan(segmentation.audience_segment_query(spark, tables_dir("sf0.01")))
+    text = plan(segmentation.audience_segment(spark, tables_dir("sf0.01")))
     assert "GreaterThanOrEqual(event_timestamp,2025-12-02 05:00:00.0)" in text
     assert "EqualTo(event_type,search)" in text
     assert "LessThan(last_login,2026-01-31 05:00:00.0)" in text
@@ -49,7 +49,7 @@ def test_stage_reads_prune_partitions(spark, tmp_path):
 def test_no_python_outside_delivery(spark):
     folder = tables_dir("sf0.01")
     for df in [
-        segmentation.audience_segment_query(spark, folder),
+        segmentation.audience_segment(spark, folder),
         validation.audience_validation(spark, folder),
         reports.delivery_totals(spark, folder),
         quality.renter_activity_summary(spark, folder),
