@@ -49,7 +49,6 @@ def audience_segment(
     return S.audience_segment(t.profiles, t.activity, t.suppression, RunContext.at(run_ts).run_ts, rules)
 
 
-
 def search_counts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Searches per renter in the 90 days before the run, 0 for renters with only other events."""
     t = Tables(spark, tables_dir)
