@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from audience_engine.functions import predicates as P
 from audience_engine.operators import segment as S
 from audience_engine.operators.batching import RECIPIENT_FIELDS, assign_batches, unique_recipients
-from audience_engine.operators.delivery import BreakerPolicy, ProviderClient, RetryPolicy, deliver_batches
+from audience_engine.operators.delivery import (
+    BreakerPolicy,
+    ProviderClient,
+    RetryPolicy,
+    deliver_batches,
+    small_arrow_batches,
+)
 from audience_engine.operators.ledger_reports import recipient_count
 from audience_engine.rules import as_date
 from audience_engine.session import new_run_folder
@@ -108,7 +114,8 @@ def send_audience(
         fixed = fixed.join(batch_context, keys, "left")
     rows = deliver_batches(fixed, campaign_id, d, run_id, client_factory, lanes, retry, breaker)
     started = time.monotonic()
-    ledger_append(rows, ledger_path)
+    with small_arrow_batches(spark):
+        ledger_append(rows, ledger_path)
     elapsed = time.monotonic() - started
     totals = run_totals(read_ledger(spark, ledger_path), campaign_id, d, run_id)
     return totals.select(

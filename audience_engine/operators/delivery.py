@@ -37,6 +37,7 @@ import datetime as dt
 import random
 import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
@@ -255,6 +256,28 @@ def _deliver_partitions(
     return deliver
 
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_arrow_batches(spark, rows: int = 64):
+    """Within the block, hand rows to Python workers ``rows`` at a time.
+
+    A ledger row carries a whole provider batch, so the default Arrow batch of
+    10,000 rows would put a million recipients in one pandas frame; provider
+    calls are slow enough that small Arrow batches cost nothing.
+    """
+    saved = spark.conf.get(ARROW_BATCH_ROWS, None)
+    spark.conf.set(ARROW_BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        if saved is None:
+            spark.conf.unset(ARROW_BATCH_ROWS)
+        else:
+            spark.conf.set(ARROW_BATCH_ROWS, saved)
+
+
 def recipient_keys(campaign_id: str, run_date: dt.date) -> F.Column:
     """A stable per-recipient key: SHA-256 of campaign, run date and renter id."""
     prefix = f"{campaign_id}|{run_date.isoformat()}|"
@@ -276,9 +299,13 @@ def deliver_batches(
     ``batches`` has ``lane``, ``batch_no`` and ``recipients``; any other
     columns beyond those made by ``assign_batches`` reach the client as the
     request's ``context``. ``client_factory`` is called once per task on the
-    executor and must be picklable.
+    executor and must be picklable. Run the write inside ``small_arrow_batches``
+    so each lane streams through Python a few batches at a time.
     """
-    ship_package(batches.sparkSession)
+    spark = batches.sparkSession
+    if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("speculative execution would call the provider twice; turn spark.speculation off for sends")
+    ship_package(spark)
     context_columns = [c for c in batches.columns if c not in BATCH_COLUMNS]
     prepared = (
         batches.withColumn("recipient_keys", recipient_keys(campaign_id, run_date))
