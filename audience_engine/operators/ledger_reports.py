@@ -245,3 +245,21 @@ def approx_campaign_reach(ledger: DataFrame, lg_config_k: int = 16) -> DataFrame
         F.hll_sketch_estimate(F.hll_sketch_agg("renter_id", lg_config_k)).cast("long").alias("reach_estimate"),
         F.count(F.lit(1)).alias("sends"),
     )
+
+
+def sent_after_suppression(ledger: DataFrame, suppression: DataFrame) -> DataFrame:
+    """Sends to renters who were already on the suppression list when the batch started.
+
+    The suppression list is first reduced to each renter's earliest listing
+    (a partial aggregate), so the join meets one row per renter.
+    """
+    first_listed = (
+        suppression.where(F.col("renter_id").isNotNull() & F.col("suppressed_at").isNotNull())
+        .groupBy("renter_id")
+        .agg(F.min("suppressed_at").alias("first_suppressed_at"))
+    )
+    sends = distinct_batches(ledger).where(_is_sent()).select(
+        *BATCH_KEY, F.col("started_at").alias("sent_at"), F.explode("recipients.renter_id").alias("renter_id")
+    )
+    joined = sends.join(first_listed, "renter_id").where(F.col("first_suppressed_at") < F.col("sent_at"))
+    return joined.select(*RUN_KEY, "lane", "batch_no", "renter_id", "sent_at", "first_suppressed_at")

@@ -97,6 +97,18 @@ def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.approx_campaign_reach(_ledger(spark, tables_dir))
 
 
+def sent_after_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sends to renters already on the suppression list when their batch started."""
+    t = Tables(spark, tables_dir)
+    return L.sent_after_suppression(t.ledger, t.suppression)
+
+
+def campaign_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per campaign day: stage size and verdict, ledger totals and logged totals."""
+    t = Tables(spark, tables_dir)
+    return R.campaign_day_summary(t.stage, t.ledger, t.campaign_log)
+
+
 def latest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest run-log summary of each run."""
     return R.latest_run_log(Tables(spark, tables_dir).campaign_log)
@@ -334,3 +346,58 @@ UNION ALL SELECT campaign_id, run_id, run_date, 'esp.send.skipped', CAST(total_s
 UNION ALL SELECT campaign_id, run_id, run_date, 'esp.error_rate', CAST(total_failed AS DOUBLE) / (total_sent + total_failed)
   FROM runs WHERE total_sent + total_failed <> 0
 """
+
+# Sends to renters listed before their batch started.
+SENT_AFTER_SUPPRESSION_SQL = "WITH " + _DISTINCT_LEDGER + """
+, first_listed AS (
+  SELECT renter_id, min(suppressed_at) AS first_suppressed_at FROM suppression_list
+  WHERE renter_id IS NOT NULL AND suppressed_at IS NOT NULL GROUP BY renter_id
+), sends AS (
+  SELECT campaign_id, run_date, run_id, lane, batch_no, started_at AS sent_at, unnest(recipients).renter_id AS renter_id
+  FROM ledger WHERE outcome = 'SENT'
+)
+SELECT s.campaign_id, s.run_date, s.run_id, s.lane, s.batch_no, s.renter_id, s.sent_at, f.first_suppressed_at
+FROM sends s JOIN first_listed f ON s.renter_id = f.renter_id
+WHERE f.first_suppressed_at < s.sent_at
+"""
+
+# One row per campaign day from the ledger and the run log, with the stage's size and verdict.
+CAMPAIGN_DAY_SUMMARY_SQL = "WITH " + _LATEST_LOG + ", " + _DISTINCT_LEDGER + """
+, runs AS (
+  SELECT campaign_id, run_date, run_id, count(*) AS batches,
+    coalesce(sum(len(recipients)) FILTER (WHERE outcome = 'SENT'), 0) AS sent,
+    coalesce(sum(len(recipients)) FILTER (WHERE outcome <> 'SENT'), 0) AS failed,
+    coalesce(sum(coalesce(provider_skipped, 0)) FILTER (WHERE outcome = 'SENT'), 0) AS skipped
+  FROM ledger GROUP BY 1, 2, 3
+), delivered AS (
+  SELECT campaign_id, run_date, count(*) AS ledger_runs, CAST(sum(batches) AS BIGINT) AS batches,
+         CAST(sum(sent) AS BIGINT) AS ledger_sent, CAST(sum(failed) AS BIGINT) AS ledger_failed,
+         CAST(sum(skipped) AS BIGINT) AS ledger_skipped
+  FROM runs GROUP BY 1, 2
+), logged AS (
+  SELECT campaign_id, run_date, count(*) AS logged_runs, CAST(sum(total_sent) AS BIGINT) AS logged_sent,
+         CAST(sum(total_failed) AS BIGINT) AS logged_failed, max(TRY_CAST(elapsed_seconds AS DOUBLE)) AS longest_run_seconds
+  FROM latest GROUP BY 1, 2
+), daily AS (
+  SELECT run_date, count(*) AS daily_total FROM audience_stage GROUP BY run_date
+), stats AS (
+  SELECT d.run_date, d.daily_total,
+    (SELECT avg(h.daily_total) FROM daily h WHERE h.run_date BETWEEN d.run_date - 30 AND d.run_date - 1) AS avg,
+    (SELECT stddev_samp(h.daily_total) FROM daily h WHERE h.run_date BETWEEN d.run_date - 30 AND d.run_date - 1) AS sd
+  FROM daily d
+), verdicts AS (
+  SELECT run_date, daily_total AS audience_rows,
+    CASE WHEN daily_total / NULLIF(avg, 0) > 2 THEN 'ANOMALY_RATIO'
+         WHEN abs((daily_total - avg) / NULLIF(sd, 0)) > 3 THEN 'ANOMALY_ZSCORE' ELSE 'OK' END AS status
+  FROM stats
+), days AS (
+  SELECT coalesce(d.campaign_id, l.campaign_id) AS campaign_id, coalesce(d.run_date, l.run_date) AS run_date,
+         d.ledger_runs, d.batches, d.ledger_sent, d.ledger_failed, d.ledger_skipped,
+         l.logged_runs, l.logged_sent, l.logged_failed, l.longest_run_seconds
+  FROM delivered d FULL OUTER JOIN logged l ON d.campaign_id = l.campaign_id AND d.run_date = l.run_date
+)
+SELECT days.campaign_id, days.run_date, v.audience_rows, v.status, days.ledger_runs, days.batches, days.ledger_sent,
+       days.ledger_failed, days.ledger_skipped, days.logged_runs, days.logged_sent, days.logged_failed,
+       days.longest_run_seconds
+FROM days LEFT JOIN verdicts v ON days.run_date = v.run_date
+"""
