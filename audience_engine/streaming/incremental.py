@@ -187,14 +187,21 @@ def start_activity_dedup(activity: DataFrame, table: str, checkpoint: str, avail
     """Append first copies of activity rows to the stored table, partitioned by UTC event date.
 
     Each batch drops its own repeats, then anti-joins the stored rows (all
-    six columns, NULL equal to NULL, and the date partition so only the
-    batch's dates are read). Replaying a batch finds its rows stored already.
+    six columns, NULL equal to NULL). The stored side is filtered to the
+    batch's own event dates, a list bounded by the calendar, so only those
+    date partitions are opened. Replaying a batch finds its rows stored
+    already.
     """
     spark = activity.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(ACTIVITY_COLUMNS).withColumn("event_date", utc_date("event_timestamp"))
-        stored = read_or_empty(spark, table, STORED_ACTIVITY)
+        days = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+        known = [d for d in days if d is not None]
+        touched = F.col("event_date").isin(*known) if known else F.lit(False)
+        if len(known) < len(days):
+            touched = touched | F.col("event_date").isNull()
+        stored = read_or_empty(spark, table, STORED_ACTIVITY).where(touched)
         cond = [fresh[c].eqNullSafe(stored[c]) for c in ACTIVITY_COLUMNS + ["event_date"]]
         fresh.join(stored, cond, "left_anti").write.mode("append").partitionBy("event_date").parquet(table)
 
