@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators import batching as B
 from audience_engine.operators import campaign as C
+from audience_engine.operators import scoring as SC
 from audience_engine.operators import segment as S
 from audience_engine.operators import validation as V
 from audience_engine.operators.delivery import BreakerPolicy, ProviderClient, RetryPolicy
@@ -152,6 +153,7 @@ def campaign_run(
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
     include_replay: bool = False,
+    min_score_coverage: float | None = None,
     raise_on_failure: bool = True,
     notify: Callable[[str], None] | None = None,
 ) -> DataFrame:
@@ -161,7 +163,10 @@ def campaign_run(
     the send totals (NULL when the gate blocked the send). With
     ``raise_on_failure`` a blocked gate, or a breaker that opened, raises
     ``CampaignRunError`` carrying that row; the ledger is written first, so a
-    rerun resumes and sends nobody already sent. Without ``stage_path``,
+    rerun resumes and sends nobody already sent. With ``min_score_coverage``
+    the send is a scored send: it is also blocked (status
+    ``SCORE_GATE_FAILED``) unless today's scores are fresh and cover at least
+    that share of the audience. Without ``stage_path``,
     ``ledger_path`` or ``run_log_path`` the job uses a fresh run folder with a
     partitioned copy of the folder's stage.
     """
@@ -178,8 +183,14 @@ def campaign_run(
     audience_rows = staged.count()
     verdict = V.audience_gate(V.audience_validation(read_stage(spark, stage), ctx.run_date)).collect()[0]
 
+    if verdict["passed"] and min_score_coverage is not None:
+        scores = SC.score_gate(staged, t.scores, ctx.run_date, ctx.run_ts, min_score_coverage).collect()[0]
+        if not scores["passed"]:
+            message = f"scored send blocked: {scores['fresh_rows']} fresh scores, coverage {scores['coverage']}"
+            verdict = {"passed": False, "status": "SCORE_GATE_FAILED", "message": message}
+
     if not verdict["passed"]:
-        log.error("audience gate blocked the send: %s", verdict["message"])
+        log.error("the send is blocked: %s", verdict["message"])
         result = _run_result(spark, campaign_id, ctx.run_date, audience_rows, verdict, None)
         if raise_on_failure:
             raise CampaignRunError(verdict["message"], result)

@@ -57,3 +57,15 @@ def test_blocked_gate_makes_no_call(spark, tmp_path):
     assert not row.passed and row.status != "OK" and row.total_sent is None
     assert read_ledger(spark, ledger).count() == 0
     assert DEFAULT_RUN_TS.date() == row.run_date == dt.date(2026, 3, 2)
+
+
+def test_scored_send_is_blocked_without_enough_fresh_scores(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    ledger = str(tmp_path / "ledger")
+    with pytest.raises(campaign.CampaignRunError) as failed:
+        campaign.campaign_run(
+            spark, folder, AcceptAll, ledger_path=ledger, run_log_path=str(tmp_path / "log"), min_score_coverage=0.99
+        )
+    row = failed.value.result.collect()[0]
+    assert not row.passed and row.status == "SCORE_GATE_FAILED" and row.total_sent is None
+    assert read_ledger(spark, ledger).count() == 0
