@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lanes", type=int, default=1)
     run.add_argument("--breaker", action="store_true")
     run.add_argument("--replay", action="store_true", help="add earlier failed recipients once each")
+    run.add_argument("--min-score-coverage", type=float, help="make it a scored send gated on fresh score coverage")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -79,6 +80,7 @@ def main(argv: list[str] | None = None) -> int:
             lanes=args.lanes,
             breaker=BreakerPolicy() if args.breaker else None,
             include_replay=args.replay,
+            min_score_coverage=args.min_score_coverage,
         )
     except campaign.CampaignRunError as failed:
         print(json.dumps(failed.result.first().asDict(), default=str))

@@ -31,16 +31,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEND_DATE = dt.date(2026, 3, 1)
 
-RUN_RESULT_COLUMNS = [
-    "campaign_id",
-    "run_date",
-    "audience_rows",
-    "passed",
-    "status",
-    "total_sent",
-    "total_failed",
-    "total_skipped",
-]
 
 
 class CampaignRunError(RuntimeError):
