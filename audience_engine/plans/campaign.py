@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 DEFAULT_SEND_DATE = dt.date(2026, 3, 1)
 
 
-
 class CampaignRunError(RuntimeError):
     """A daily run that must be reported as failed; ``result`` is its one-row outcome."""
 
