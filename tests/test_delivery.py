@@ -200,3 +200,10 @@ def test_lane_is_md5_prefix_modulo_lanes(spark):
     got = [r.lane for r in df.select(B.lane_of(F.col("renter_id"), 7).alias("lane")).collect()]
     want = [int(hashlib.md5(i.encode("utf-8")).hexdigest()[:8], 16) % 7 for i in ids]
     assert got == want
+
+
+def test_an_empty_audience_sends_nothing(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    totals = C.send_audience(spark, audience(spark, 0), "cmp", D, "run-1", make_client({}), ledger, retry=NO_SLEEP).collect()
+    assert [(t.total_sent, t.total_failed, t.total_skipped, t.open_batches) for t in totals] == [(0, 0, 0, 0)]
+    assert read_ledger(spark, ledger).count() == 0
