@@ -69,3 +69,25 @@ def test_scored_send_is_blocked_without_enough_fresh_scores(spark, tmp_path):
     row = failed.value.result.collect()[0]
     assert not row.passed and row.status == "SCORE_GATE_FAILED" and row.total_sent is None
     assert read_ledger(spark, ledger).count() == 0
+
+
+def test_replay_adds_each_earlier_failure_once(spark, tmp_path):
+    from audience_engine.operators import campaign as C
+    from audience_engine.plans.common import Tables
+    from audience_engine.sources.ledger import ledger_append
+
+    folder = tables_dir("sf0.01")
+    t = Tables(spark, folder)
+    ledger = str(tmp_path / "ledger")
+    ledger_append(t.ledger, ledger)
+    replay = C.replay_failed(read_ledger(spark, ledger), t.profiles, t.activity, t.suppression, "cmp_lapsed_renters_sms", DEFAULT_RUN_TS)
+    replay_ids = {r.renter_id for r in replay.collect()}
+    assert replay_ids
+    result = campaign.campaign_run(
+        spark, folder, AcceptAll, ledger_path=ledger, run_log_path=str(tmp_path / "log"), include_replay=True,
+        retry=RetryPolicy(jitter=0.0, sleep=skip_sleep),
+    ).collect()[0]
+    today = read_ledger(spark, ledger).where(F.col("run_date") == DEFAULT_RUN_TS.date())
+    sent = [r.renter_id for r in today.select(F.explode("recipients.renter_id").alias("renter_id")).collect()]
+    assert len(sent) == len(set(sent)) == result.total_sent
+    assert replay_ids <= set(sent)
