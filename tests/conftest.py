@@ -69,7 +69,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -91,7 +91,11 @@ def normalized_rows(pdf: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in pdf.itertuples(index=False, name=None):
         rows.append(tuple(_norm_value(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -112,11 +116,21 @@ def duck_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:
     return list(pdf.columns), normalized_rows(pdf)
 
 
+def same_value(a, b) -> bool:
+    """Equality, with floats compared to a relative and absolute tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches_sql(df, sql: str, sf_dir: str) -> int:
     """Assert the DataFrame equals the SQL result as a multiset of rows; return the row count."""
     cols, got = spark_rows(df)
     ocols, want = duck_rows(sql, sf_dir)
     assert cols == ocols, (cols, ocols)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
+    assert not bad, bad[:3]
     return len(got)
