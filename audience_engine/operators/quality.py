@@ -135,6 +135,7 @@ def flag_profiles(profiles: DataFrame) -> DataFrame:
 
     Repeated ids are found by counting rows per id (a partial aggregate) and
     joining the ids with more than one row back, not by a window per renter.
+    Rows with a NULL id skip the join, so they never meet in one task.
     """
     repeated = (
         profiles.where(F.col("renter_id").isNotNull())
@@ -143,7 +144,9 @@ def flag_profiles(profiles: DataFrame) -> DataFrame:
         .where(F.col("_rows") > 1)
         .select("renter_id", F.lit(True).alias("_repeated"))
     )
-    joined = profiles.join(repeated, "renter_id", "left")
+    keyed = profiles.where(F.col("renter_id").isNotNull()).join(repeated, "renter_id", "left")
+    unkeyed = profiles.where(F.col("renter_id").isNull()).withColumn("_repeated", F.lit(None).cast("boolean"))
+    joined = keyed.unionByName(unkeyed)
     status = F.col("subscription_status")
     issues = F.array_compact(
         F.array(

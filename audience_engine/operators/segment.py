@@ -118,10 +118,20 @@ def rule_flags(
     rules: SegmentRules = SegmentRules(),
 ) -> DataFrame:
     """Every profile row with ``search_count`` (NULL without window searches) and one
-    never-NULL boolean column per rule, named as in ``RULE_STEPS``."""
+    never-NULL boolean column per rule, named as in ``RULE_STEPS``.
+
+    Rows with a NULL renter id can match nothing, so they skip the joins and
+    are added back; however many there are, they never pile into the one
+    task that a NULL join key would hash to.
+    """
     counts = _counts_for_rules(activity, run_ts, rules)
     listed = suppressed_ids(suppression).withColumn("listed", F.lit(True))
-    joined = profiles.join(counts, "renter_id", "left").join(listed, "renter_id", "left")
+    keyed = profiles.where(F.col("renter_id").isNotNull())
+    joined = keyed.join(counts, "renter_id", "left").join(listed, "renter_id", "left")
+    unkeyed = profiles.where(F.col("renter_id").isNull()).select(
+        "*", F.lit(None).cast("long").alias("search_count"), F.lit(None).cast("boolean").alias("listed")
+    )
+    joined = joined.unionByName(unkeyed)
     return joined.select(
         "*",
         P.never_null(P.dormant(run_ts, rules.dormant_days)).alias("dormant"),
