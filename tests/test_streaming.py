@@ -77,3 +77,15 @@ def test_ledger_totals_ignore_reappended_rows(spark, tmp_path):
     stream = I.table_stream(spark, source, "delivery_ledger", max_files_per_trigger=1)
     I.start_ledger_totals(stream, f"{out}/totals", f"{out}/ck").awaitTermination()
     _same(I.current_ledger_totals(spark, f"{out}/totals"), L.delivery_totals(ledger).drop("elapsed_seconds"))
+
+
+def test_suppression_index_upserts_across_restarts(spark, tmp_path):
+    suppression = read_table(spark, tables_dir("odd"), "suppression_list")
+    files = _split(suppression, str(tmp_path / "parts"), 4)
+    source = str(tmp_path / "source")
+    out = str(tmp_path / "out")
+    for chunk in (files[:2], files[2:]):
+        _feed(chunk, source)
+        stream = I.table_stream(spark, source, "suppression_list", max_files_per_trigger=1)
+        I.start_suppression_index(stream, f"{out}/index", f"{out}/ck").awaitTermination()
+    _same(I.current_suppression_index(spark, f"{out}/index"), Q.suppression_index(suppression))
