@@ -88,21 +88,31 @@ def send_audience(
     client_factory: Callable[[], ProviderClient],
     ledger_path: str,
     size: int = 100,
-    lanes: int = 1,
+    lanes: int | None = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
+    max_lane_recipients: int = 200_000,
 ) -> DataFrame:
     """Send an audience and return the run's totals as one row.
 
     ``batch_context`` optionally adds columns to batches by ``batch_no`` (and
     ``lane`` when it has one); they reach the client as the request context.
-    The totals row has campaign_id, run_date, total_sent, total_failed,
-    total_skipped, elapsed_seconds (wall time of the send) and open_batches.
+    With ``lanes=None`` the lane count follows the audience: one lane per
+    ``max_lane_recipients`` recipients, so a lane (one task and one sequence
+    of calls) holds about that many at most, hashing being even on average. The totals row has campaign_id, run_date, total_sent,
+    total_failed, total_skipped, elapsed_seconds (wall time of the send) and
+    open_batches.
     """
     d = as_date(run_date)
     ledger = read_ledger(spark, ledger_path)
-    batches = assign_batches(remaining_recipients(audience, ledger, campaign_id, d), size, lanes)
+    remaining = remaining_recipients(audience, ledger, campaign_id, d)
+    if lanes is None:
+        folder = f"{new_run_folder(spark, 'send')}/remaining"
+        remaining.write.parquet(folder)
+        remaining = spark.read.parquet(folder)
+        lanes = max(1, -(-remaining.count() // max_lane_recipients))
+    batches = assign_batches(remaining, size, lanes)
     offset = next_batch_no(ledger, campaign_id, d, run_id)
     if offset:
         batches = batches.withColumn("batch_no", F.col("batch_no") + F.lit(offset))

@@ -64,7 +64,7 @@ def campaign_send(
     ledger_path: str | None = None,
     stage_path: str | None = None,
     size: int = 100,
-    lanes: int = 1,
+    lanes: int | None = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
@@ -91,7 +91,7 @@ def campaign_send_resume(
     stage_path: str | None = None,
     client_factory: Callable[[], ProviderClient] | None = None,
     run_id: str | None = None,
-    lanes: int = 1,
+    lanes: int | None = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
@@ -137,7 +137,7 @@ def campaign_run(
     stage_path: str | None = None,
     ledger_path: str | None = None,
     run_log_path: str | None = None,
-    lanes: int = 1,
+    lanes: int | None = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,

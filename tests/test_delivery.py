@@ -207,3 +207,16 @@ def test_an_empty_audience_sends_nothing(spark, tmp_path):
     totals = C.send_audience(spark, audience(spark, 0), "cmp", D, "run-1", make_client({}), ledger, retry=NO_SLEEP).collect()
     assert [(t.total_sent, t.total_failed, t.total_skipped, t.open_batches) for t in totals] == [(0, 0, 0, 0)]
     assert read_ledger(spark, ledger).count() == 0
+
+
+def test_automatic_lanes_bound_each_lane(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    totals = C.send_audience(
+        spark, audience(spark, 450), "cmp", D, "run-1", make_client({}), ledger, lanes=None, retry=NO_SLEEP, max_lane_recipients=100
+    ).collect()[0]
+    assert totals.total_sent == 450
+    rows = read_ledger(spark, ledger).collect()
+    per_lane = {}
+    for r in rows:
+        per_lane[r.lane] = per_lane.get(r.lane, 0) + len(r.recipients)
+    assert len(per_lane) > 1 and sum(per_lane.values()) == 450
