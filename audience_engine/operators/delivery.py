@@ -141,7 +141,8 @@ def classify(status_code: int | None) -> str:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware, so Arrow stores it as UTC whatever the session zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _as_records(cell) -> list[dict]:
