@@ -91,3 +91,25 @@ def test_replay_adds_each_earlier_failure_once(spark, tmp_path):
     sent = [r.renter_id for r in today.select(F.explode("recipients.renter_id").alias("renter_id")).collect()]
     assert len(sent) == len(set(sent)) == result.total_sent
     assert replay_ids <= set(sent)
+
+
+def test_resume_sends_the_missing_then_nothing(spark, tmp_path):
+    from audience_engine.plans.common import Tables
+    from audience_engine.sources.ledger import ledger_append
+
+    folder = tables_dir("sf0.01")
+    t = Tables(spark, folder)
+    day = dt.date(2026, 3, 1)
+    ledger = str(tmp_path / "ledger")
+    ledger_append(t.ledger.where((F.col("run_date") != day) | (F.col("outcome") != "SENT")), ledger)
+    retry = RetryPolicy(jitter=0.0, sleep=skip_sleep)
+    first = campaign.campaign_send_resume(spark, folder, run_date=day, ledger_path=ledger, client_factory=AcceptAll, retry=retry)
+    missing = {r.renter_id for r in first.collect()}
+    staged = {r.renter_id for r in spark.read.parquet(f"{folder}/audience_stage.parquet").where(F.col("run_date") == day).collect()}
+    assert missing == staged
+    resumed = read_ledger(spark, ledger).where((F.col("run_date") == day) & F.col("run_id").startswith("resume__"))
+    sent = {r.renter_id for r in resumed.select(F.explode("recipients.renter_id").alias("renter_id")).collect()}
+    assert sent == missing
+    second = campaign.campaign_send_resume(spark, folder, run_date=day, ledger_path=ledger, client_factory=AcceptAll, retry=retry)
+    assert second.count() == 0
+    assert read_ledger(spark, ledger).where(F.col("run_id").startswith("resume__")).count() == resumed.count()
