@@ -220,3 +220,39 @@ def test_automatic_lanes_bound_each_lane(spark, tmp_path):
     for r in rows:
         per_lane[r.lane] = per_lane.get(r.lane, 0) + len(r.recipients)
     assert len(per_lane) > 1 and sum(per_lane.values()) == 450
+
+
+class SteppingClock:
+    """A clock made up for the tests: every reading advances it by ``step`` seconds."""
+
+    def __init__(self, step):
+        self.t, self.step = 0.0, step
+
+    def now(self):
+        self.t += self.step
+        return self.t
+
+
+class FailingThenHealthy:
+    """Answers 500 to the first ``bad`` calls it receives, then 200."""
+
+    def __init__(self, bad=5):
+        self.bad, self.calls = bad, 0
+
+    def send_batch(self, request):
+        self.calls += 1
+        return ProviderResponse(500 if self.calls <= self.bad else 200, {})
+
+
+def test_breaker_tries_again_after_the_timeout_and_closes(spark):
+    clock = SteppingClock(25.0)
+    batches = B.assign_batches(audience(spark, 1500))
+    rows = deliver_batches(
+        batches, "cmp", D, "run-1", FailingThenHealthy, 1, NO_SLEEP, BreakerPolicy(recovery_timeout=60.0, clock=clock.now)
+    )
+    outcomes = [r.outcome for r in sorted(rows.collect(), key=lambda r: r.batch_no)]
+    assert outcomes[:5] == ["FAILED"] * 5
+    first_open = outcomes.index("CIRCUIT_OPEN")
+    trial = next(i for i in range(first_open, len(outcomes)) if outcomes[i] != "CIRCUIT_OPEN")
+    assert first_open == 5 and trial > first_open
+    assert outcomes[trial:] == ["SENT"] * (len(outcomes) - trial)
