@@ -89,3 +89,14 @@ def test_suppression_index_upserts_across_restarts(spark, tmp_path):
         stream = I.table_stream(spark, source, "suppression_list", max_files_per_trigger=1)
         I.start_suppression_index(stream, f"{out}/index", f"{out}/ck").awaitTermination()
     _same(I.current_suppression_index(spark, f"{out}/index"), Q.suppression_index(suppression))
+
+
+def test_ledger_totals_with_a_bounded_reappend_delay(spark, tmp_path):
+    ledger = read_table(spark, tables_dir("sf0.01"), "delivery_ledger")
+    files = _split(ledger, str(tmp_path / "parts"), 2)
+    source = str(tmp_path / "source")
+    _feed(files, source)
+    out = str(tmp_path / "out")
+    stream = I.table_stream(spark, source, "delivery_ledger", max_files_per_trigger=1)
+    I.start_ledger_totals(stream, f"{out}/totals", f"{out}/ck", max_reappend_delay="400 days").awaitTermination()
+    _same(I.current_ledger_totals(spark, f"{out}/totals"), L.delivery_totals(ledger).drop("elapsed_seconds"))
