@@ -1,11 +1,11 @@
 """Command line for schedulers: run the daily campaign, or any job into a Parquet folder.
 
-    spark-submit --py-files audience_engine.zip -m audience_engine run \\
+    spark-submit --py-files audience_engine.zip audience_engine/cli.py run \\
         --tables s3://bucket/tables --stage s3://bucket/audience_stage \\
         --ledger s3://bucket/delivery_ledger --run-log s3://bucket/campaign_log \\
         --client mycompany.sms:Client --run-ts 2026-03-02T05:00:00+00:00 --lanes 8 --breaker
 
-    spark-submit ... -m audience_engine job delivery_totals --tables s3://bucket/tables --output s3://bucket/reports/delivery_totals
+    spark-submit --py-files audience_engine.zip audience_engine/cli.py job delivery_totals --tables s3://bucket/tables --output s3://bucket/reports/delivery_totals
 
 ``run`` exits with status 2 when the gate blocks the send or the breaker
 opened, so the scheduler marks the run failed; a rerun resumes the send.
