@@ -2,10 +2,10 @@
 
 ``send_audience`` is the whole send of one run: it removes renters the
 ledger already shows as sent for this campaign and date (so a rerun or a
-resume never double-sends), cuts batches, writes them to the run folder (so
-a retried task calls the provider with exactly the same batch), calls the
-provider, appends the ledger, and finally computes the totals by reading the
-ledger back.
+resume never double-sends), cuts batches (their numbering is written to the
+run folder first, so a retried task calls the provider with exactly the same
+batch), calls the provider, appends the ledger, and finally computes the
+totals by reading the ledger back.
 """
 
 from __future__ import annotations
@@ -116,9 +116,7 @@ def send_audience(
     offset = next_batch_no(ledger, campaign_id, d, run_id)
     if offset:
         batches = batches.withColumn("batch_no", F.col("batch_no") + F.lit(offset))
-    batch_path = f"{new_run_folder(spark, 'send')}/batches"
-    batches.write.parquet(batch_path)
-    fixed = spark.read.parquet(batch_path)
+    fixed = batches
     if batch_context is not None:
         keys = [k for k in ("lane", "batch_no") if k in batch_context.columns]
         fixed = fixed.join(batch_context, keys, "left")
