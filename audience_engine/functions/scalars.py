@@ -61,6 +61,22 @@ def two_decimals_or_na(c) -> Column:
     return F.when(x.isNull(), F.lit("n/a")).otherwise(F.format_string("%.2f", x.cast("double")))
 
 
+def anomaly_message(total_today="total_today", avg="avg", ratio="ratio", z="z_score", status="status") -> Column:
+    """The failure text of a blocked day: its statistics with 2 decimals (``n/a`` for NULL) and its status."""
+    return F.concat(
+        F.lit("Audience anomaly detected! total_today: "),
+        two_decimals_or_na(total_today),
+        F.lit(", avg: "),
+        two_decimals_or_na(avg),
+        F.lit(", ratio: "),
+        two_decimals_or_na(ratio),
+        F.lit(", z_score: "),
+        two_decimals_or_na(z),
+        F.lit(", status: "),
+        _col(status),
+    )
+
+
 def summary_json(*columns: str) -> Column:
     """A run summary rendered as a JSON object of the given columns."""
     return F.to_json(F.struct(*columns))
