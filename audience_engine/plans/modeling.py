@@ -11,6 +11,7 @@ from audience_engine.operators import propensity as M
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext
 from audience_engine.session import new_run_folder
+from audience_engine.sources.schemas import RENTER_SEND_SCORES
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +23,16 @@ def send_propensity_model(
     model_version: str | None = None,
     output: str | None = None,
     settings: M.ModelSettings = M.ModelSettings(),
+    publish_path: str | None = None,
 ) -> DataFrame:
     """Train on the two weeks before the run, score every renter at the run, and write the new score version.
 
     The training set is written once to the run folder, so fitting (many
     passes) and evaluation read a fixed table. The fitted model and the new
     scores are written next to it; the hold-out AUC is logged and saved with
-    the model. Returns the new scores as written.
+    the model. With ``publish_path`` the new version is also appended to that
+    score table, where ``latest_score`` picks it up. Returns the new scores as
+    written.
     """
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
@@ -42,4 +46,7 @@ def send_propensity_model(
     model.write().save(f"{out}/model")
     spark.createDataFrame([(version, float(auc))], "model_version string, holdout_auc double").write.parquet(f"{out}/evaluation")
     M.score_renters(model, t.profiles, t.activity, ctx.run_ts, version, settings.lookback_days).write.parquet(f"{out}/scores")
-    return spark.read.parquet(f"{out}/scores")
+    scores = spark.read.schema(RENTER_SEND_SCORES).parquet(f"{out}/scores")
+    if publish_path:
+        scores.write.mode("append").parquet(publish_path)
+    return scores

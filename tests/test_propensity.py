@@ -23,3 +23,16 @@ def test_holdout_auc_and_score_rows(spark, tmp_path):
     assert scores.count() == scores.select("renter_id").distinct().count() == renters
     bounds = scores.agg(F.min(M.PROB), F.max(M.PROB)).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_published_version_becomes_the_latest_score(spark, tmp_path):
+    from audience_engine.operators import scoring as SC
+    from audience_engine.sources.schemas import RENTER_SEND_SCORES
+
+    folder = tables_dir("sf0.01")
+    table = str(tmp_path / "scores")
+    spark.read.schema(RENTER_SEND_SCORES).parquet(f"{folder}/renter_send_scores.parquet").write.parquet(table)
+    modeling.send_propensity_model(spark, folder, output=str(tmp_path / "model"), model_version="lr-test", publish_path=table)
+    latest = SC.latest_score(spark.read.schema(RENTER_SEND_SCORES).parquet(table), DEFAULT_RUN_TS)
+    versions = {r.model_version for r in latest.where(F.col("renter_id").isNotNull()).collect()}
+    assert "lr-test" in versions
