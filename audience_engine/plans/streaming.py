@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext
 from audience_engine.session import new_run_folder
+from audience_engine.sources.tables import is_directory, table_path
 from audience_engine.streaming import incremental as I
 
 
@@ -23,6 +24,10 @@ def _folder(spark: SparkSession, job: str, output: str | None) -> str:
 
 
 def _stream(t: Tables, name: str):
+    """The table as a stream: its folder of part files, or its single file within the tables folder."""
+    location = table_path(t.tables_dir, name)
+    if is_directory(t.spark, location):
+        return I.table_stream(t.spark, location, name)
     return I.table_stream(t.spark, t.tables_dir, name, file_glob=f"{name}.parquet")
 
 

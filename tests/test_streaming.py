@@ -100,3 +100,13 @@ def test_ledger_totals_with_a_bounded_reappend_delay(spark, tmp_path):
     stream = I.table_stream(spark, source, "delivery_ledger", max_files_per_trigger=1)
     I.start_ledger_totals(stream, f"{out}/totals", f"{out}/ck", max_reappend_delay="400 days").awaitTermination()
     _same(I.current_ledger_totals(spark, f"{out}/totals"), L.delivery_totals(ledger).drop("elapsed_seconds"))
+
+
+def test_streaming_job_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    from audience_engine.plans import streaming as ST
+
+    tables = tmp_path / "tables"
+    suppression = read_table(spark, tables_dir("sf0.01"), "suppression_list")
+    suppression.repartition(3).write.parquet(str(tables / "suppression_list.parquet"))
+    got = ST.suppression_stream_index(spark, str(tables), output=str(tmp_path / "out"))
+    _same(got, Q.suppression_index(suppression))
