@@ -137,7 +137,7 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str, output_path: str | None
     out = output_path or new_run_folder(spark, "csv_roundtrip")
     parts = []
     for name in ("renter_profiles", "renter_activity", "suppression_list"):
-        original = t.read(name)
+        original = t.read(name).select(*TABLES[name].fieldNames())
         path = f"{out}/{name}"
         write_csv(original, path)
         back = read_csv(spark, path, TABLES[name])
