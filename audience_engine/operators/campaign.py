@@ -180,3 +180,28 @@ def replay_failed(
     return newest.select(
         "renter_id", F.col("_f.run_date").alias("failed_run_date"), *[F.col(f"_f.{c}").alias(c) for c in RECIPIENT_FIELDS[1:]]
     )
+
+
+def audience_recent_contacts(
+    audience: DataFrame, ledger: DataFrame, campaign_id: str, run_date: dt.date, days: int = 7
+) -> DataFrame:
+    """Audience renters already sent this campaign in the ``days`` run dates before ``D``.
+
+    Sends in the window are counted per renter first (copies of a batch row
+    count once), so the join meets one row per renter.
+    """
+    d = as_date(run_date)
+    window = ledger.where(
+        (F.col("campaign_id") == F.lit(campaign_id))
+        & F.col("run_date").between(F.lit(d - dt.timedelta(days=days)), F.lit(d - dt.timedelta(days=1)))
+        & (F.col("outcome") == F.lit(SENT))
+    ).dropDuplicates(["campaign_id", "run_date", "run_id", "lane", "batch_no"])
+    sends = (
+        window.select("run_date", F.explode("recipients.renter_id").alias("renter_id"))
+        .groupBy("renter_id")
+        .agg(F.count(F.lit(1)).alias("recent_sends"), F.max("run_date").alias("last_sent_date"))
+    )
+    renters = audience.where(F.col("renter_id").isNotNull()).select("renter_id").distinct()
+    return renters.join(sends, "renter_id").select(
+        "renter_id", "recent_sends", "last_sent_date", F.datediff(F.lit(d), F.col("last_sent_date")).alias("days_since_sent")
+    )

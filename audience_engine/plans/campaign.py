@@ -128,6 +128,20 @@ def replay_failed(
     return C.replay_failed(t.ledger, t.profiles, t.activity, t.suppression, campaign_id, RunContext.at(run_ts).run_ts)
 
 
+def audience_recent_contacts(
+    spark: SparkSession,
+    tables_dir: str,
+    campaign_id: str = DEFAULT_CAMPAIGN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    days: int = 7,
+) -> DataFrame:
+    """Renters of the run's audience already sent the campaign in the previous ``days`` run dates."""
+    t = Tables(spark, tables_dir)
+    ctx = RunContext.at(run_ts)
+    audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts)
+    return C.audience_recent_contacts(audience, t.ledger, campaign_id, ctx.run_date, days)
+
+
 def campaign_run(
     spark: SparkSession,
     tables_dir: str,
@@ -286,3 +300,29 @@ SELECT renter_id, b[1] AS failed_run_date, b[2] AS email, b[3] AS phone, b[4] AS
        b[6] AS days_since_login
 FROM best
 """
+
+# Audience renters of 2026-03-02 sent the campaign on 2026-02-23 .. 2026-03-01.
+AUDIENCE_RECENT_CONTACTS_SQL = """
+WITH counts AS (
+  SELECT renter_id, count(*) FILTER (WHERE event_type = 'search') AS search_count FROM renter_activity
+  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' GROUP BY renter_id
+), audience AS (
+  SELECT DISTINCT p.renter_id FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
+  WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_status = 'churned'
+    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent = TRUE
+    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
+    AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
+), ledger AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY campaign_id, run_date, run_id, lane, batch_no) AS copy_no FROM delivery_ledger
+  ) WHERE copy_no = 1
+), sends AS (
+  SELECT renter_id, count(*) AS recent_sends, max(run_date) AS last_sent_date FROM (
+    SELECT run_date, unnest(recipients).renter_id AS renter_id FROM ledger
+    WHERE campaign_id = 'cmp_lapsed_renters_sms' AND outcome = 'SENT'
+      AND run_date BETWEEN DATE '2026-02-23' AND DATE '2026-03-01'
+  ) GROUP BY renter_id
+)
+SELECT a.renter_id, s.recent_sends, s.last_sent_date, CAST(DATE '2026-03-02' - s.last_sent_date AS INTEGER) AS days_since_sent
+FROM audience a JOIN sends s ON a.renter_id = s.renter_id
+"""
