@@ -56,3 +56,26 @@ def approx_top_properties(activity: DataFrame, min_share: float = 0.01) -> DataF
     counts = search_rows(activity).groupBy("property_id").agg(F.count(F.lit(1)).alias("searches_estimate"))
     total = counts.select(F.sum("searches_estimate")).scalar()
     return counts.where(F.col("searches_estimate") >= F.lit(min_share) * total)
+
+
+def daily_searcher_sketches(activity: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of searching renters per UTC day, to store once and merge for any range.
+
+    A dashboard asking for distinct searchers over a week or a year then
+    unions stored day sketches instead of rescanning the activity history.
+    """
+    rows = activity.where(
+        (F.col("event_type") == F.lit("search")) & F.col("event_timestamp").isNotNull() & F.col("renter_id").isNotNull()
+    )
+    return rows.groupBy(utc_date("event_timestamp").alias("search_date")).agg(
+        F.hll_sketch_agg("renter_id", lg_config_k).alias("searchers_sketch"), F.count(F.lit(1)).alias("searches")
+    )
+
+
+def searchers_over_range(sketches: DataFrame, first, last) -> DataFrame:
+    """Estimated distinct searchers and exact searches from ``first`` to ``last``, from stored day sketches."""
+    days = sketches.where(F.col("search_date").between(F.lit(first), F.lit(last)))
+    return days.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("searchers_sketch")).cast("long").alias("searchers_estimate"),
+        F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("searches"),
+    )

@@ -108,3 +108,18 @@ def test_backfill_last_day_equals_the_daily_audience(spark):
     back = S.backfill_audience(t.profiles, t.activity, t.suppression, dt.date(2026, 2, 25), day).where(F.col("run_date") == day)
     daily = S.audience_segment(t.profiles, t.activity, t.suppression, dt.datetime(2026, 3, 2, 5, tzinfo=UTC))
     assert spark_rows(back) == spark_rows(daily.select(*back.columns))
+
+
+def test_stored_day_sketches_merge_over_a_range(spark, tmp_path):
+    activity = Tables(spark, tables_dir("sf0.1")).activity
+    path = str(tmp_path / "sketches")
+    AP.daily_searcher_sketches(activity).write.parquet(path)
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 2, 28)
+    got = AP.searchers_over_range(spark.read.parquet(path), first, last).collect()[0]
+    rows = activity.where(
+        (F.col("event_type") == "search") & F.col("renter_id").isNotNull()
+        & utc_date("event_timestamp").between(F.lit(first), F.lit(last))
+    )
+    exact = rows.agg(F.countDistinct("renter_id").alias("n"), F.count(F.lit(1)).alias("s")).collect()[0]
+    assert got.searches == exact.s
+    assert abs(got.searchers_estimate - exact.n) <= 0.05 * exact.n
