@@ -9,7 +9,7 @@ prefix token under further, independent orders before the whole sets are
 compared.
 
 Documents with equal sets count as one. A family of near copies is not
-compared pair by pair: first every set meets the smallest member of each of
+compared pair by pair: first every set meets a few leading members of each of
 its token groups, the links found are followed to components, and then only
 pairs between different components are left to compare.
 """
@@ -24,13 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.llm.batches import binary_column, stored, text_blocks, utf8
+from audience_engine.llm.batches import binary_column, ragged, stored, text_blocks, utf8
 from audience_engine.llm.components import components
 from audience_engine.llm.words import LOWER, fingerprints, mixed, windows, word_spans
 
 CELL_BITS = 22
 SEGMENTS = 64
+VIEWS = ["tokens", "second", "third"]
+#: Salts of the second and third global token order.
 ORDERS = [np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)]
+#: Members of each token group that all its other sets meet first.
+#: Each of these masks makes another member the smallest.
+LEADS = [int(x) for x in mixed(np.arange(1, 13, dtype=np.uint64)).view(np.int64)]
 SAFETY = 1e-9
 
 
@@ -50,20 +55,30 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     rows, prints = row[whole], windows(words, size)[whole] if n >= size else np.zeros(0, np.uint64)
     counts = np.bincount(row, minlength=len(column))
     first = np.cumsum(counts) - counts
-    for few in range(1, size):
-        short = np.flatnonzero(counts == few)
-        if len(short):
+    if ((counts > 0) & (counts < size)).any():
+        for few in range(1, size):
+            short = np.flatnonzero(counts == few)
             own = np.zeros(len(short), np.uint64)
             for i in range(few):
                 own = mixed(own * np.uint64(31) + words[first[short] + i] + np.uint64(few))
             rows, prints = np.concatenate([rows, short]), np.concatenate([prints, own])
-    order = np.lexsort((prints, rows))
-    rows, prints = rows[order], prints[order]
+        order = np.argsort(rows, kind="stable")
+        rows, prints = rows[order], prints[order]
+    sort_rows(prints, np.bincount(rows, minlength=len(column)))
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (prints[1:] != prints[:-1])
     return rows[new], prints[new]
 
 
+def sort_rows(values: np.ndarray, lengths: np.ndarray) -> None:
+    """Sort the values of each row in place; rows lie one after the other."""
+    end = 0
+    for length in lengths.tolist():
+        if length > 1:
+            values[end : end + length].sort()
+        end += length
+
+
 def set_names(rows: np.ndarray, prints: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Size and a 64-bit name of each set; equal sets have equal names."""
     sizes = np.bincount(rows, minlength=count)
@@ -132,14 +147,14 @@ def prefixes(df: DataFrame, text: str, size: int, threshold: float, classes: np.
             sizes, sets = set_names(rows, prints, len(part))
             seen = np.zeros(len(part), bool)
             seen[np.unique(sets, return_index=True)[1]] = True
-            rank = shared.value[(prints >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-            if rank.any():
-                order = np.lexsort((prints, rank, rows))
-                rows, prints = rows[order], prints[order]
+            rank = shared.value[(prints >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64)
+            # the token's place in the global order: its class, then its fingerprint
+            keys = np.where(rank > 0, np.uint64(1 << 63) | rank << np.uint64(57) | prints >> np.uint64(7), prints >> np.uint64(1))
+            sort_rows(keys, sizes)
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             keep = (place < prefix_lengths(sizes, threshold)[rows]) & seen[rows]
             rows = rows[keep]
-            yield pa.RecordBatch.from_arrays([pa.array(prints[keep].view(np.int64)), pa.array(sets[rows]), pa.array(sizes[rows].astype(np.int32))], ["token", "set_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(sets[rows]), pa.array(sizes[rows].astype(np.int32))], ["token", "set_id", "n"])
 
     return df.select(text).mapInArrow(read, "token long, set_id long, n int")
 
@@ -151,6 +166,21 @@ def may_link(n_a: Column, n_b: Column, shared: Column, threshold: float) -> Colu
     return (small >= large * threshold - SAFETY) & (shared >= overlap - F.ceil(large * threshold - SAFETY) + 1)
 
 
+def overlaps(x: pa.Array, y: pa.Array) -> np.ndarray:
+    """How many 64-bit values each row of two binary columns has in common; a row's own values differ."""
+    (left, at), (right, to) = utf8(x), utf8(y)
+    sizes = np.diff(at) // 8, np.diff(to) // 8
+    total = sizes[0] + sizes[1]
+    begin = np.cumsum(total) - total
+    values = np.empty(int(total.sum()), np.uint64)
+    values[ragged(begin, sizes[0])] = np.frombuffer(left.tobytes(), np.uint64)
+    values[ragged(begin + sizes[0], sizes[1])] = np.frombuffer(right.tobytes(), np.uint64)
+    sort_rows(values, total)
+    row = np.repeat(np.arange(len(total)), total)
+    same = (values[1:] == values[:-1]) & (row[1:] == row[:-1])
+    return np.bincount(row[1:][same], minlength=len(total))
+
+
 def linked(df: DataFrame, text: str, pairs: DataFrame, size: int, threshold: float, job: str) -> DataFrame:
     """The pairs (``a``, ``b`` of set names) whose sets reach the threshold, after the filters of the further orders."""
     pairs = stored(pairs, job)
@@ -165,27 +195,31 @@ def linked(df: DataFrame, text: str, pairs: DataFrame, size: int, threshold: flo
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, "text"):
             rows, prints = shingle_sets(part.column("text"), size)
-            offsets = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(part))))) * 8
-            yield pa.RecordBatch.from_arrays([part.column("set_id"), binary_column(prints.view(np.uint8), offsets)], ["set_id", "tokens"])
+            sizes = np.bincount(rows, minlength=len(part))
+            columns = [part.column("set_id"), binary_column(prints.view(np.uint8), np.concatenate(([0], np.cumsum(sizes))) * 8)]
+            place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+            first = place < prefix_lengths(sizes, threshold)[rows]
+            for order in ORDERS:
+                keys = mixed(prints ^ order)
+                sort_rows(keys, sizes)
+                columns.append(binary_column(keys[first].view(np.uint8), np.concatenate(([0], np.cumsum(np.bincount(rows[first], minlength=len(part))))) * 8))
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", *VIEWS])
 
     texts = df.select(text).mapInArrow(name, "set_id long, text string").join(wanted, "set_id", "left_semi")
-    sets = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")).mapInArrow(tokens, "set_id long, tokens binary"), job)
-    both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x")), "a").join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y")), "b")
-
-    def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        for order in ORDERS:
-            first = [np.partition(mixed(v ^ order), p - 1)[:p] for v in (x, y) for p in (int(prefix_lengths(np.array([len(v)]), threshold)[0]),)]
-            if not np.isin(*first).any():
-                return False
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return shared >= threshold * (len(x) + len(y) - shared) - SAFETY
+    sets = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")).mapInArrow(tokens, f"set_id long, {', '.join(f'{v} binary' for v in VIEWS)}"), job)
+    sides = [sets.select(F.col("set_id").alias(x), *[F.col(v).alias(f"{v}_{x}") for v in VIEWS]) for x in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_blocks(batches, "x"):
-            same = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(part.column("x"), part.column("y"))]
-            yield part.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+        for part in text_blocks(batches, "tokens_a"):
+            for view in VIEWS[1:]:
+                part = part.filter(pa.array(overlaps(part.column(f"{view}_a"), part.column(f"{view}_b")) > 0))
+            a, b = part.column("tokens_a"), part.column("tokens_b")
+            common = overlaps(a, b)
+            total = (np.diff(utf8(a)[1]) + np.diff(utf8(b)[1])) // 8 - common
+            yield part.select(["a", "b"]).filter(pa.array(common >= threshold * total - SAFETY))
 
-    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), job)
+    return stored(both.mapInArrow(compare, "a long, b long"), job)
 
 
 def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, threshold: float = 0.8, job: str = "near_copies") -> DataFrame:
@@ -199,10 +233,15 @@ def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, thr
     documents = surveyed.where("document is not null").select("document", "n_shingles", "set_id")
     classes = frequent_cells(surveyed)
     tokens = prefixes(df, text, size, threshold, classes)
-    leads = tokens.groupBy("token").agg(F.min(F.struct("set_id", "n")).alias("lead"), F.max("set_id").alias("last")).where("lead.set_id < last").select("token", "lead")
-    shared = stored(tokens.join(leads, "token").distinct(), job)
-    met = shared.where("set_id != lead.set_id").groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("shared"), F.first("lead.n").alias("n_a"), F.first("n").alias("n_b"))
-    met = stored(met.where(may_link(F.col("n_a"), F.col("n_b"), F.col("shared"), threshold)).select("a", "b"), job)
+    lead = [F.min(F.col("set_id").bitwiseXOR(F.lit(mask))).alias(f"lead_{i}") for i, mask in enumerate(LEADS)]
+    leads = tokens.groupBy("token").agg(*lead, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    leads = leads.select("token", F.array_distinct(F.array(*[F.col(f"lead_{i}").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(LEADS)])).alias("leads"))
+    found = stored(tokens.join(leads, "token").distinct(), job)
+    shared = found.select("token", "set_id", "n")
+    met = found.select("set_id", "n", F.explode("leads").alias("lead")).where("set_id != lead").groupBy("set_id", "lead").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    sizes = documents.select(F.col("set_id").alias("lead"), F.col("n_shingles").alias("n_lead")).distinct()
+    met = met.join(sizes, "lead").where(may_link(F.col("n"), F.col("n_lead"), F.col("shared"), threshold))
+    met = met.select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct()
     links = linked(df, text, met, size, threshold, job)
     groups = components(links, job)
     rest = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("token", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
