@@ -45,7 +45,7 @@ def pattern_spans(df: DataFrame, text: str) -> DataFrame:
         spans = _spans(whole, pattern, order, kind)
         if kind == "assign":
             spans = F.transform(spans, lambda s: s.withField("value", F.regexp_extract(s["value"], ASSIGN, 2)))
-            spans = F.filter(spans, lambda s, least=least: F.length(s["value"]) >= least)
+            spans = F.filter(spans, lambda s: F.length(s["value"]) >= least)
         kinds.append(spans)
     return df.drop("pattern_spans").withColumn("pattern_spans", F.sort_array(F.concat(*kinds)))
 
