@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--client", required=True, help="module:factory of the provider client")
     run.add_argument("--run-ts", required=True)
     run.add_argument("--campaign-id", default="cmp_lapsed_renters_sms")
-    run.add_argument("--lanes", type=int, default=None, help="parallel call sequences; default: one per 200,000 recipients")
+    run.add_argument("--lanes", type=int, default=1, help="parallel call sequences, which is also how many calls the provider gets at once")
     run.add_argument("--breaker", action="store_true")
     run.add_argument("--replay", action="store_true", help="add earlier failed recipients once each")
     run.add_argument("--min-score-coverage", type=float, help="make it a scored send gated on fresh score coverage")

@@ -27,9 +27,7 @@ from audience_engine.operators.delivery import (
     deliver_batches,
     small_arrow_batches,
 )
-from audience_engine.operators.ledger_reports import recipient_count
 from audience_engine.rules import as_date
-from audience_engine.session import new_run_folder
 from audience_engine.sources.ledger import ledger_append, read_ledger
 
 SENT = "SENT"
@@ -63,19 +61,31 @@ def next_batch_no(ledger: DataFrame, campaign_id: str, run_date: dt.date, run_id
     return 0 if top is None else int(top) + 1
 
 
-def run_totals(ledger: DataFrame, campaign_id: str, run_date: dt.date, run_id: str) -> DataFrame:
-    """Sent, failed and skipped of one run from the stored ledger; one row even for a run with no batches."""
+def run_totals(ledger: DataFrame, campaign_id: str, run_date: dt.date, run_id: str, first_batch: int = 0) -> DataFrame:
+    """Sent, failed and skipped renters of one run from the stored ledger; one row even for a run with no batches.
+
+    A run may take several attempts under one id. A renter whose batch failed
+    in one attempt and was sent in a later one counts as sent only.
+    ``open_batches`` counts from ``first_batch`` on, the first of the latest attempt.
+    """
     d = as_date(run_date)
     rows = ledger.where(
         (F.col("campaign_id") == F.lit(campaign_id)) & (F.col("run_date") == F.lit(d)) & (F.col("run_id") == F.lit(run_id))
     ).dropDuplicates(["lane", "batch_no"])
     sent = F.col("outcome") == F.lit(SENT)
-    n = recipient_count()
-    return rows.agg(
-        F.coalesce(F.sum(F.when(sent, n)), F.lit(0)).cast("long").alias("total_sent"),
-        F.coalesce(F.sum(F.when(~sent, n)), F.lit(0)).cast("long").alias("total_failed"),
-        F.coalesce(F.sum(F.when(sent, F.coalesce(F.col("provider_skipped"), F.lit(0)))), F.lit(0)).cast("long").alias("total_skipped"),
-        F.count_if(F.col("outcome") == F.lit("CIRCUIT_OPEN")).alias("open_batches"),
+    once = F.col("pos").isNull() | (F.col("pos") == 0)
+    each = rows.select("outcome", "batch_no", "provider_skipped", F.posexplode_outer("recipients.renter_id").alias("pos", "renter_id"))
+    renters = each.groupBy("renter_id").agg(
+        F.max((sent & F.col("pos").isNotNull()).cast("int")).alias("sent"),
+        F.max(F.col("pos").isNotNull().cast("int")).alias("submitted"),
+        F.sum(F.when(sent & once, F.coalesce(F.col("provider_skipped"), F.lit(0)))).alias("skipped"),
+        F.count_if((F.col("outcome") == F.lit("CIRCUIT_OPEN")) & once & (F.col("batch_no") >= F.lit(first_batch))).alias("open"),
+    )
+    return renters.agg(
+        F.coalesce(F.sum("sent"), F.lit(0)).cast("long").alias("total_sent"),
+        F.coalesce(F.sum(F.col("submitted") - F.col("sent")), F.lit(0)).cast("long").alias("total_failed"),
+        F.coalesce(F.sum("skipped"), F.lit(0)).cast("long").alias("total_skipped"),
+        F.coalesce(F.sum("open"), F.lit(0)).cast("long").alias("open_batches"),
     )
 
 
@@ -88,30 +98,23 @@ def send_audience(
     client_factory: Callable[[], ProviderClient],
     ledger_path: str,
     size: int = 100,
-    lanes: int | None = 1,
+    lanes: int = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
-    max_lane_recipients: int = 200_000,
 ) -> DataFrame:
     """Send an audience and return the run's totals as one row.
 
     ``batch_context`` optionally adds columns to batches by ``batch_no`` (and
     ``lane`` when it has one); they reach the client as the request context.
-    With ``lanes=None`` the lane count follows the audience: one lane per
-    ``max_lane_recipients`` recipients, so a lane (one task and one sequence
-    of calls) holds about that many at most, hashing being even on average. The totals row has campaign_id, run_date, total_sent,
+    ``lanes`` is the number of parallel call sequences; the audience size never
+    changes it. The totals row has campaign_id, run_date, total_sent,
     total_failed, total_skipped, elapsed_seconds (wall time of the send) and
-    open_batches.
+    open_batches (batches that an open breaker skipped in this attempt).
     """
     d = as_date(run_date)
     ledger = read_ledger(spark, ledger_path)
     remaining = remaining_recipients(audience, ledger, campaign_id, d)
-    if lanes is None:
-        folder = f"{new_run_folder(spark, 'send')}/remaining"
-        remaining.write.parquet(folder)
-        remaining = spark.read.parquet(folder)
-        lanes = max(1, -(-remaining.count() // max_lane_recipients))
     batches = assign_batches(remaining, size, lanes)
     offset = next_batch_no(ledger, campaign_id, d, run_id)
     if offset:
@@ -125,7 +128,7 @@ def send_audience(
     with small_arrow_batches(spark):
         ledger_append(rows, ledger_path)
     elapsed = time.monotonic() - started
-    totals = run_totals(read_ledger(spark, ledger_path), campaign_id, d, run_id)
+    totals = run_totals(read_ledger(spark, ledger_path), campaign_id, d, run_id, offset)
     return totals.select(
         F.lit(campaign_id).alias("campaign_id"),
         F.lit(d).alias("run_date"),

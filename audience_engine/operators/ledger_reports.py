@@ -28,6 +28,12 @@ def distinct_batches(ledger: DataFrame) -> DataFrame:
     return ledger.dropDuplicates(BATCH_KEY)
 
 
+def counted_batches(ledger: DataFrame) -> DataFrame:
+    """Distinct batches with ``n_recipients`` in place of the recipients, which then stay out of the shuffle."""
+    own = [c for c in ledger.columns if c != "recipients"]
+    return distinct_batches(ledger.select(*own, recipient_count().alias("n_recipients")))
+
+
 def recipient_count() -> F.Column:
     return F.when(F.col("recipients").isNull(), F.lit(0)).otherwise(F.size("recipients")).cast("long")
 
@@ -52,8 +58,8 @@ def delivery_totals(ledger: DataFrame) -> DataFrame:
     provider-reported failures do not reduce it. Skipped is the provider's
     count on accepted batches.
     """
-    n = recipient_count()
-    return distinct_batches(ledger).groupBy(*RUN_KEY).agg(
+    n = F.col("n_recipients")
+    return counted_batches(ledger).groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("batches"),
         _sum_long(F.when(_is_sent(), n)).alias("total_sent"),
         _sum_long(F.when(~_is_sent(), n)).alias("total_failed"),
@@ -64,8 +70,8 @@ def delivery_totals(ledger: DataFrame) -> DataFrame:
 
 def delivery_rates(ledger: DataFrame) -> DataFrame:
     """Error rate, rate-limit answers and retried batches per run."""
-    n = recipient_count()
-    agg = distinct_batches(ledger).groupBy(*RUN_KEY).agg(
+    n = F.col("n_recipients")
+    agg = counted_batches(ledger).groupBy(*RUN_KEY).agg(
         _sum_long(n).alias("attempted"),
         _sum_long(F.when(~_is_sent(), n)).alias("failed"),
         _sum_long(F.col("rate_limit_hits")).alias("rate_limit_hits"),
@@ -77,13 +83,13 @@ def delivery_rates(ledger: DataFrame) -> DataFrame:
 
 def dead_letters(ledger: DataFrame) -> DataFrame:
     """Every recipient of a batch that was not sent, with the batch's key and outcome."""
-    failed = distinct_batches(ledger).where(~_is_sent())
+    failed = distinct_batches(ledger.where(~_is_sent()))
     return failed.select(*BATCH_KEY, "outcome", F.inline("recipients"))
 
 
 def sent_recipients(ledger: DataFrame) -> DataFrame:
     """One row per recipient element of a sent batch."""
-    sent = distinct_batches(ledger).where(_is_sent())
+    sent = distinct_batches(ledger.where(_is_sent()))
     return sent.select(*BATCH_KEY, F.inline("recipients"))
 
 
@@ -128,11 +134,11 @@ def breaker_open_summary(ledger: DataFrame) -> DataFrame:
     counted by a partial aggregate, so a long lane is never one hot join key.
     """
     lane_key = RUN_KEY + ["lane"]
-    rows = distinct_batches(ledger)
+    rows = counted_batches(ledger)
     is_open = F.col("outcome") == F.lit("CIRCUIT_OPEN")
     opened = rows.where(is_open).groupBy(*lane_key).agg(
         F.count(F.lit(1)).alias("open_batches"),
-        _sum_long(recipient_count()).alias("open_recipients"),
+        _sum_long(F.col("n_recipients")).alias("open_recipients"),
         F.min("started_at").alias("first_open_at"),
     )
     failure = (F.col("status_code") >= F.lit(500)) | (F.col("outcome") == F.lit("ERROR"))
@@ -155,14 +161,14 @@ def breaker_open_summary(ledger: DataFrame) -> DataFrame:
 
 def outcome_mix_by_day(ledger: DataFrame) -> DataFrame:
     """Batches, recipients and runs per day, outcome and status code."""
-    return distinct_batches(ledger).groupBy("campaign_id", "run_date", "outcome", "status_code").agg(
-        F.count(F.lit(1)).alias("batches"), _sum_long(recipient_count()).alias("recipients"), F.countDistinct("run_id").alias("runs")
+    return counted_batches(ledger).groupBy("campaign_id", "run_date", "outcome", "status_code").agg(
+        F.count(F.lit(1)).alias("batches"), _sum_long(F.col("n_recipients")).alias("recipients"), F.countDistinct("run_id").alias("runs")
     )
 
 
 def rate_limit_by_day(ledger: DataFrame) -> DataFrame:
     """Rate limiting per campaign and day: limited batches, 429 answers, exhausted batches, time waited."""
-    return distinct_batches(ledger).groupBy("campaign_id", "run_date").agg(
+    return counted_batches(ledger).groupBy("campaign_id", "run_date").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if(F.col("rate_limit_hits") > 0).alias("limited_batches"),
         _sum_long(F.col("rate_limit_hits")).alias("rate_limit_hits"),
@@ -178,7 +184,7 @@ def batch_latency_percentiles(ledger: DataFrame) -> DataFrame:
     cumulative share reaches the fraction). It merges partial value counts,
     so a run costs one map of its distinct durations at the final step.
     """
-    called = distinct_batches(ledger).where(F.col("attempts") > 0)
+    called = counted_batches(ledger).where(F.col("attempts") > 0)
     durations = called.select(*RUN_KEY, seconds_between("started_at", "finished_at").alias("d"))
     return durations.groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("batches"),
@@ -190,14 +196,14 @@ def batch_latency_percentiles(ledger: DataFrame) -> DataFrame:
 
 def provider_reported_totals(ledger: DataFrame) -> DataFrame:
     """The provider's own counts on sent batches against the batch sizes counted as sent."""
-    sent = distinct_batches(ledger).where(_is_sent())
+    sent = counted_batches(ledger.where(_is_sent()))
     ps, pf, pk = (F.coalesce(F.col(c), F.lit(0)) for c in ("provider_sent", "provider_failed", "provider_skipped"))
     return sent.groupBy(*RUN_KEY).agg(
-        _sum_long(recipient_count()).alias("counted_sent"),
+        _sum_long(F.col("n_recipients")).alias("counted_sent"),
         _sum_long(ps).alias("provider_sent"),
         _sum_long(pf).alias("provider_failed"),
         _sum_long(pk).alias("provider_skipped"),
-        F.count_if((ps + pf + pk) != recipient_count()).alias("mismatched_batches"),
+        F.count_if((ps + pf + pk) != F.col("n_recipients")).alias("mismatched_batches"),
     )
 
 
@@ -258,7 +264,7 @@ def sent_after_suppression(ledger: DataFrame, suppression: DataFrame) -> DataFra
         .groupBy("renter_id")
         .agg(F.min("suppressed_at").alias("first_suppressed_at"))
     )
-    sends = distinct_batches(ledger).where(_is_sent()).select(
+    sends = distinct_batches(ledger.where(_is_sent())).select(
         *BATCH_KEY, F.col("started_at").alias("sent_at"), F.explode("recipients.renter_id").alias("renter_id")
     )
     joined = sends.join(first_listed, "renter_id").where(F.col("first_suppressed_at") < F.col("sent_at"))

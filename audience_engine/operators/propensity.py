@@ -32,8 +32,10 @@ FEATURES = [
     "applications_90d",
     "leases_90d",
     "active_days_90d",
-    "days_since_event",
-    "days_since_login",
+    "log_days_since_event",
+    "no_event",
+    "log_days_since_login",
+    "no_login",
     "is_churned",
     "sms_consent",
 ]
@@ -49,7 +51,11 @@ class ModelSettings:
 
 
 def renter_features(profiles: DataFrame, activity: DataFrame, cutoff: dt.datetime, lookback_days: int = 90) -> DataFrame:
-    """One feature row per profiled renter from events in ``[cutoff - lookback, cutoff)``."""
+    """One feature row per profiled renter from events in ``[cutoff - lookback, cutoff)``.
+
+    Profiles keep only the latest login; one on or after the cutoff says
+    nothing about the time before it and counts as unknown.
+    """
     start = cutoff - dt.timedelta(days=lookback_days)
     recent = cutoff - dt.timedelta(days=14)
     et, ts = F.col("event_type"), F.col("event_timestamp")
@@ -64,7 +70,7 @@ def renter_features(profiles: DataFrame, activity: DataFrame, cutoff: dt.datetim
         F.max(ts).alias("_last_event"),
     )
     people = profiles.where(F.col("renter_id").isNotNull()).groupBy("renter_id").agg(
-        F.max("last_login").alias("_last_login"),
+        F.max(F.when(F.col("last_login") < F.lit(cutoff), F.col("last_login"))).alias("_last_login"),
         F.max((F.col("subscription_status") == F.lit("churned")).cast("int")).alias("is_churned"),
         F.max(F.coalesce(F.col("sms_consent"), F.lit(False)).cast("int")).alias("sms_consent"),
     )
@@ -72,13 +78,15 @@ def renter_features(profiles: DataFrame, activity: DataFrame, cutoff: dt.datetim
     cut_secs = F.lit(int(cutoff.timestamp()))
 
     def days_since(c: str) -> F.Column:
-        return F.coalesce((cut_secs - F.unix_seconds(F.col(c))) / F.lit(86_400.0), F.lit(365.0))
+        return F.coalesce(F.log1p((cut_secs - F.unix_seconds(F.col(c))) / F.lit(86_400.0)), F.lit(0.0))
 
     return joined.select(
         "renter_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES[:6]],
-        F.least(days_since("_last_event"), F.lit(365.0)).alias("days_since_event"),
-        F.least(F.greatest(days_since("_last_login"), F.lit(0.0)), F.lit(730.0)).alias("days_since_login"),
+        days_since("_last_event").alias("log_days_since_event"),
+        F.col("_last_event").isNull().cast("double").alias("no_event"),
+        days_since("_last_login").alias("log_days_since_login"),
+        F.col("_last_login").isNull().cast("double").alias("no_login"),
         F.coalesce(F.col("is_churned"), F.lit(0)).cast("double").alias("is_churned"),
         F.coalesce(F.col("sms_consent"), F.lit(0)).cast("double").alias("sms_consent"),
     )

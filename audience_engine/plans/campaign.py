@@ -64,7 +64,7 @@ def campaign_send(
     ledger_path: str | None = None,
     stage_path: str | None = None,
     size: int = 100,
-    lanes: int | None = 1,
+    lanes: int = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
@@ -91,7 +91,7 @@ def campaign_send_resume(
     stage_path: str | None = None,
     client_factory: Callable[[], ProviderClient] | None = None,
     run_id: str | None = None,
-    lanes: int | None = 1,
+    lanes: int = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
@@ -151,7 +151,7 @@ def campaign_run(
     stage_path: str | None = None,
     ledger_path: str | None = None,
     run_log_path: str | None = None,
-    lanes: int | None = 1,
+    lanes: int = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
     batch_context: DataFrame | None = None,
@@ -266,63 +266,3 @@ WITH sent AS (
 SELECT renter_id, rec[2] AS email, rec[3] AS phone, rec[4] AS last_login, rec[5] AS search_count, rec[6] AS days_since_login
 FROM r WHERE renter_id NOT IN (SELECT renter_id FROM sent WHERE renter_id IS NOT NULL)
 """
-
-# Failed recipients before 2026-03-02, never sent since, still reachable, not in today's audience.
-REPLAY_FAILED_SQL = """
-WITH l AS (SELECT * FROM delivery_ledger WHERE campaign_id = 'cmp_lapsed_renters_sms'),
-fail AS (
-  SELECT run_date, unnest(recipients, recursive := true) FROM l WHERE outcome <> 'SENT' AND run_date < DATE '2026-03-02'
-), last_sent AS (
-  SELECT renter_id, max(run_date) AS last_sent FROM (
-    SELECT run_date, unnest(recipients).renter_id AS renter_id FROM l WHERE outcome = 'SENT') GROUP BY renter_id
-), counts AS (
-  SELECT renter_id, count(*) FILTER (WHERE event_type = 'search') AS search_count FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' GROUP BY renter_id
-), today AS (
-  SELECT p.renter_id FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-  WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_status = 'churned'
-    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent = TRUE
-    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-    AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-), reachable AS (
-  SELECT DISTINCT renter_id FROM renter_profiles p
-  WHERE renter_id IS NOT NULL AND phone IS NOT NULL AND phone <> '' AND sms_consent = TRUE
-    AND (dnd_until IS NULL OR dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-), kept AS (
-  SELECT f.* FROM fail f LEFT JOIN last_sent s ON f.renter_id = s.renter_id
-  WHERE f.renter_id IS NOT NULL AND (s.last_sent IS NULL OR s.last_sent < f.run_date)
-    AND f.renter_id IN (SELECT renter_id FROM reachable) AND f.renter_id NOT IN (SELECT renter_id FROM today)
-), best AS (
-  SELECT renter_id, max((run_date, email, phone, last_login, search_count, days_since_login)) AS b FROM kept GROUP BY renter_id
-)
-SELECT renter_id, b[1] AS failed_run_date, b[2] AS email, b[3] AS phone, b[4] AS last_login, b[5] AS search_count,
-       b[6] AS days_since_login
-FROM best
-"""
-
-# Audience renters of 2026-03-02 sent the campaign on 2026-02-23 .. 2026-03-01.
-AUDIENCE_RECENT_CONTACTS_SQL = """
-WITH counts AS (
-  SELECT renter_id, count(*) FILTER (WHERE event_type = 'search') AS search_count FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' GROUP BY renter_id
-), audience AS (
-  SELECT DISTINCT p.renter_id FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-  WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_status = 'churned'
-    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent = TRUE
-    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-    AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-), ledger AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY campaign_id, run_date, run_id, lane, batch_no) AS copy_no FROM delivery_ledger
-  ) WHERE copy_no = 1
-), sends AS (
-  SELECT renter_id, count(*) AS recent_sends, max(run_date) AS last_sent_date FROM (
-    SELECT run_date, unnest(recipients).renter_id AS renter_id FROM ledger
-    WHERE campaign_id = 'cmp_lapsed_renters_sms' AND outcome = 'SENT'
-      AND run_date BETWEEN DATE '2026-02-23' AND DATE '2026-03-01'
-  ) GROUP BY renter_id
-)
-SELECT a.renter_id, s.recent_sends, s.last_sent_date, CAST(DATE '2026-03-02' - s.last_sent_date AS INTEGER) AS days_since_sent
-FROM audience a JOIN sends s ON a.renter_id = s.renter_id
-"""

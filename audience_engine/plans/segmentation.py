@@ -89,32 +89,6 @@ def email_without_consent(spark: SparkSession, tables_dir: str, run_ts: dt.datet
     q = S.qualifying_profiles(t.profiles, t.activity, t.suppression, RunContext.at(run_ts).run_ts)
     return S.email_without_consent(q)
 
-
-# The audience at 2026-03-02 05:00 UTC; cutoffs are T - 90 days and T - 30 days.
-AUDIENCE_SEGMENT_DAILY_SQL = """
-WITH counts AS (
-  SELECT renter_id, count(*) FILTER (WHERE event_type = 'search') AS search_count
-  FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00'
-  GROUP BY renter_id
-)
-SELECT p.renter_id, p.email, p.phone, p.last_login,
-       CAST(c.search_count AS BIGINT) AS search_count,
-       CAST(DATE '2026-03-02' - CAST(timezone('UTC', p.last_login) AS DATE) AS BIGINT) AS days_since_login,
-       DATE '2026-03-02' AS run_date
-FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00'
-  AND p.subscription_status = 'churned'
-  AND c.search_count >= 3
-  AND p.phone IS NOT NULL AND p.phone <> ''
-  AND p.sms_consent = TRUE
-  AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-  AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-"""
-
-# The same audience as a lazy query.
-AUDIENCE_SEGMENT_SQL = AUDIENCE_SEGMENT_DAILY_SQL
-
 # Searches per renter since 2025-12-02 05:00 UTC (T - 90 days), no upper bound.
 SEARCH_COUNTS_SQL = """
 SELECT renter_id, CAST(count(*) FILTER (WHERE event_type = 'search') AS BIGINT) AS search_count
@@ -182,61 +156,6 @@ UNION ALL SELECT 'not_suppressed', count(*) FILTER (WHERE NOT not_suppressed),
 UNION ALL SELECT 'dnd_clear', count(*) FILTER (WHERE NOT dnd_clear), count(*) FILTER (WHERE NOT dnd_clear AND passes = 6) FROM scored
 """
 
-# Audience size over a grid of minimum searches and dormancy days.
-THRESHOLD_SENSITIVITY_GRID_SQL = """
-WITH counts AS (
-  SELECT renter_id, count(*) AS search_count FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' AND event_type = 'search'
-  GROUP BY renter_id
-), base AS (
-  SELECT p.last_login, c.search_count FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-  WHERE p.subscription_status = 'churned' AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent
-    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-    AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-), grid AS (
-  SELECT CAST(m AS INT) AS min_searches, CAST(d AS INT) AS dormant_days
-  FROM range(1, 6) r(m), (VALUES (14), (30), (60), (90)) g(d)
-)
-SELECT g.min_searches, g.dormant_days,
-  (SELECT count(*) FROM base b WHERE b.search_count >= g.min_searches
-     AND b.last_login < TIMESTAMPTZ '2026-03-02 05:00:00+00' - to_hours(CAST(g.dormant_days * 24 AS BIGINT))) AS audience_rows
-FROM grid g
-"""
-
-# Renters blocked only by suppression, per listed reason.
-SUPPRESSION_REASON_MIX_SQL = """
-WITH counts AS (
-  SELECT renter_id, count(*) AS search_count FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' AND event_type = 'search'
-  GROUP BY renter_id
-), blocked AS (
-  SELECT DISTINCT p.renter_id FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-  WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_status = 'churned'
-    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent
-    AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-    AND EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-)
-SELECT s.suppression_reason, count(DISTINCT s.renter_id) AS renters, count(*) AS list_rows
-FROM suppression_list s JOIN blocked b ON s.renter_id = b.renter_id
-GROUP BY s.suppression_reason
-"""
-
-# Audience rows with an email but no email consent.
-EMAIL_WITHOUT_CONSENT_SQL = """
-WITH counts AS (
-  SELECT renter_id, count(*) AS search_count FROM renter_activity
-  WHERE event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00' AND event_type = 'search'
-  GROUP BY renter_id
-)
-SELECT p.renter_id, p.email, p.email_consent
-FROM renter_profiles p JOIN counts c ON p.renter_id = c.renter_id
-WHERE p.last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND p.subscription_status = 'churned'
-  AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent
-  AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-  AND (p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
-  AND p.email IS NOT NULL AND NOT coalesce(p.email_consent, false)
-"""
-
 
 def backfill_audience_sizes(
     spark: SparkSession,
@@ -253,11 +172,16 @@ def backfill_audience_sizes(
     """
     t = Tables(spark, tables_dir)
     rows = S.backfill_audience(t.profiles, t.activity, t.suppression, first, last)
-    stage = stage_path or f"{new_run_folder(spark, 'backfill_audience_sizes')}/audience_stage"
+    folder = new_run_folder(spark, "backfill_audience_sizes")
+    stage = stage_path or f"{folder}/audience_stage"
     if stage_path is None:
         rows.write.partitionBy("run_date").parquet(stage)
     else:
-        stage_write_dates(rows, stage, [])
+        rows.write.parquet(f"{folder}/computed")
+        computed = spark.read.schema(rows.schema).parquet(f"{folder}/computed")
+        filled = {r.run_date for r in computed.select("run_date").distinct().collect()}
+        dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        stage_write_dates(computed, stage, [d for d in dates if d not in filled])
     sizes = (
         read_stage(spark, stage)
         .where(F.col("run_date").between(F.lit(first), F.lit(last)))
@@ -270,37 +194,7 @@ def backfill_audience_sizes(
     )
     days = (last - first).days + 1
     calendar = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("run_date"))
-    summary = calendar.join(sizes, "run_date", "left").select(
+    return calendar.join(sizes, "run_date", "left").select(
         "run_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("audience_rows", "distinct_renters", "search_total")],
     )
-    if stage_path is not None:
-        empty = [r.run_date for r in summary.where(F.col("audience_rows") == 0).collect()]
-        if empty:
-            stage_write_dates(rows.limit(0), stage, empty)
-    return summary
-
-
-# Audience size of every run date from 2026-02-01 to 2026-03-02, each at 05:00 UTC.
-BACKFILL_AUDIENCE_SIZES_SQL = """
-WITH dates AS (
-  SELECT CAST(g AS DATE) AS run_date, CAST(g AS DATE)::TIMESTAMP + INTERVAL 5 HOUR AS t
-  FROM generate_series(DATE '2026-02-01', DATE '2026-03-02', INTERVAL 1 DAY) s(g)
-), counts AS (
-  SELECT d.run_date, a.renter_id, count(*) AS search_count
-  FROM dates d JOIN renter_activity a
-    ON a.event_type = 'search' AND timezone('UTC', a.event_timestamp) >= d.t - INTERVAL 90 DAY
-  GROUP BY 1, 2
-), aud AS (
-  SELECT d.run_date, p.renter_id, c.search_count
-  FROM dates d JOIN renter_profiles p ON true JOIN counts c ON c.run_date = d.run_date AND c.renter_id = p.renter_id
-  WHERE timezone('UTC', p.last_login) < d.t - INTERVAL 30 DAY AND p.subscription_status = 'churned'
-    AND c.search_count >= 3 AND p.phone IS NOT NULL AND p.phone <> '' AND p.sms_consent = TRUE
-    AND NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id)
-    AND (p.dnd_until IS NULL OR timezone('UTC', p.dnd_until) < d.t)
-)
-SELECT d.run_date, count(a.renter_id) AS audience_rows, count(DISTINCT a.renter_id) AS distinct_renters,
-       CAST(coalesce(sum(a.search_count), 0) AS BIGINT) AS search_total
-FROM dates d LEFT JOIN aud a ON a.run_date = d.run_date
-GROUP BY d.run_date
-"""

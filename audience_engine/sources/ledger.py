@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.sources.schemas import DELIVERY_LEDGER, RECIPIENT, RUN_LOG
+from audience_engine.sources.schemas import CAMPAIGN_LOG, DELIVERY_LEDGER, RECIPIENT
 from audience_engine.sources.tables import read_or_empty
 
 DEAD_LETTER_COLUMNS = ["campaign_id", "run_date", "run_id", "lane", "batch_no", "outcome"] + RECIPIENT.fieldNames()
@@ -44,9 +44,10 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
 
 def run_log_append(summary: DataFrame, log_path: str, recorded_at: dt.datetime) -> None:
     """Append run summaries with the time they were recorded; a failed write fails the job."""
-    rows = summary.withColumn("recorded_at", F.lit(recorded_at))
-    _conform(rows, RUN_LOG).write.mode("append").parquet(log_path)
+    elapsed = F.col("elapsed_seconds").cast("decimal(20,6)").cast("string")
+    rows = summary.withColumn("recorded_at", F.lit(recorded_at)).withColumn("elapsed_seconds", elapsed)
+    _conform(rows, CAMPAIGN_LOG).write.mode("append").parquet(log_path)
 
 
 def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_or_empty(spark, log_path, RUN_LOG)
+    return read_or_empty(spark, log_path, CAMPAIGN_LOG)

@@ -88,7 +88,7 @@ DELIVERY_LEDGER = T.StructType(
     ]
 )
 
-# The run log as stored upstream: elapsed time is decimal text.
+# The run log: elapsed time is decimal text with 6 places.
 CAMPAIGN_LOG = T.StructType(
     [
         T.StructField("campaign_id", T.StringType()),
@@ -102,20 +102,6 @@ CAMPAIGN_LOG = T.StructType(
     ]
 )
 
-# The run log this engine appends: elapsed time is a number.
-RUN_LOG = T.StructType(
-    [
-        T.StructField("campaign_id", T.StringType()),
-        T.StructField("run_date", T.DateType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("recorded_at", T.TimestampType()),
-        T.StructField("total_sent", T.LongType()),
-        T.StructField("total_failed", T.LongType()),
-        T.StructField("total_skipped", T.LongType()),
-        T.StructField("elapsed_seconds", T.DoubleType()),
-    ]
-)
-
 PROVIDER_REPLIES = T.StructType(
     [
         T.StructField("campaign_id", T.StringType()),

@@ -239,22 +239,15 @@ def current_suppression_index(spark: SparkSession, output: str) -> DataFrame:
 # Live delivery totals.
 
 
-def start_ledger_totals(
-    ledger: DataFrame, output: str, checkpoint: str, available_now: bool = True, max_reappend_delay: str | None = None
-) -> StreamingQuery:
+def start_ledger_totals(ledger: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running per-run totals; a re-appended batch row is dropped by streaming deduplication on the batch key.
 
-    By default every batch key ever seen stays in state, so a re-append is
-    dropped however late it comes. With ``max_reappend_delay`` (for example
-    ``"2 days"``) keys leave the state once the ``started_at`` watermark has
-    passed them by that much, which bounds the state.
+    Every batch key seen stays in state, so a re-append is dropped and a
+    genuine row counts however late either comes.
     """
     n = L.recipient_count()
     sent = F.col("outcome") == F.lit("SENT")
-    if max_reappend_delay:
-        unique = ledger.withWatermark("started_at", max_reappend_delay).dropDuplicatesWithinWatermark(L.BATCH_KEY)
-    else:
-        unique = ledger.dropDuplicates(L.BATCH_KEY)
+    unique = ledger.dropDuplicates(L.BATCH_KEY)
     totals = (
         unique.groupBy(*L.RUN_KEY)
         .agg(

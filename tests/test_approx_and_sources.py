@@ -19,7 +19,7 @@ from audience_engine.plans.common import Tables
 from audience_engine.rules import UTC
 from audience_engine.sources.csv_io import read_csv, write_csv
 from audience_engine.sources.schemas import RENTER_PROFILES
-from conftest import spark_rows, tables_dir
+from table_results import spark_rows, tables_dir
 
 
 def test_daily_searchers_within_bounds(spark):

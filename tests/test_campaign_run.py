@@ -9,11 +9,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from audience_engine.operators.delivery import ProviderResponse, RetryPolicy
+from audience_engine.operators.delivery import BreakerPolicy, ProviderResponse, RetryPolicy
 from audience_engine.plans import campaign
 from audience_engine.rules import DEFAULT_RUN_TS
 from audience_engine.sources.ledger import read_ledger, read_run_log
-from conftest import tables_dir
+from table_results import tables_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -113,3 +113,45 @@ def test_resume_sends_the_missing_then_nothing(spark, tmp_path):
     second = campaign.campaign_send_resume(spark, folder, run_date=day, ledger_path=ledger, client_factory=AcceptAll, retry=retry)
     assert second.count() == 0
     assert read_ledger(spark, ledger).where(F.col("run_id").startswith("resume__")).count() == resumed.count()
+
+
+def test_a_day_recovers_from_an_outage(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    paths = dict(ledger_path=str(tmp_path / "ledger"), run_log_path=str(tmp_path / "log"))
+
+    class Down:
+        def send_batch(self, request):
+            return ProviderResponse(503, {})
+
+    options = dict(retry=RetryPolicy(jitter=0.0, sleep=skip_sleep), breaker=BreakerPolicy(failure_threshold=1), **paths)
+    try:
+        campaign.campaign_run(spark, folder, Down, **options)
+    except campaign.CampaignRunError:
+        pass
+    healthy = campaign.campaign_run(spark, folder, AcceptAll, **options).collect()[0]
+    assert healthy.total_failed == 0 and healthy.total_sent > 0
+
+
+def test_backfill_clears_a_date_that_has_become_empty(spark, tmp_path):
+    from audience_engine.plans import segmentation
+    from audience_engine.sources.stage import read_stage, stage_import
+    from audience_engine.sources.tables import read_table
+
+    tables, day = tmp_path / "tables", dt.date(2026, 3, 1)
+    for name in ("renter_profiles", "renter_activity", "suppression_list"):
+        read_table(spark, tables_dir("sf0.001"), name).limit(0).write.parquet(str(tables / f"{name}.parquet"))
+    stage = str(tmp_path / "stage")
+    stage_import(read_table(spark, tables_dir("sf0.001"), "audience_stage").where(F.col("run_date") == F.lit(day)), stage)
+    assert read_stage(spark, stage).count() > 0
+    rows = segmentation.backfill_audience_sizes(spark, str(tables), day, day, stage).collect()
+    assert [(r.run_date, r.audience_rows) for r in rows] == [(day, 0)]
+    assert read_stage(spark, stage).count() == 0
+
+
+def test_reports_read_the_run_log_that_a_run_appends(spark, tmp_path):
+    from audience_engine.sources.ledger import run_log_append
+    from audience_engine.sources.tables import read_table
+
+    row = spark.createDataFrame([("cmp", dt.date(2026, 3, 1), "run-1", 5, 0, 0, 12.5)], "campaign_id string, run_date date, run_id string, total_sent long, total_failed long, total_skipped long, elapsed_seconds double")
+    run_log_append(row, str(tmp_path / "campaign_log.parquet"), dt.datetime(2026, 3, 1, 6, tzinfo=dt.timezone.utc))
+    assert [r.elapsed_seconds for r in read_table(spark, str(tmp_path), "campaign_log").collect()] == ["12.500000"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from audience_engine import cli
-from conftest import tables_dir
+from table_results import tables_dir
 
 
 def test_job_command_writes_the_result(spark, tmp_path):

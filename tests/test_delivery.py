@@ -209,17 +209,23 @@ def test_an_empty_audience_sends_nothing(spark, tmp_path):
     assert read_ledger(spark, ledger).count() == 0
 
 
-def test_automatic_lanes_bound_each_lane(spark, tmp_path):
+def test_a_renter_sent_in_a_later_attempt_is_not_failed(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
-    totals = C.send_audience(
-        spark, audience(spark, 450), "cmp", D, "run-1", make_client({}), ledger, lanes=None, retry=NO_SLEEP, max_lane_recipients=100
-    ).collect()[0]
-    assert totals.total_sent == 450
-    rows = read_ledger(spark, ledger).collect()
-    per_lane = {}
-    for r in rows:
-        per_lane[r.lane] = per_lane.get(r.lane, 0) + len(r.recipients)
-    assert len(per_lane) > 1 and sum(per_lane.values()) == 450
+    people = audience(spark, 250)
+
+    class Down:
+        def send_batch(self, request):
+            return ProviderResponse(503, {})
+
+    first = C.send_audience(spark, people, "cmp", D, "run-1", Down, ledger, retry=NO_SLEEP).collect()[0]
+    assert (first.total_sent, first.total_failed) == (0, 250)
+    second = C.send_audience(spark, people, "cmp", D, "run-1", make_client({}), ledger, retry=NO_SLEEP).collect()[0]
+    assert (second.total_sent, second.total_failed, second.open_batches) == (250, 0, 0)
+    batches = read_ledger(spark, ledger).count()
+    third = C.send_audience(spark, people, "cmp", D, "run-1", make_client({}), ledger, retry=NO_SLEEP).collect()[0]
+    assert (third.total_sent, third.total_failed) == (250, 0)
+    assert read_ledger(spark, ledger).count() == batches
+
 
 
 class SteppingClock:
@@ -233,17 +239,6 @@ class SteppingClock:
         return self.t
 
 
-class FailingThenHealthy:
-    """Answers 500 to the first ``bad`` calls it receives, then 200."""
-
-    def __init__(self, bad=5):
-        self.bad, self.calls = bad, 0
-
-    def send_batch(self, request):
-        self.calls += 1
-        return ProviderResponse(500 if self.calls <= self.bad else 200, {})
-
-
 def test_breaker_tries_again_after_the_timeout_and_closes(spark):
     clock = SteppingClock(25.0)
     batches = B.assign_batches(audience(spark, 1500))

@@ -12,7 +12,7 @@ from audience_engine.plans import quality, reports, segmentation, validation
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS
 from audience_engine.sources.stage import stage_import, stage_read_day, stage_read_range
-from conftest import tables_dir
+from table_results import tables_dir
 
 
 def plan(df) -> str:

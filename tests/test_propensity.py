@@ -8,7 +8,7 @@ from audience_engine.operators import propensity as M
 from audience_engine.plans import modeling
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS
-from conftest import tables_dir
+from table_results import tables_dir
 
 
 def test_holdout_auc_and_score_rows(spark, tmp_path):

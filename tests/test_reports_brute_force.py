@@ -13,7 +13,7 @@ from audience_engine.plans import reports
 from audience_engine.plans.common import Tables
 from audience_engine.sources.ledger import read_run_log
 from audience_engine.sources.schemas import AUDIENCE_STAGE
-from conftest import tables_dir
+from table_results import tables_dir
 
 D = dt.date(2026, 3, 1)
 

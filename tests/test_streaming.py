@@ -13,7 +13,7 @@ from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS
 from audience_engine.sources.tables import read_table
 from audience_engine.streaming import incremental as I
-from conftest import spark_rows, tables_dir
+from table_results import spark_rows, tables_dir
 
 
 def _split(df, folder, parts):
@@ -91,14 +91,14 @@ def test_suppression_index_upserts_across_restarts(spark, tmp_path):
     _same(I.current_suppression_index(spark, f"{out}/index"), Q.suppression_index(suppression))
 
 
-def test_ledger_totals_with_a_bounded_reappend_delay(spark, tmp_path):
-    ledger = read_table(spark, tables_dir("sf0.01"), "delivery_ledger")
+def test_a_late_ledger_row_still_counts(spark, tmp_path):
+    ledger = read_table(spark, tables_dir("sf0.01"), "delivery_ledger").orderBy(F.desc("started_at"))
     files = _split(ledger, str(tmp_path / "parts"), 2)
     source = str(tmp_path / "source")
     _feed(files, source)
     out = str(tmp_path / "out")
     stream = I.table_stream(spark, source, "delivery_ledger", max_files_per_trigger=1)
-    I.start_ledger_totals(stream, f"{out}/totals", f"{out}/ck", max_reappend_delay="400 days").awaitTermination()
+    I.start_ledger_totals(stream, f"{out}/totals", f"{out}/ck").awaitTermination()
     _same(I.current_ledger_totals(spark, f"{out}/totals"), L.delivery_totals(ledger).drop("elapsed_seconds"))
 
 
