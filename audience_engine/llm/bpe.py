@@ -31,7 +31,7 @@ from audience_engine.llm.batches import binary_column, ragged, text_blocks, utf8
 from audience_engine.llm.words import fingerprints
 
 LEAF_CHARS = 32
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 1_000_000
 OTHER, LETTER, NUMBER, SPACE, UNSURE = range(5)
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -106,18 +106,15 @@ class Codec:
 
     def __init__(self, definition: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
         setup = json.loads(definition)
         split = setup.get("pre_tokenizer") or {}
         if setup.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError("only plain byte-level BPE definitions are supported")
-        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = {t["id"]: t["content"] for t in setup.get("added_tokens", [])}
         self.added = list(added.values())
-        vocabulary = {i: w for w, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        vocabulary = {i: w for w, i in setup["model"]["vocab"].items() if i not in added}
         byte = byte_of_character()
         pieces = [added[i].encode() if i in added else bytes(byte[c] for c in vocabulary.get(i, "")) for i in range(max([*vocabulary, *added]) + 1)]
         self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
@@ -125,12 +122,28 @@ class Codec:
         self.piece_at = np.cumsum(self.piece_length) - self.piece_length
         if [m for i, m in enumerate(setup["model"]["merges"]) if vocabulary.get(256 + i) != "".join(m.split(" ") if isinstance(m, str) else m)]:
             raise ValueError("the vocabulary must list its merges in order, after the 256 bytes")
-        ranks = {pieces[i]: i for i in vocabulary}
+        self.ranks = ranks = {pieces[i]: i for i in vocabulary}
         self.lines = tiktoken.Encoding("lines", pat_str=r"[^\n]+|\n", mergeable_ranks=ranks, special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.line_break = ranks[b"\n"]
         self._forget()
 
+    @functools.cached_property
+    def whole(self):
+        """Encodes a text as one piece; made when the first long piece comes."""
+        import tiktoken
+
+        return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    @functools.cached_property
+    def tokenizer(self):
+        """The library's own tokenizer, for texts that it must split itself."""
+        from tokenizers import Tokenizer
+
+        found = Tokenizer.from_str(self.definition)
+        found.no_truncation()
+        found.no_padding()
+        return found
+
     def _forget(self) -> None:
         self.known, self.known_at, self.known_length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -167,7 +180,7 @@ class Codec:
             cut = [len(piece) * i // count for i in range(count + 1)]
             trees.append((len(leaves), count))
             leaves += [piece[a:b] for a, b in zip(cut, cut[1:])]
-        encoded = self.whole.encode_ordinary_batch(leaves, num_threads=2)
+        encoded = self.whole.encode_ordinary_batch(leaves, num_threads=2) if leaves else []
         out = []
         for first, count in trees:
             level = encoded[first : first + count]

@@ -138,11 +138,11 @@ def frequent_cells(surveyed: DataFrame) -> np.ndarray:
 
 
 def prefixes(df: DataFrame, text: str, size: int, threshold: float, classes: np.ndarray) -> DataFrame:
-    """The prefix tokens of every set in the order of rising frequency: token, set_id and n."""
+    """The prefix tokens of every set in the order of rising frequency: token, set_id, n and the token's place in the set."""
     shared = df.sparkSession.sparkContext.broadcast(classes)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_blocks(batches, text, 4 << 20):
+        for part in text_blocks(batches, text):
             rows, prints = shingle_sets(part.column(text), size)
             sizes, sets = set_names(rows, prints, len(part))
             seen = np.zeros(len(part), bool)
@@ -154,15 +154,20 @@ def prefixes(df: DataFrame, text: str, size: int, threshold: float, classes: np.
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             keep = (place < prefix_lengths(sizes, threshold)[rows]) & seen[rows]
             rows = rows[keep]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(sets[rows]), pa.array(sizes[rows].astype(np.int32))], ["token", "set_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(sets[rows]), pa.array(sizes[rows].astype(np.int32)), pa.array(place[keep].astype(np.int32))], ["token", "set_id", "n", "place"])
+
+    return df.select(text).mapInArrow(read, "token long, set_id long, n int, place int")
+
 
-    return df.select(text).mapInArrow(read, "token long, set_id long, n int")
+def least_overlap(n_a: Column, n_b: Column, threshold: float) -> Column:
+    """How many tokens similar sets of these sizes have in common at least."""
+    return F.ceil((n_a + n_b) * (threshold / (1 + threshold)) - SAFETY)
 
 
 def may_link(n_a: Column, n_b: Column, shared: Column, threshold: float) -> Column:
     """Whether sizes and shared prefix tokens leave room for the threshold."""
     small, large = F.least(n_a, n_b), F.greatest(n_a, n_b)
-    overlap = F.ceil((n_a + n_b) * (threshold / (1 + threshold)) - SAFETY)
+    overlap = least_overlap(n_a, n_b, threshold)
     return (small >= large * threshold - SAFETY) & (shared >= overlap - F.ceil(large * threshold - SAFETY) + 1)
 
 
@@ -237,21 +242,25 @@ def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, thr
     leads = tokens.groupBy("token").agg(*lead, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     leads = leads.select("token", F.array_distinct(F.array(*[F.col(f"lead_{i}").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(LEADS)])).alias("leads"))
     found = stored(tokens.join(leads, "token").distinct(), job)
-    shared = found.select("token", "set_id", "n")
+    shared = found.select("token", "set_id", "n", "place")
     met = found.select("set_id", "n", F.explode("leads").alias("lead")).where("set_id != lead").groupBy("set_id", "lead").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
     sizes = documents.select(F.col("set_id").alias("lead"), F.col("n_shingles").alias("n_lead")).distinct()
     met = met.join(sizes, "lead").where(may_link(F.col("n"), F.col("n_lead"), F.col("shared"), threshold))
     met = met.select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct()
     links = linked(df, text, met, size, threshold, job)
     groups = components(links, job)
-    rest = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("token", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    rest = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("token", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component"))
     mixed_groups = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
     rest = stored(rest.join(mixed_groups, "token"), job)
-    a, b = (rest.select("token", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"of_{x}")) for x in "ab")
-    close = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - SAFETY
-    others = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & close)
-    others = others.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-    others = others.where(may_link(F.col("n_a"), F.col("n_b"), F.col("shared"), threshold)).select("a", "b")
+    a, b = (rest.select("token", F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "place", "component")]) for x in "ab")
+    overlap = least_overlap(F.col("n_a"), F.col("n_b"), threshold)
+    early = (F.col("place_a") <= F.col("n_a") - overlap) & (F.col("place_b") <= F.col("n_b") - overlap)  # some common token must lie this early in both
+    others = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & early).select("a", "b").distinct()
+    lists = shared.groupBy("set_id").agg(F.collect_list("token").alias("tokens"), F.first("n").alias("n"))  # at most the prefix of a set
+    for x in "ab":
+        others = others.join(lists.select(F.col("set_id").alias(x), F.col("tokens").alias(f"tokens_{x}"), F.col("n").alias(f"n_{x}")), x)
+    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    others = others.where(may_link(F.col("n_a"), F.col("n_b"), common, threshold)).select("a", "b")
     links = links.union(linked(df, text, others, size, threshold, job))
     groups = components(links, job)
     named = documents.where("n_shingles > 0").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("document", "n_shingles", F.coalesce("component", "set_id").alias("component"))

@@ -29,8 +29,8 @@ from audience_engine.llm.batches import binary_column, ragged, text_blocks, utf8
 from audience_engine.llm.words import fingerprints, mixed, windows, word_spans
 
 SEED_WORDS = 5
-BATCH_BYTES = 4 << 20
-BLOCK_TEXT_BYTES = 6 << 20
+BATCH_BYTES = 2 << 20
+BLOCK_TEXT_BYTES = 4 << 20
 ENTRY = np.dtype([("document", "<i8"), ("start", "<i4"), ("count", "<i4")])
 HASH_BYTES = 7
 FACTORS = "document long, start int, windows int, source long, source_start int"
