@@ -10,7 +10,7 @@ compared.
 
 Documents with equal sets count as one. A family of near copies is not
 compared pair by pair: first every set meets a few leading members of each of
-its token groups, the links found are followed to components, and then only
+its token groups, the most central ones among them, the links found are followed to components, and then only
 pairs between different components are left to compare.
 """
 
@@ -33,9 +33,10 @@ SEGMENTS = 64
 VIEWS = ["tokens", "second", "third"]
 #: Salts of the second and third global token order.
 ORDERS = [np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)]
-#: Members of each token group that all its other sets meet first.
-#: Each of these masks makes another member the smallest.
+#: All sets of a token group first meet some of its members. Each of these masks
+#: makes another member the smallest; the first few choose among the most central.
 LEADS = [int(x) for x in mixed(np.arange(1, 13, dtype=np.uint64)).view(np.int64)]
+CENTRAL = 4
 SAFETY = 1e-9
 
 
@@ -238,11 +239,14 @@ def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, thr
     documents = surveyed.where("document is not null").select("document", "n_shingles", "set_id")
     classes = frequent_cells(surveyed)
     tokens = prefixes(df, text, size, threshold, classes)
-    lead = [F.min(F.col("set_id").bitwiseXOR(F.lit(mask))).alias(f"lead_{i}") for i, mask in enumerate(LEADS)]
-    leads = tokens.groupBy("token").agg(*lead, F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    leads = leads.select("token", F.array_distinct(F.array(*[F.col(f"lead_{i}").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(LEADS)])).alias("leads"))
-    found = stored(tokens.join(leads, "token").distinct(), job)
-    shared = found.select("token", "set_id", "n", "place")
+    held = tokens.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("token")
+    shared = stored(tokens.join(held, "token").distinct(), job)
+    # a set with few tokens of its own lies in the middle of its family and links to most of it
+    own = shared.groupBy("set_id").agg((F.first("n") - F.ceil(F.first("n") * threshold - SAFETY) + 1 - F.count("*")).alias("own"))
+    orders = [F.struct("own", F.col("set_id").bitwiseXOR(F.lit(mask)).alias("key")) for mask in LEADS[:CENTRAL]] + [F.struct(F.lit(0).cast("long").alias("own"), F.col("set_id").bitwiseXOR(F.lit(mask)).alias("key")) for mask in LEADS[CENTRAL:]]
+    leads = shared.join(own, "set_id").groupBy("token").agg(*[F.min(order).alias(f"lead_{i}") for i, order in enumerate(orders)])
+    leads = leads.select("token", F.array_distinct(F.array(*[F.col(f"lead_{i}.key").bitwiseXOR(F.lit(mask)) for i, mask in enumerate(LEADS)])).alias("leads"))
+    found = shared.join(leads, "token")
     met = found.select("set_id", "n", F.explode("leads").alias("lead")).where("set_id != lead").groupBy("set_id", "lead").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
     sizes = documents.select(F.col("set_id").alias("lead"), F.col("n_shingles").alias("n_lead")).distinct()
     met = met.join(sizes, "lead").where(may_link(F.col("n"), F.col("n_lead"), F.col("shared"), threshold))
@@ -250,12 +254,14 @@ def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, thr
     links = linked(df, text, met, size, threshold, job)
     groups = components(links, job)
     rest = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("token", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component"))
-    mixed_groups = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
-    rest = stored(rest.join(mixed_groups, "token"), job)
-    a, b = (rest.select("token", F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "place", "component")]) for x in "ab")
+    # two sets of different components are never both of the token's main one, so that one stands on one side only
+    main = rest.groupBy("token", "component").agg(F.count("*").alias("members")).groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
+    rest = stored(rest.join(main.where("parts > 1").drop("parts"), "token"), job)
+    a, b = (rest.select("token", "main", F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "place", "component")]) for x in "ab")
+    a = a.where("component_a != main").drop("main")
     overlap = least_overlap(F.col("n_a"), F.col("n_b"), threshold)
     early = (F.col("place_a") <= F.col("n_a") - overlap) & (F.col("place_b") <= F.col("n_b") - overlap)  # some common token must lie this early in both
-    others = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & early).select("a", "b").distinct()
+    others = a.join(b, "token").where((F.col("component_a") != F.col("component_b")) & early).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     lists = shared.groupBy("set_id").agg(F.collect_list("token").alias("tokens"), F.first("n").alias("n"))  # at most the prefix of a set
     for x in "ab":
         others = others.join(lists.select(F.col("set_id").alias(x), F.col("tokens").alias(f"tokens_{x}"), F.col("n").alias(f"n_{x}")), x)
