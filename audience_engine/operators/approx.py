@@ -7,6 +7,8 @@ size of a group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +74,15 @@ def daily_searcher_sketches(activity: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
-def searchers_over_range(sketches: DataFrame, first, last) -> DataFrame:
-    """Estimated distinct searchers and exact searches from ``first`` to ``last``, from stored day sketches."""
-    days = sketches.where(F.col("search_date").between(F.lit(first), F.lit(last)))
-    return days.agg(
-        F.hll_sketch_estimate(F.hll_union_agg("searchers_sketch")).cast("long").alias("searchers_estimate"),
+def searchers_over_ranges(sketches: DataFrame, ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated distinct searchers and exact searches per range of dates, both ends included, from stored day sketches.
+
+    Each range is spelled out as its dates and meets the sketches on the date.
+    Days may be stored in several parts, so late events add a part to their day.
+    """
+    asked = sketches.sparkSession.createDataFrame(sorted(set(ranges)), "from_date date, to_date date")
+    days = asked.select("from_date", "to_date", F.explode(F.sequence("from_date", "to_date")).alias("search_date"))
+    return days.join(sketches, "search_date", "left").groupBy("from_date", "to_date").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("searchers_sketch")), F.lit(0)).cast("long").alias("searchers_estimate"),
         F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("searches"),
     )

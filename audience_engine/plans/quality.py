@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from audience_engine.functions.time import utc_date
 from audience_engine.operators import activity as A
 from audience_engine.operators import approx as AP
+from audience_engine.operators import outreach
 from audience_engine.operators import quality as Q
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext
@@ -75,6 +76,33 @@ def approx_daily_searchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_daily_searchers(Tables(spark, tables_dir).activity)
 
 
+DASHBOARD_RANGES = [
+    (dt.date(2026, 2, 24), dt.date(2026, 3, 2)),
+    (dt.date(2026, 2, 1), dt.date(2026, 2, 28)),
+    (dt.date(2025, 10, 3), dt.date(2026, 3, 3)),
+]
+
+
+def searchers_over_range(
+    spark: SparkSession, tables_dir: str, ranges: list[tuple[dt.date, dt.date]] = DASHBOARD_RANGES, sketch_path: str | None = None
+) -> DataFrame:
+    """Estimated distinct searchers per range of dates.
+
+    Without ``sketch_path``, a folder of stored day sketches, the sketches are
+    first made from the activity and stored; every range is then answered from them alone.
+    """
+    path = sketch_path or f"{new_run_folder(spark, 'searchers_over_range')}/sketches"
+    if sketch_path is None:
+        AP.daily_searcher_sketches(Tables(spark, tables_dir).activity).write.parquet(path)
+    return AP.searchers_over_ranges(spark.read.parquet(path), ranges)
+
+
+def suppressed_phone_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renters who may be texted although a suppressed renter has the same phone number."""
+    t = Tables(spark, tables_dir)
+    return outreach.suppressed_phone_numbers(t.profiles, t.suppression)
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated probability deciles per model version."""
     return AP.approx_score_quantiles(Tables(spark, tables_dir).scores)

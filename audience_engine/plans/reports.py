@@ -7,13 +7,13 @@ record job defaults to the scheduled run of 2026-03-01.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import ledger_reports as L
+from audience_engine.operators import outreach
 from audience_engine.operators import run_log as R
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_CAMPAIGN_ID, UTC, as_date
@@ -125,6 +125,18 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.run_metrics(t.campaign_log, t.ledger)
 
 
+def audience_gauges(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN_ID) -> DataFrame:
+    """Audience size, its deviation from normal and rate-limit hits of every run, for monitoring."""
+    t = Tables(spark, tables_dir)
+    return outreach.audience_gauges(t.stage, t.ledger, t.campaign_log, campaign_id)
+
+
+def campaign_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renters who came back to apply or sign a lease after each day's send."""
+    t = Tables(spark, tables_dir)
+    return outreach.campaign_conversions(t.ledger, t.activity)
+
+
 def run_log_record(
     spark: SparkSession,
     tables_dir: str,
@@ -148,7 +160,6 @@ def run_log_record(
         run_log_append(result.drop("summary_json"), path, dt.datetime.now(UTC))
         message = rows[0]["summary_json"]
         (notify or (lambda text: log.info("campaign run finished: %s", text)))(message)
-        json.loads(message)
     return result
 
 

@@ -115,7 +115,7 @@ def test_stored_day_sketches_merge_over_a_range(spark, tmp_path):
     path = str(tmp_path / "sketches")
     AP.daily_searcher_sketches(activity).write.parquet(path)
     first, last = dt.date(2026, 1, 1), dt.date(2026, 2, 28)
-    got = AP.searchers_over_range(spark.read.parquet(path), first, last).collect()[0]
+    got = AP.searchers_over_ranges(spark.read.parquet(path), [(first, last)]).collect()[0]
     rows = activity.where(
         (F.col("event_type") == "search") & F.col("renter_id").isNotNull()
         & utc_date("event_timestamp").between(F.lit(first), F.lit(last))
