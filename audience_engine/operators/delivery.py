@@ -25,10 +25,11 @@ state, so each lane has its own breaker.
 
 Re-execution. The result is lazy and each action re-runs the provider
 calls, so it must feed exactly one action: the ledger append. Totals are
-read back from the ledger. A task lost after calling but before its output
-is committed runs again, so delivery is at least once; every recipient
-carries a stable key of campaign, run date and renter for providers that
-deduplicate. Speculative execution must stay off for sends.
+read back from the ledger. Every answered batch leaves a receipt in the shared
+folder, and a task that runs again takes the answer from there. Only a call
+whose task is lost before its receipt is written can be repeated; every
+recipient carries a stable key of campaign, run date and renter for providers
+that deduplicate. Speculative execution must stay off for sends.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.session import ship_package
+from audience_engine.operators.receipts import Receipts
+from audience_engine.session import new_run_folder, ship_package
 from audience_engine.sources.schemas import DELIVERY_LEDGER
 
 BATCH_COLUMNS = {"lane", "batch_no", "recipients", "n_recipients", "first_renter_id", "last_renter_id", "recipient_keys"}
@@ -197,10 +199,13 @@ def _deliver_partitions(
     retry: RetryPolicy,
     breaker: BreakerPolicy | None,
     context_columns: list[str],
+    receipt_folder: str | None = None,
 ):
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         breakers: dict[int, _Breaker] = {}
+        receipts = Receipts(receipt_folder) if receipt_folder else None
+        answered: dict[int, dict[int, dict]] = {}
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
@@ -215,8 +220,13 @@ def _deliver_partitions(
                 lane_breaker = None
                 if breaker is not None:
                     lane_breaker = breakers.setdefault(lane, _Breaker(breaker))
+                if receipts is not None and lane not in answered:
+                    answered[lane] = receipts.of_lane(lane)
+                earlier = answered.get(lane, {}).get(batch_no)
                 started = _now()
-                if lane_breaker is not None and not lane_breaker.allows_call():
+                if earlier is not None:
+                    result = earlier
+                elif lane_breaker is not None and not lane_breaker.allows_call():
                     result = {
                         "outcome": "CIRCUIT_OPEN",
                         "status_code": None,
@@ -230,9 +240,11 @@ def _deliver_partitions(
                     }
                 else:
                     result = _send_one(client, request_for, retry)
-                    if lane_breaker is not None:
-                        status = result["status_code"]
-                        lane_breaker.record(status is None or status >= 500)
+                    if receipts is not None:
+                        receipts.add(lane, batch_no, result | {"started_at": started, "finished_at": _now()})
+                if lane_breaker is not None and result["attempts"] > 0:
+                    status = result["status_code"]
+                    lane_breaker.record(status is None or status >= 500)
                 out.append(
                     {
                         "campaign_id": campaign_id,
@@ -241,9 +253,9 @@ def _deliver_partitions(
                         "lane": lane,
                         "batch_no": batch_no,
                         "recipients": recipients,
-                        **result,
                         "started_at": started,
                         "finished_at": _now(),
+                        **result,
                     }
                 )
             frame = pd.DataFrame(out, columns=DELIVERY_LEDGER.fieldNames())
@@ -294,6 +306,7 @@ def deliver_batches(
     lanes: int = 1,
     retry: RetryPolicy = RetryPolicy(),
     breaker: BreakerPolicy | None = None,
+    receipt_folder: str | None = None,
 ) -> DataFrame:
     """Ledger rows of calling the provider for every batch (lazy; feed it to one write).
 
@@ -301,7 +314,8 @@ def deliver_batches(
     columns beyond those made by ``assign_batches`` reach the client as the
     request's ``context``. ``client_factory`` is called once per task on the
     executor and must be picklable. Run the write inside ``small_arrow_batches``
-    so each lane streams through Python a few batches at a time.
+    so each lane streams through Python a few batches at a time. Answers are
+    kept in ``receipt_folder``, by default a new one in the shared work root.
     """
     spark = batches.sparkSession
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
@@ -313,5 +327,5 @@ def deliver_batches(
         .repartitionById(lanes, F.col("lane"))
         .sortWithinPartitions("lane", "batch_no")
     )
-    fn = _deliver_partitions(campaign_id, run_date, run_id, client_factory, retry, breaker, context_columns)
+    fn = _deliver_partitions(campaign_id, run_date, run_id, client_factory, retry, breaker, context_columns, receipt_folder or new_run_folder(spark, "receipts"))
     return prepared.mapInPandas(fn, DELIVERY_LEDGER)

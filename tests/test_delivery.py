@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from audience_engine.operators.delivery import (
     ProviderResponse,
     RetryPolicy,
     _Breaker,
+    _deliver_partitions,
     deliver_batches,
 )
 from audience_engine.sources.ledger import read_ledger
@@ -262,3 +264,29 @@ def test_breaker_tries_again_after_the_timeout_and_closes(spark):
     trial = next(i for i in range(first_open, len(outcomes)) if outcomes[i] != "CIRCUIT_OPEN")
     assert first_open == 5 and trial > first_open
     assert outcomes[trial:] == ["SENT"] * (len(outcomes) - trial)
+
+
+class LostWorker(BaseException):
+    """Stands for a worker that dies in the middle of a lane."""
+
+
+def test_a_lane_that_runs_again_calls_no_answered_batch_again(tmp_path):
+    calls = []
+
+    class Client:
+        def send_batch(self, request):
+            if request.batch_no == 2 and calls.count(2) == 0:
+                calls.append(2)
+                raise LostWorker
+            calls.append(request.batch_no)
+            return ProviderResponse(200 if request.batch_no else 503, {"total_skipped": request.batch_no})
+
+    lane = pd.DataFrame({"lane": [0] * 4, "batch_no": range(4), "recipients": [[]] * 4, "recipient_keys": [[]] * 4})
+    deliver = _deliver_partitions("cmp", D, "run-1", Client, NO_SLEEP, BreakerPolicy(), [], f"file://{tmp_path}/receipts")
+    with pytest.raises(LostWorker):
+        list(deliver(iter([lane])))
+    rows = pd.concat(deliver(iter([lane])))
+    assert calls == [0, 1, 2, 2, 3]
+    assert rows["outcome"].tolist() == ["FAILED", "SENT", "SENT", "SENT"]
+    assert rows["provider_skipped"].tolist()[1:] == [1, 2, 3]
+    assert rows["started_at"].is_monotonic_increasing
