@@ -269,7 +269,11 @@ def near_copy_groups(df: DataFrame, document: str, text: str, size: int = 5, thr
     others = others.where(may_link(F.col("n_a"), F.col("n_b"), common, threshold)).select("a", "b")
     links = links.union(linked(df, text, others, size, threshold, job))
     groups = components(links, job)
-    named = documents.where("n_shingles > 0").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("document", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("document").alias("component_id"))
-    found = named.join(smallest, "component").select("document", "n_shingles", "component_id")
+    # components are named set by set; the tables are stored so that Spark can split the joins with hot sets and components
+    named = documents.where("n_shingles > 0")
+    firsts = named.groupBy("set_id").agg(F.min("document").alias("first"))
+    firsts = stored(firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component")), job)
+    smallest = stored(firsts.groupBy("component").agg(F.min("first").alias("component_id")), job)
+    names = stored(firsts.join(smallest, "component").select("set_id", "component_id"), job)
+    found = named.join(names, "set_id").select("document", "n_shingles", "component_id")
     return found.union(documents.where("n_shingles = 0").select("document", "n_shingles", F.col("document").alias("component_id"))).withColumnRenamed("document", document)
