@@ -31,14 +31,20 @@ def _stream(t: Tables, name: str):
     return I.table_stream(t.spark, t.tables_dir, name, file_glob=f"{name}.parquet")
 
 
+def _streamed_counts(t: Tables, run_ts: dt.datetime, out: str) -> DataFrame:
+    I.start_search_counts(_stream(t, "renter_activity"), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    return I.current_search_counts(t.spark, f"{out}/counts", run_ts)
+
+
 def activity_stream_search_counts(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
 ) -> DataFrame:
-    """Running 90-day search counts per renter, kept from the activity stream."""
-    t = Tables(spark, tables_dir)
-    out = _folder(spark, "activity_stream_search_counts", output)
-    I.start_search_counts(_stream(t, "renter_activity"), f"{out}/counts", f"{out}/checkpoint", RunContext.at(run_ts).run_ts).awaitTermination()
-    return I.current_search_counts(spark, f"{out}/counts")
+    """Running 90-day search counts per renter at T, kept from the activity stream.
+
+    Resumed with a later T, it reads only new activity and lets searches
+    that have become too old leave the counts.
+    """
+    return _streamed_counts(Tables(spark, tables_dir), RunContext.at(run_ts).run_ts, _folder(spark, "activity_stream_search_counts", output))
 
 
 def activity_stream_hourly_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -76,13 +82,11 @@ def ledger_stream_totals(spark: SparkSession, tables_dir: str, output: str | Non
 def audience_stream_refresh(
     spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
 ) -> DataFrame:
-    """The run's audience kept current from the activity stream, against current profiles and suppression."""
+    """The audience at T from the activity stream's search counts, against current profiles and suppression."""
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
-    out = _folder(spark, "audience_stream_refresh", output)
-    stream = _stream(t, "renter_activity")
-    I.start_audience_refresh(stream, t.profiles, t.suppression, f"{out}/state", f"{out}/checkpoint", ctx.run_ts).awaitTermination()
-    return I.current_audience(spark, f"{out}/state")
+    counts = _streamed_counts(t, ctx.run_ts, _folder(spark, "audience_stream_refresh", output))
+    return I.audience_from_counts(t.profiles, counts, t.suppression, ctx.run_ts)
 
 
 # Searches per renter since 2025-12-02 05:00 UTC (T - 90 days), whatever the arrival order.

@@ -14,7 +14,8 @@ Two storage patterns are used:
   mergeable in Spark's state store (counts, sets, minima and maxima).
 * **Partial aggregates.** A batch writes its own partial aggregate; the
   current table merges all partials. Used for exact distinct counts, which
-  the state store cannot keep incrementally.
+  the state store cannot keep incrementally, and for search counts, whose
+  window moves on with every run.
 
 Neither pattern uses a watermark: late rows (up to weeks here) must still
 count, and the state is bounded by the number of keys (renters, runs), not by
@@ -79,26 +80,42 @@ def _newest(spark: SparkSession, output: str, key: list[str], values: list[str],
     return newest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-# Running 90-day search counts per renter.
+# Search counts per renter, and the audience that follows from them.
 
 
 def start_search_counts(
-    activity: DataFrame, output: str, checkpoint: str, run_ts: dt.datetime, rules: SegmentRules = SegmentRules(), available_now: bool = True
+    activity: DataFrame, output: str, checkpoint: str, search_event: str = "search", available_now: bool = True
 ) -> StreamingQuery:
-    """Keep every renter's search count of the window ``T - lookback`` onwards as activity arrives."""
-    counts = S.search_counts(activity, run_ts, rules)
-    return _start(counts, "update", _versioned_writer(output), checkpoint, available_now)
+    """Store each batch's searches per renter and UTC hour, so that old hours can leave the window later."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial = (
+            batch.where(F.col("event_timestamp").isNotNull())
+            .groupBy("renter_id", utc_hour("event_timestamp").alias("event_hour"))
+            .agg(F.count_if(F.col("event_type") == F.lit(search_event)).alias("searches"))
+        )
+        partial.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+
+    return _start(activity, "append", write, checkpoint, available_now)
 
 
-def current_search_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The newest count of every renter seen so far."""
-    return _newest(spark, output, ["renter_id"], ["search_count"], f"renter_id string, search_count bigint, {BATCH} bigint")
+def current_search_counts(spark: SparkSession, output: str, run_ts: dt.datetime, lookback_days: int = 90) -> DataFrame:
+    """Every renter's searches since ``T - lookback``, for any T on a full hour, summed from the stored hours."""
+    if run_ts.minute or run_ts.second or run_ts.microsecond:
+        raise ValueError(f"search counts are kept by the hour; {run_ts.isoformat()} is not a full hour")
+    stored = read_or_empty(spark, output, f"renter_id string, event_hour timestamp, searches bigint, {BATCH} bigint")
+    window = stored.where(P.in_lookback("event_hour", run_ts, lookback_days))
+    return window.groupBy("renter_id").agg(F.sum("searches").alias("search_count"))
 
 
 def audience_from_counts(
     profiles: DataFrame, counts: DataFrame, suppression: DataFrame, run_ts: dt.datetime, rules: SegmentRules = SegmentRules()
 ) -> DataFrame:
-    """The audience from maintained search counts and the current profile and suppression tables."""
+    """The audience at T from maintained search counts and the current profile and suppression tables.
+
+    Renters enter and leave with their counts and with time: every rule is
+    applied at T, whichever T the stream last ran for.
+    """
     eligible = profiles.where(
         P.dormant(run_ts, rules.dormant_days)
         & P.has_status(rules.status)
@@ -111,48 +128,6 @@ def audience_from_counts(
     return S.project_audience(qualifying, run_ts.date()).drop("run_date")
 
 
-def start_audience_refresh(
-    activity: DataFrame,
-    profiles: DataFrame,
-    suppression: DataFrame,
-    output: str,
-    checkpoint: str,
-    run_ts: dt.datetime,
-    rules: SegmentRules = SegmentRules(),
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep the audience current: each batch re-evaluates only the renters whose counts changed.
-
-    Per batch three folders are written under the batch id: the changed
-    counts, one version row per changed renter, and that renter's qualifying
-    profile rows (none when it left the audience). A renter's newest version
-    decides its rows, so renters enter and leave as their counts change.
-    """
-    spark = activity.sparkSession
-    counts = S.search_counts(activity, run_ts, rules)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/counts/{BATCH}={batch_id}")
-        changed = spark.read.parquet(f"{output}/counts/{BATCH}={batch_id}").where(F.col("renter_id").isNotNull())
-        changed.select("renter_id").write.mode("overwrite").parquet(f"{output}/versions/{BATCH}={batch_id}")
-        rows = audience_from_counts(profiles, changed, suppression, run_ts, rules)
-        rows.write.mode("overwrite").parquet(f"{output}/rows/{BATCH}={batch_id}")
-
-    return _start(counts, "update", write, checkpoint, available_now)
-
-
-def current_audience(spark: SparkSession, output: str) -> DataFrame:
-    """The audience as of the newest version of every renter seen so far."""
-    versions = read_or_empty(spark, f"{output}/versions", f"renter_id string, {BATCH} bigint")
-    newest = versions.groupBy("renter_id").agg(F.max(BATCH).alias(BATCH))
-    schema = (
-        "renter_id string, email string, phone string, last_login timestamp, search_count bigint, "
-        f"days_since_login bigint, {BATCH} bigint"
-    )
-    rows = read_or_empty(spark, f"{output}/rows", schema)
-    return rows.join(newest, ["renter_id", BATCH]).drop(BATCH)
-
-
 # Hourly event counts with exact distinct renters.
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from audience_engine.operators import ledger_reports as L
@@ -44,28 +46,39 @@ def test_search_counts_and_dedup_survive_restart_and_late_files(spark, tmp_path)
         if start:
             _feed(files[3:], source)
         stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=1)
-        I.start_search_counts(stream, f"{out}/counts", f"{out}/ck_counts", DEFAULT_RUN_TS).awaitTermination()
+        I.start_search_counts(stream, f"{out}/counts", f"{out}/ck_counts").awaitTermination()
         stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=2)
         I.start_activity_dedup(stream, f"{out}/activity", f"{out}/ck_dedup").awaitTermination()
         stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=1)
         I.start_hourly_counts(stream, f"{out}/hourly", f"{out}/ck_hourly").awaitTermination()
-    _same(I.current_search_counts(spark, f"{out}/counts"), S.search_counts(activity, DEFAULT_RUN_TS))
+    later = DEFAULT_RUN_TS + dt.timedelta(days=20)
+    for run_ts in (DEFAULT_RUN_TS, later):
+        _same(I.current_search_counts(spark, f"{out}/counts", run_ts), S.search_counts(activity, run_ts))
     _same(I.stored_activity(spark, f"{out}/activity"), Q.activity_dedup(activity).drop("copies"))
     hourly = I.current_hourly_counts(spark, f"{out}/hourly")
     assert hourly.agg(F.sum("events")).first()[0] == activity.where(F.col("event_timestamp").isNotNull()).count()
 
 
-def test_audience_refresh_follows_changing_counts(spark, tmp_path):
+def test_audience_refresh_resumes_with_new_activity_on_a_later_day(spark, tmp_path):
+    from audience_engine.plans import streaming as ST
+
     t = Tables(spark, tables_dir("sf0.01"))
-    files = _split(t.activity, str(tmp_path / "parts"), 5)
-    source = str(tmp_path / "source")
-    out = str(tmp_path / "out")
-    for chunk in (files[:2], files[2:]):
-        _feed(chunk, source)
-        stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=1)
-        I.start_audience_refresh(stream, t.profiles, t.suppression, f"{out}/state", f"{out}/ck", DEFAULT_RUN_TS).awaitTermination()
-    want = S.audience_segment(t.profiles, t.activity, t.suppression, DEFAULT_RUN_TS).drop("run_date")
-    _same(I.current_audience(spark, f"{out}/state"), want)
+    files = _split(t.activity, str(tmp_path / "parts"), 4)
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    _feed(files[:2], str(tables / "renter_activity.parquet"))
+    for name in ("renter_profiles", "suppression_list"):
+        os.symlink(os.path.join(tables_dir("sf0.01"), f"{name}.parquet"), tables / f"{name}.parquet")
+    for run_ts in (DEFAULT_RUN_TS, DEFAULT_RUN_TS + dt.timedelta(days=20)):
+        got = ST.audience_stream_refresh(spark, str(tables), run_ts, out)
+        activity = read_table(spark, str(tables), "renter_activity")
+        _same(got, S.audience_segment(t.profiles, activity, t.suppression, run_ts).drop("run_date"))
+        if run_ts == DEFAULT_RUN_TS:
+            _feed(files[2:], str(tables / "renter_activity.parquet"))
+
+
+def test_search_counts_need_a_full_hour(spark, tmp_path):
+    with pytest.raises(ValueError, match="full hour"):
+        I.current_search_counts(spark, str(tmp_path / "none"), DEFAULT_RUN_TS + dt.timedelta(minutes=5))
 
 
 def test_ledger_totals_ignore_reappended_rows(spark, tmp_path):
