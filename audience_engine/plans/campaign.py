@@ -9,6 +9,7 @@ in that order; a blocked gate makes no provider call.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from collections.abc import Callable
 
@@ -172,12 +173,16 @@ def campaign_run(
     that share of the audience. Without ``stage_path``,
     ``ledger_path`` or ``run_log_path`` the job uses a fresh run folder with a
     partitioned copy of the folder's stage.
+
+    With ``include_replay`` earlier failed renters are sent in the same send
+    (they stay out of the stage), and the row also has ``replayed`` and
+    ``replayed_sent``, how many there were and how many the provider took.
     """
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
     folder = new_run_folder(spark, "campaign_run")
     stage = stage_path or t.working_stage("campaign_run")
-    ledger = ledger_path or f"{folder}/delivery_ledger"
+    ledger = ledger_path or (t.working_ledger("campaign_run") if include_replay else f"{folder}/delivery_ledger")
     run_log = run_log_path or f"{folder}/run_log"
 
     audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts)
@@ -195,6 +200,8 @@ def campaign_run(
     if not verdict["passed"]:
         log.error("the send is blocked: %s", verdict["message"])
         result = _run_result(spark, campaign_id, ctx.run_date, audience_rows, verdict, None)
+        if include_replay:
+            result = _with_replay(result, None, None)
         if raise_on_failure:
             raise CampaignRunError(verdict["message"], result)
         return result
@@ -202,11 +209,25 @@ def campaign_run(
     to_send = staged
     if include_replay:
         replay = C.replay_failed(read_ledger(spark, ledger), t.profiles, t.activity, t.suppression, campaign_id, ctx.run_ts)
-        to_send = staged.unionByName(replay.drop("failed_run_date"))
+        replay.drop("failed_run_date").write.parquet(f"{folder}/replayed")  # fixed before this send adds to the ledger
+        replayed = spark.read.parquet(f"{folder}/replayed")
+        to_send = staged.unionByName(replayed)
     totals = C.send_audience(
         spark, to_send, campaign_id, ctx.run_date, ctx.run_id, client_factory, ledger, 100, lanes, retry, breaker, batch_context
     ).collect()[0]
 
+    record_run(spark, campaign_id, ctx, totals, run_log, notify)
+    result = _run_result(spark, campaign_id, ctx.run_date, audience_rows, verdict, totals)
+    if include_replay:
+        sent = C.already_sent(read_ledger(spark, ledger), campaign_id, ctx.run_date)
+        result = _with_replay(result, replayed.count(), replayed.join(sent, "renter_id", "left_semi").count())
+    if raise_on_failure and breaker is not None and totals["open_batches"] > 0:
+        raise CampaignRunError("the circuit breaker opened; rerun the day to resume", result)
+    return result
+
+
+def record_run(spark: SparkSession, campaign_id: str, ctx: RunContext, totals, run_log: str, notify: Callable[[str], None] | None) -> None:
+    """Append the run's totals to the run log, then notify."""
     summary = spark.createDataFrame(
         [(campaign_id, ctx.run_date, ctx.run_id, totals["total_sent"], totals["total_failed"], totals["total_skipped"], totals["elapsed_seconds"])],
         "campaign_id string, run_date date, run_id string, total_sent bigint, total_failed bigint, total_skipped bigint, elapsed_seconds double",
@@ -215,10 +236,53 @@ def campaign_run(
     message = summary.select(F.to_json(F.struct("total_sent", "total_failed", "total_skipped", "elapsed_seconds"))).first()[0]
     (notify or (lambda text: log.info("campaign run finished: %s", text)))(message)
 
-    result = _run_result(spark, campaign_id, ctx.run_date, audience_rows, verdict, totals)
-    if raise_on_failure and breaker is not None and totals["open_batches"] > 0:
-        raise CampaignRunError("the circuit breaker opened; rerun the day to resume", result)
-    return result
+
+def campaign_run_days(
+    spark: SparkSession,
+    tables_dir: str,
+    client_factory: Callable[[], ProviderClient],
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    days: int = 3,
+    campaign_id: str = DEFAULT_CAMPAIGN_ID,
+    stage_path: str | None = None,
+    ledger_path: str | None = None,
+    run_log_path: str | None = None,
+    batch_context: Callable[[dt.date], DataFrame] | None = None,
+    raise_on_failure: bool = True,
+    **options,
+) -> DataFrame:
+    """The daily run, with replays, for several days in a row on the same stage, ledger and run log.
+
+    Each day sees what the days before it wrote. A day that fails does not
+    stop the next; with ``raise_on_failure`` the job then fails at its end,
+    with the rows of all days attached. Further ``options`` go to ``campaign_run``.
+    """
+    t = Tables(spark, tables_dir)
+    stores = {
+        "stage_path": stage_path or t.working_stage("campaign_run_days"),
+        "ledger_path": ledger_path or t.working_ledger("campaign_run_days"),
+        "run_log_path": run_log_path or f"{new_run_folder(spark, 'campaign_run_days')}/run_log",
+    }
+    results, failures = [], []
+    for day in range(days):
+        instant = RunContext.at(run_ts).run_ts + dt.timedelta(days=day)
+        context = batch_context(instant.date()) if batch_context else None
+        try:
+            result = campaign_run(spark, tables_dir, client_factory, instant, campaign_id, batch_context=context, include_replay=True, **stores, **options)
+        except CampaignRunError as failed:
+            result = failed.result
+            failures.append(f"{instant.date()}: {failed}")
+        results.append(result)
+    every_day = functools.reduce(DataFrame.unionByName, results)
+    if failures and raise_on_failure:
+        raise CampaignRunError("; ".join(failures), every_day)
+    return every_day
+
+
+def _with_replay(result: DataFrame, replayed: int | None, replayed_sent: int | None) -> DataFrame:
+    first = ["campaign_id", "run_date", "audience_rows"]
+    rest = [c for c in result.columns if c not in first]
+    return result.select(*first, F.lit(replayed).cast("long").alias("replayed"), *rest, F.lit(replayed_sent).cast("long").alias("replayed_sent"))
 
 
 def _run_result(spark: SparkSession, campaign_id: str, run_date: dt.date, audience_rows: int, verdict, totals) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.session import configure, new_run_folder
+from audience_engine.sources.ledger import ledger_append
 from audience_engine.sources.stage import stage_import
 from audience_engine.sources.tables import read_table
 
@@ -56,3 +57,9 @@ class Tables:
         path = f"{new_run_folder(self.spark, job)}/audience_stage"
         stage_import(self.stage, path)
         return path
+
+    def working_ledger(self, job: str) -> str:
+        """A copy of the ledger in a fresh run folder, for jobs that need its history and add to it."""
+        path = f"{new_run_folder(self.spark, job)}/delivery_ledger"
+        ledger_append(self.ledger, path)
+        return path
