@@ -12,7 +12,7 @@ explosion is bounded per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.scalars import delivery_outcome
@@ -180,17 +180,30 @@ def rate_limit_by_day(ledger: DataFrame) -> DataFrame:
 def batch_latency_percentiles(ledger: DataFrame) -> DataFrame:
     """Nearest-rank median and 95th percentile and the maximum batch duration per run.
 
-    ``percentile_disc`` is the nearest-rank rule (the first value whose
-    cumulative share reaches the fraction). It merges partial value counts,
-    so a run costs one map of its distinct durations at the final step.
+    Batches are counted per tenth of a second first. Only the tenth that a
+    percentile falls into is then looked at by the microsecond, so no task
+    holds more than 100,000 different durations of a run, however many
+    batches the run has.
     """
     called = counted_batches(ledger).where(F.col("attempts") > 0)
-    durations = called.select(*RUN_KEY, seconds_between("started_at", "finished_at").alias("d"))
-    return durations.groupBy(*RUN_KEY).agg(
-        F.count(F.lit(1)).alias("batches"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").alias("p50_seconds"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY d)").alias("p95_seconds"),
-        F.max("d").alias("max_seconds"),
+    lasted = (F.unix_micros("finished_at") - F.unix_micros("started_at")).alias("micros")
+    counts = called.select(F.struct(*RUN_KEY).alias("run"), lasted).groupBy("run", "micros").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("tenth", F.floor(F.col("micros") / F.lit(100_000)))
+    runs = counts.groupBy("run").agg(F.sum("n").alias("batches"), F.max("micros").alias("longest"))
+
+    run = Window.partitionBy("run")
+    tenths = counts.where(F.col("micros").isNotNull()).groupBy("run", "tenth").agg(F.sum("n").alias("n"))
+    upto = F.sum("n").over(run.orderBy("tenth"))
+    tenths = tenths.select("run", "tenth", (upto - F.col("n")).alias("before"), upto.alias("upto"), F.sum("n").over(run).alias("total"))
+    tenths = tenths.withColumn("percent", F.explode(F.array(F.lit(50), F.lit(95))))
+    reached = lambda count: 100 * F.col(count) >= F.col("percent") * F.col("total")
+    tenths = tenths.where(reached("upto") & ~reached("before")).drop("upto")
+    earlier = F.sum("n").over(Window.partitionBy("run", "percent").orderBy("micros"))
+    near = counts.join(tenths, ["run", "tenth"]).withColumn("upto", F.col("before") + earlier).where(reached("upto"))
+    found = near.groupBy("run").agg(*[F.min(F.when(F.col("percent") == p, F.col("micros"))).alias(f"p{p}") for p in (50, 95)])
+    seconds = lambda c: F.col(c).cast("double") / F.lit(1_000_000.0)
+    return runs.join(found, "run", "left").select(
+        "run.*", "batches", seconds("p50").alias("p50_seconds"), seconds("p95").alias("p95_seconds"), seconds("longest").alias("max_seconds")
     )
 
 
@@ -209,11 +222,11 @@ def provider_reported_totals(ledger: DataFrame) -> DataFrame:
 
 def unsent_after_reruns(ledger: DataFrame) -> DataFrame:
     """Per campaign and date: runs, renters submitted, delivered, never delivered, and never delivered behind an open breaker."""
-    rows = distinct_batches(ledger)
+    rows = distinct_batches(ledger.select(*BATCH_KEY, "outcome", F.col("recipients.renter_id").alias("renter_ids")))
     day = ["campaign_id", "run_date"]
     runs = rows.groupBy(*day).agg(F.countDistinct("run_id").alias("runs"))
     per_renter = (
-        rows.select(*day, "outcome", F.explode("recipients.renter_id").alias("renter_id"))
+        rows.select(*day, "outcome", F.explode("renter_ids").alias("renter_id"))
         .where(F.col("renter_id").isNotNull())
         .groupBy(*day, "renter_id")
         .agg(

@@ -122,10 +122,14 @@ def campaign_send_resume(
 
 
 def replay_failed(
-    spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN_ID, run_ts: dt.datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    tables_dir: str,
+    campaign_id: str = DEFAULT_CAMPAIGN_ID,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    ledger_path: str | None = None,
 ) -> DataFrame:
     """Earlier failed recipients to add to today's send, once each."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, ledger_path=ledger_path)
     return C.replay_failed(t.ledger, t.profiles, t.activity, t.suppression, campaign_id, RunContext.at(run_ts).run_ts)
 
 
@@ -135,9 +139,10 @@ def audience_recent_contacts(
     campaign_id: str = DEFAULT_CAMPAIGN_ID,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     days: int = 7,
+    ledger_path: str | None = None,
 ) -> DataFrame:
     """Renters of the run's audience already sent the campaign in the previous ``days`` run dates."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, ledger_path=ledger_path)
     ctx = RunContext.at(run_ts)
     audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts)
     return C.audience_recent_contacts(audience, t.ledger, campaign_id, ctx.run_date, days)

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.session import configure, new_run_folder
-from audience_engine.sources.ledger import ledger_append
-from audience_engine.sources.stage import stage_import
+from audience_engine.sources.ledger import ledger_append, read_ledger, read_run_log
+from audience_engine.sources.stage import read_stage, stage_import
 from audience_engine.sources.tables import read_table
 
 
 class Tables:
-    """Lazy readers of the input tables in one folder, each with its declared schema."""
+    """Lazy readers of the input tables in one folder, each with its declared schema.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    Stage, ledger and run log can also be read from the paths that runs write them to.
+    """
+
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, stage_path: str | None = None, ledger_path: str | None = None, log_path: str | None = None
+    ):
         self.spark = configure(spark)
         self.tables_dir = tables_dir
+        self.stage_path, self.ledger_path, self.log_path = stage_path, ledger_path, log_path
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -38,15 +44,15 @@ class Tables:
 
     @property
     def stage(self) -> DataFrame:
-        return self.read("audience_stage")
+        return read_stage(self.spark, self.stage_path) if self.stage_path else self.read("audience_stage")
 
     @property
     def ledger(self) -> DataFrame:
-        return self.read("delivery_ledger")
+        return read_ledger(self.spark, self.ledger_path) if self.ledger_path else self.read("delivery_ledger")
 
     @property
     def campaign_log(self) -> DataFrame:
-        return self.read("campaign_log")
+        return read_run_log(self.spark, self.log_path) if self.log_path else self.read("campaign_log")
 
     @property
     def stage_location(self) -> str:

@@ -127,6 +127,7 @@ def activity_ingest(spark: SparkSession, tables_dir: str, output_path: str | Non
     (
         flagged.withColumn("quality", quality)
         .withColumn("event_date", utc_date("event_timestamp"))
+        .hint("rebalance", F.col("quality"), F.col("event_date"))  # few files a day; large days are split
         .write.mode("errorifexists")
         .partitionBy("quality", "event_date")
         .parquet(out)

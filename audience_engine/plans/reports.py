@@ -1,6 +1,7 @@
 """Delivery and run reports over the ledger and the run log.
 
-All ledger reports count re-appended copies of a batch row once. The run
+Reports read the folder's tables, or the ledger, stage and run log at the paths
+where runs wrote them. All ledger reports count re-appended copies of a batch row once. The run
 record job defaults to the scheduled run of 2026-03-01.
 """
 
@@ -26,114 +27,114 @@ DEFAULT_LEDGER_DATE = dt.date(2026, 3, 1)
 DEFAULT_RUN_ID = "scheduled__2026-03-01T05:00:00+00:00"
 
 
-def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).ledger
+def _ledger(spark: SparkSession, tables_dir: str, ledger_path: str | None) -> DataFrame:
+    return Tables(spark, tables_dir, ledger_path=ledger_path).ledger
 
 
-def classify_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_outcome(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Each ledger row's stored outcome beside the outcome its status code and attempts imply."""
-    return L.classify_outcome(_ledger(spark, tables_dir))
+    return L.classify_outcome(_ledger(spark, tables_dir, ledger_path))
 
 
-def delivery_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_totals(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Sent, failed, skipped, batches and elapsed seconds per run, from the ledger."""
-    return L.delivery_totals(_ledger(spark, tables_dir))
+    return L.delivery_totals(_ledger(spark, tables_dir, ledger_path))
 
 
-def delivery_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_rates(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Error rate, 429 answers and retried batches per run."""
-    return L.delivery_rates(_ledger(spark, tables_dir))
+    return L.delivery_rates(_ledger(spark, tables_dir, ledger_path))
 
 
-def dead_letters(spark: SparkSession, tables_dir: str, dead_letter_path: str | None = None) -> DataFrame:
+def dead_letters(spark: SparkSession, tables_dir: str, dead_letter_path: str | None = None, ledger_path: str | None = None) -> DataFrame:
     """Recipients of every failed batch, stored per campaign and run date, as read back."""
     path = dead_letter_path or f"{new_run_folder(spark, 'dead_letters')}/dead_letters"
-    write_dead_letters(L.dead_letters(_ledger(spark, tables_dir)), path)
+    write_dead_letters(L.dead_letters(_ledger(spark, tables_dir, ledger_path)), path)
     return read_dead_letters(spark, path)
 
 
-def double_send_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def double_send_detection(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Renters sent the same campaign more than once for one run date."""
-    return L.double_send_detection(_ledger(spark, tables_dir))
+    return L.double_send_detection(_ledger(spark, tables_dir, ledger_path))
 
 
-def contact_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_frequency(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """How often and how regularly each renter was actually contacted per campaign."""
-    return L.contact_frequency(_ledger(spark, tables_dir))
+    return L.contact_frequency(_ledger(spark, tables_dir, ledger_path))
 
 
-def breaker_open_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breaker_open_summary(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Batches and recipients skipped by an open circuit breaker, per run and lane."""
-    return L.breaker_open_summary(_ledger(spark, tables_dir))
+    return L.breaker_open_summary(_ledger(spark, tables_dir, ledger_path))
 
 
-def outcome_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcome_mix_by_day(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Batches, recipients and runs per day, outcome and status code."""
-    return L.outcome_mix_by_day(_ledger(spark, tables_dir))
+    return L.outcome_mix_by_day(_ledger(spark, tables_dir, ledger_path))
 
 
-def rate_limit_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_limit_by_day(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Rate limiting per campaign and day."""
-    return L.rate_limit_by_day(_ledger(spark, tables_dir))
+    return L.rate_limit_by_day(_ledger(spark, tables_dir, ledger_path))
 
 
-def batch_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_latency_percentiles(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Median, 95th percentile and maximum batch duration per run."""
-    return L.batch_latency_percentiles(_ledger(spark, tables_dir))
+    return L.batch_latency_percentiles(_ledger(spark, tables_dir, ledger_path))
 
 
-def provider_reported_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_reported_totals(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """The provider's own counts on sent batches against the counted batch sizes."""
-    return L.provider_reported_totals(_ledger(spark, tables_dir))
+    return L.provider_reported_totals(_ledger(spark, tables_dir, ledger_path))
 
 
-def unsent_after_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unsent_after_reruns(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Renters submitted, delivered and never delivered per campaign and date, after all reruns."""
-    return L.unsent_after_reruns(_ledger(spark, tables_dir))
+    return L.unsent_after_reruns(_ledger(spark, tables_dir, ledger_path))
 
 
-def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Estimated distinct renters reached per campaign."""
-    return L.approx_campaign_reach(_ledger(spark, tables_dir))
+    return L.approx_campaign_reach(_ledger(spark, tables_dir, ledger_path))
 
 
-def sent_after_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sent_after_suppression(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Sends to renters already on the suppression list when their batch started."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, ledger_path=ledger_path)
     return L.sent_after_suppression(t.ledger, t.suppression)
 
 
-def campaign_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_day_summary(spark: SparkSession, tables_dir: str, stage_path: str | None = None, ledger_path: str | None = None, log_path: str | None = None) -> DataFrame:
     """One row per campaign day: stage size and verdict, ledger totals and logged totals."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, stage_path=stage_path, ledger_path=ledger_path, log_path=log_path)
     return R.campaign_day_summary(t.stage, t.ledger, t.campaign_log)
 
 
-def latest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_run_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
     """The newest run-log summary of each run."""
-    return R.latest_run_log(Tables(spark, tables_dir).campaign_log)
+    return R.latest_run_log(Tables(spark, tables_dir, log_path=log_path).campaign_log)
 
 
-def long_run_alert(spark: SparkSession, tables_dir: str, threshold_seconds: float = 1800.0) -> DataFrame:
+def long_run_alert(spark: SparkSession, tables_dir: str, threshold_seconds: float = 1800.0, log_path: str | None = None) -> DataFrame:
     """Runs whose logged duration exceeded the alert threshold."""
-    return R.long_run_alert(Tables(spark, tables_dir).campaign_log, threshold_seconds)
+    return R.long_run_alert(Tables(spark, tables_dir, log_path=log_path).campaign_log, threshold_seconds)
 
 
-def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, tables_dir: str, ledger_path: str | None = None, log_path: str | None = None) -> DataFrame:
     """Per-run delivery metrics tagged by campaign, run and date."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, ledger_path=ledger_path, log_path=log_path)
     return R.run_metrics(t.campaign_log, t.ledger)
 
 
-def audience_gauges(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN_ID) -> DataFrame:
+def audience_gauges(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN_ID, stage_path: str | None = None, ledger_path: str | None = None, log_path: str | None = None) -> DataFrame:
     """Audience size, its deviation from normal and rate-limit hits of every run, for monitoring."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, stage_path=stage_path, ledger_path=ledger_path, log_path=log_path)
     return outreach.audience_gauges(t.stage, t.ledger, t.campaign_log, campaign_id)
 
 
-def campaign_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_conversions(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Renters who came back to apply or sign a lease after each day's send."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, ledger_path=ledger_path)
     return outreach.campaign_conversions(t.ledger, t.activity)
 
 
@@ -144,6 +145,7 @@ def run_log_record(
     run_date: dt.date = DEFAULT_LEDGER_DATE,
     run_id: str = DEFAULT_RUN_ID,
     log_path: str | None = None,
+    ledger_path: str | None = None,
     notify: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Summarize one finished run, append it to the run log and post its JSON.
@@ -152,7 +154,7 @@ def run_log_record(
     and the notification both use that row, and the notification goes out
     only after the append succeeded.
     """
-    record = R.run_record(_ledger(spark, tables_dir), campaign_id, as_date(run_date), run_id)
+    record = R.run_record(_ledger(spark, tables_dir, ledger_path), campaign_id, as_date(run_date), run_id)
     rows = record.collect()
     path = log_path or f"{new_run_folder(spark, 'run_log_record')}/run_log"
     result = spark.createDataFrame(rows, record.schema)

@@ -67,6 +67,7 @@ def stage_write_dates(audience: DataFrame, stage_path: str, empty_dates: list[dt
     cols = [F.col(f.name).cast(f.dataType) for f in AUDIENCE_STAGE.fields]
     (
         audience.select(*cols)
+        .hint("rebalance", F.col("run_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
@@ -80,4 +81,4 @@ def stage_write_dates(audience: DataFrame, stage_path: str, empty_dates: list[dt
 def stage_import(stage_rows: DataFrame, stage_path: str) -> None:
     """Write stage rows that carry ``run_date`` as a partitioned stage at ``stage_path``."""
     cols = [F.col(f.name).cast(f.dataType) for f in AUDIENCE_STAGE.fields]
-    stage_rows.select(*cols).write.mode("errorifexists").partitionBy("run_date").parquet(stage_path)
+    stage_rows.select(*cols).hint("rebalance", F.col("run_date")).write.mode("errorifexists").partitionBy("run_date").parquet(stage_path)
