@@ -33,11 +33,13 @@ def token_roundtrip(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
-    """Pack all documents into training sequences of at most ``limit`` tokens; one row per piece."""
+    """Pack all documents into training sequences of at most ``limit`` tokens and store these; one row per piece, read from its sequence."""
     definition = bpe.tokenizer_definition(tokenizer or tokenizer_file())
-    encoded = bpe.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), "text", definition).drop("text")
-    pieces = packing.token_pieces(encoded, "token_ids", limit).select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(pieces, limit)
+    encoded = bpe.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), "text", definition)
+    sequences = stored(packing.training_sequences(encoded, "doc_id", "token_ids", limit), "packed_documents")
+    own_ids = lambda p: F.substring("token_ids", (p["offset"] * 4 + 1).cast("int"), (p["length"] * 4).cast("int"))
+    row = lambda p: F.struct(*[p[c].alias(c) for c in ("doc_id", "piece", "start", "length")], F.crc32(own_ids(p)).alias("ids_crc32"), "sequence_id", p["offset"].alias("offset"))
+    return sequences.select(F.inline(F.transform("pieces", row)))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience_engine.llm.batches import stored
 from audience_engine.llm.numbering import numbered
 
 
@@ -133,7 +134,24 @@ def pack(pieces: DataFrame, limit: int, job: str = "packing") -> DataFrame:
 
 
 def packed_sequences(pieces: DataFrame, places: DataFrame, key: list[str], ids: str = "token_ids") -> DataFrame:
-    """The token ids of every sequence, from the ids of the pieces and their places."""
-    joined = pieces.select(*key, ids).join(places.select(*key, "sequence_id", "offset"), key)
-    parts = F.array_sort(F.collect_list(F.struct("offset", ids)))  # at most ``limit`` ids in all
-    return joined.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x[ids])).alias(ids))
+    """The token ids of every sequence, from the ids of the pieces and their places.
+
+    ``key`` is unique and without nulls. Beside ``sequence_id`` and ``ids``,
+    ``pieces`` lists the rows of ``places`` in the sequence, by offset.
+    """
+    own = [c for c in places.columns if c not in ("sequence_id", "offset")]
+    joined = pieces.select(*key, ids).join(places, key)
+    parts = F.array_sort(F.collect_list(F.struct("offset", *own, ids)))  # at most ``limit`` ids in all
+    listed = F.transform("parts", lambda x: F.struct(*[x[c].alias(c) for c in ("offset", *own)]))
+    whole = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x[ids]))
+    return joined.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", whole.alias(ids), listed.alias("pieces"))
+
+
+def training_sequences(df: DataFrame, document: str, ids: str, limit: int, job: str = "packing") -> DataFrame:
+    """Cut the token ids of all documents into pieces and join these to sequences of at most ``limit`` ids.
+
+    The pieces are stored once with their ids; only their narrow columns are
+    numbered and packed. See ``packed_sequences`` for the columns.
+    """
+    pieces = stored(token_pieces(df.select(document, ids), ids, limit), job)
+    return packed_sequences(pieces, pack(pieces.drop(ids), limit, job), [document, "piece"], ids)

@@ -48,11 +48,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences, with the tokens of each piece's checksum."""
+    """Tokenize the documents and build the training sequences: the token ids of each, and the pieces of documents in it."""
     prepared(spark)
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), "text", bpe.tokenizer_definition(tokenizer_file())).drop("text")
-    pieces = packing.token_pieces(encoded, "token_ids", SEQUENCE_TOKENS).select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    encoded = bpe.encode_texts(docs.select("doc_id", "text"), "text", bpe.tokenizer_definition(tokenizer_file()))
+    return packing.training_sequences(encoded, "doc_id", "token_ids", SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from audience_engine.llm import bpe, grades, line_rules, near_copies, packing, repeats, secrets, sharding, vector_search, warc
+import corpus_pipeline
+from audience_engine.llm import bpe, grades, jobs, line_rules, near_copies, packing, repeats, secrets, sharding, vector_search, warc
 from audience_engine.llm.batches import prepared
 from audience_engine.llm.numbering import numbered
 
@@ -134,6 +136,24 @@ def test_packing_holds_every_piece_once(spark):
     assert packing.best_two_fit(counts, 10) == [(1, [7, 3]), (1, [4, 3])]
 
 
+def test_sequences_hold_the_token_ids_of_every_document(spark, tmp_path):
+    spark.createDataFrame([(i, f"text {i} " * (i % 90)) for i in range(300)] + [(300, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    documents = jobs.table(spark, str(tmp_path), "documents")
+    encoded = bpe.encode_texts(documents, "text", bpe.tokenizer_definition(jobs.tokenizer_file()))
+    want = {r.doc_id: bytes(r.token_ids or b"") + bytes(4) for r in encoded.collect()}
+    sequences = packing.training_sequences(encoded, "doc_id", "token_ids", 64).collect()
+    got: dict[int, dict[int, bytes]] = {}
+    for s in sequences:
+        assert len(s.token_ids) == 4 * sum(p.length for p in s.pieces) <= 4 * 64
+        for p in s.pieces:
+            got.setdefault(p.doc_id, {})[p.start] = bytes(s.token_ids[4 * p.offset : 4 * (p.offset + p.length)])
+    assert {d: b"".join(parts[k] for k in sorted(parts)) for d, parts in got.items()} == want
+    rows = jobs.packed_documents(spark, str(tmp_path), limit=64).collect()
+    assert {(r.doc_id, r.start): r.ids_crc32 for r in rows} == {(d, k): zlib.crc32(x) for d, parts in got.items() for k, x in parts.items()}
+    assert {"token_ids", "pieces"} < set(corpus_pipeline.packed(spark, documents, str(tmp_path)).columns)
+    assert packing.training_sequences(encoded.limit(0), "doc_id", "token_ids", 64).count() == 0
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark):
     prepared(spark)
     draw = random.Random(4)
