@@ -63,8 +63,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 100, k: i
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str, size: int = 13) -> DataFrame:
-    """Remove passages of ``size`` words or more that an earlier document has; counts and a digest of what is kept."""
-    kept = repeats.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text", size)
+    """Remove passages of ``size`` words or more that an earlier document has; counts and a digest of the words that are kept, joined by single spaces."""
+    kept = repeats.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text", size, joined=True)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,16 +154,41 @@ def repeated_factors(df: DataFrame, document: str, text: str, size: int = 13) ->
     return df.mapInArrow(parse, schema).groupBy("block").applyInArrow(look_up, FACTORS)
 
 
-def without_repeats(df: DataFrame, document: str, text: str, size: int = 13) -> DataFrame:
-    """Replace ``text`` by its words outside all repeated spans, joined by single spaces.
+def _joined(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """The given words of each text, joined by single spaces."""
+    lengths = ends - begins + 1
+    out = np.append(data, np.uint8(32))[ragged(begins, lengths)]
+    stop = np.cumsum(lengths)
+    out[stop - 1] = 32
+    keep = np.ones(len(out), bool)
+    keep[stop[np.flatnonzero(np.diff(row, append=rows))] - 1] = False  # no space after a text's last word
+    size_of = np.bincount(row, lengths, rows).astype(np.int64)
+    return binary_column(out[keep], np.concatenate(([0], np.cumsum(size_of - (size_of > 0)))), pa.string())
+
+
+def _cut(data: np.ndarray, at: np.ndarray, begins: np.ndarray, ends: np.ndarray, row: np.ndarray, gone: np.ndarray) -> pa.Array:
+    """The texts without the bytes from the first to the last word of each run of words that are ``gone``."""
+    edge = np.ones(len(row) + 1, bool)
+    edge[1:-1] = (np.diff(row) != 0) | (gone[1:] != gone[:-1])
+    run = np.flatnonzero(edge)
+    first, last = run[:-1][gone[run[:-1]]], run[1:][gone[run[:-1]]] - 1
+    keep = np.ones(len(data), bool)
+    keep[ragged(begins[first], ends[last] - begins[first])] = False
+    return binary_column(data[keep], np.concatenate(([0], np.cumsum(keep)))[at], pa.string())
+
+
+def without_repeats(df: DataFrame, document: str, text: str, size: int = 13, joined: bool = False) -> DataFrame:
+    """Cut all repeated spans out of ``text``, each from its first to its last word.
 
     Adds ``n_words`` and ``n_removed``. The first document that has a passage
-    keeps it. A text without repeats is also rejoined by single spaces; a
-    null or empty text becomes empty. Other columns stay as they are.
+    keeps it. Everything outside the spans stays as it is, white space too,
+    and so does a text without repeats. With ``joined``, the text becomes the
+    words that are left, joined by single spaces (none for a null text).
+    Other columns stay as they are.
     """
     df = df.drop("n_words", "n_removed", "_spans")
     spans = repeated_factors(df, document, text, size).groupBy("document").agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    joined = df.join(spans.withColumnRenamed("document", "_document"), F.col(document) == F.col("_document"), "left").drop("_document")
+    found = df.join(spans.withColumnRenamed("document", "_document"), F.col(document) == F.col("_document"), "left").drop("_document")
     own = [f for f in df.schema.fields if f.name != text]
     schema = T.StructType([*own, T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
@@ -179,18 +205,14 @@ def without_repeats(df: DataFrame, document: str, text: str, size: int = 13) ->
                 start = first[of] + inner.field("start").to_numpy()
                 np.add.at(cover, start, 1)
                 np.add.at(cover, start + inner.field("windows").to_numpy() + size - 1, -1)
-            kept = np.flatnonzero(np.cumsum(cover)[:-1] == 0)
-            lengths = ends[kept] - begins[kept] + 1
-            out = np.append(data, np.uint8(32))[ragged(begins[kept], lengths)]
-            stop = np.cumsum(lengths)
-            out[stop - 1] = 32
-            count = np.searchsorted(kept, first)
-            last = count[1:][count[1:] > count[:-1]]
-            keep = np.ones(len(out), bool)
-            keep[stop[last - 1] - 1] = False  # no space after a text's last word
-            size_of = np.bincount(row[kept], lengths, len(part)).astype(np.int64)
-            offsets = np.concatenate(([0], np.cumsum(size_of - (size_of > 0))))
-            columns = [part.column(f.name) for f in own] + [binary_column(out[keep], offsets, pa.string()), pa.array(np.diff(first)), pa.array(np.diff(first) - np.diff(count))]
+            gone = np.cumsum(cover)[:-1] > 0
+            if joined:
+                left = _joined(data, begins[~gone], ends[~gone], row[~gone], len(part))
+            else:
+                left = part.column(text)
+                if gone.any():
+                    left = pc.if_else(left.is_valid(), _cut(data, at, begins, ends, row, gone), None)
+            columns = [part.column(f.name) for f in own] + [left, pa.array(np.diff(first)), pa.array(np.bincount(row[gone], minlength=len(part)))]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return joined.mapInArrow(strip, schema).select(*df.columns, "n_words", "n_removed")
+    return found.mapInArrow(strip, schema).select(*df.columns, "n_words", "n_removed")

@@ -35,7 +35,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
     prepared(spark)
-    kept = repeats.without_repeats(docs, "doc_id", "text").where("text != ''")
+    kept = repeats.without_repeats(docs, "doc_id", "text").where("n_words > n_removed")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

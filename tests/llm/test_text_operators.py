@@ -54,10 +54,23 @@ def test_passages_of_earlier_documents_go(texts):
             if first[tuple(words[i : i + 13])] < doc:
                 gone.update(range(i, i + 13))
         want[doc] = (" ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone))
-    assert rows_of(repeats.without_repeats(texts, "doc_id", "text"), "text", "n_words", "n_removed") == want
+    assert rows_of(repeats.without_repeats(texts, "doc_id", "text", joined=True), "text", "n_words", "n_removed") == want
+    cut = rows_of(repeats.without_repeats(texts, "doc_id", "text"), "text", "n_words", "n_removed")
+    assert {d: (" ".join(WORD.findall(t or "")), *n) for d, (t, *n) in cut.items()} == want
+    assert all(cut[r.doc_id][0] == r.text for r in texts.collect() if not want[r.doc_id][2])
     assert repeats.without_repeats(texts.limit(0), "doc_id", "text").count() == 0
 
 
+def test_text_around_repeats_keeps_its_layout(spark):
+    passage = "\n".join(f"shared{i}" for i in range(14))
+    rows = [(0, f"Title\n\n  {passage}\n"), (1, f"é first\n\n\t{passage}\n\n  the\tend \n"), (2, " a\n\n b\r\n"), (3, None), (4, passage)]
+    documents = prepared(spark).createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    want = dict(rows) | {1: "é first\n\n\t\n\n  the\tend \n", 4: ""}
+    assert rows_of(repeats.without_repeats(documents, "doc_id", "text"), "text") == {d: (t,) for d, t in want.items()}
+    full = documents.selectExpr("doc_id", "text", "length(text) n_chars")
+    assert rows_of(corpus_pipeline.fresh_passages(spark, full, ""), "text") == {d: (want[d],) for d in (0, 1, 2)}
+
+
 def test_near_copies_are_grouped_as_by_all_pairs(texts):
     sets = {}
     for r in texts.collect():
