@@ -1,13 +1,12 @@
-"""Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document already has.
 
-The reference is every document, indexed in blocks: a block holds all windows
-of ``size`` words whose leading seed (the five-word group with the smallest
-hash in the window) falls to it, each with the first document that has it.
-Every document is parsed against all blocks. Windows that follow each other
-both in the document and in the same earlier document make one factor; the
-longest such run is taken greedily. A factor of ``size`` words or more is a
-duplicate span. Where one factor ends and the next begins, each window across
-the boundary has been looked up by itself, so no repeated passage is missed.
+Every window of ``size`` words is looked up by its fingerprint and leads to
+the first document that has it. An index block holds all windows whose seed
+(the five-word group with the smallest hash in the window) falls to it, so
+most neighbours travel together. Windows with a very common seed are dealt by
+their own fingerprint instead: equal ones still meet, and a phrase that many
+documents have spreads over all blocks. Windows that follow each other both
+in the document and in the same earlier document are joined to one span.
 
 A task first compares the documents of its own batch with each other and
 sends on only the first document of each window. A passage that a third of
@@ -32,6 +31,8 @@ from audience_engine.llm.words import fingerprints, mixed, windows, word_spans
 SEED_WORDS = 5
 BATCH_BYTES = 2 << 20
 BLOCK_TEXT_BYTES = 4 << 20
+COMMON_WINDOWS = 1 << 16
+SAMPLED = 64
 ENTRY = np.dtype([("document", "<i8"), ("start", "<i4"), ("count", "<i4")])
 HASH_BYTES = 7
 FACTORS = "document long, start int, windows int, source long, source_start int"
@@ -57,19 +58,43 @@ def _factors(document: np.ndarray, start: np.ndarray, source: np.ndarray, source
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["document", "start", "windows", "source", "source_start"])
 
 
-def _parsed(block: pa.RecordBatch, size: int, blocks: int) -> tuple[np.ndarray, ...]:
-    """All windows of a batch's documents: document, start word, fingerprint, index block."""
+def _parsed(block: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
+    """All windows of a batch's documents: document, start word, fingerprint, seed."""
     data, at = utf8(block.column("text"))
     begins, ends, row = word_spans(data, at)
     words = fingerprints(data, begins, ends)
     if len(words) < size:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     whole = np.flatnonzero(row[: len(row) - size + 1] == row[size - 1 :])
     seed_words = min(SEED_WORDS, size)
     seed = _smallest(windows(words, seed_words), size - seed_words + 1)[whole]
     first_word = np.searchsorted(row, np.arange(len(block)))
     document = block.column("document").to_numpy()[row[whole]]
-    return document, whole - first_word[row[whole]], windows(words, size)[whole], (mixed(seed) % np.uint64(blocks)).astype(np.int64)
+    return document, whole - first_word[row[whole]], windows(words, size)[whole], seed
+
+
+def _common_seeds(df: DataFrame, size: int) -> np.ndarray:
+    """Seeds of about ``COMMON_WINDOWS`` windows or more, in order, judged by one in ``SAMPLED`` documents.
+
+    They only decide where windows meet, so a wrong guess changes no result.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_blocks(batches, "text", BATCH_BYTES):
+            seeds, n = np.unique(_parsed(part, size)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], ["seed", "n"])
+
+    sample = df.where(F.xxhash64("document") % SAMPLED == 0).mapInArrow(count, "seed long, n long")
+    found = sample.groupBy("seed").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLED >= COMMON_WINDOWS).select("seed").toArrow()
+    return np.sort(found.column("seed").to_numpy().view(np.uint64))
+
+
+def _blocks_of(prints: np.ndarray, seed: np.ndarray, common: np.ndarray, blocks: int) -> np.ndarray:
+    """The index block of each window."""
+    if len(common):
+        spread = common[np.minimum(np.searchsorted(common, seed), len(common) - 1)] == seed
+        seed = np.where(spread, prints, seed)
+    return (mixed(seed) % np.uint64(blocks)).astype(np.int64)
 
 
 def _earliest(prints: np.ndarray, document: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +117,15 @@ def repeated_factors(df: DataFrame, document: str, text: str, size: int = 13) ->
     df = df.select(F.col(document).cast("long").alias("document"), F.col(text).alias("text"))
     total = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_TEXT_BYTES))
+    common = df.sparkSession.sparkContext.broadcast(_common_seeds(df, size) if blocks > 1 else np.zeros(0, np.uint64))
     schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("entries", T.BinaryType()), T.StructField("prints", T.BinaryType()), T.StructField("found", T.BinaryType())])
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, "text", BATCH_BYTES):
-            ids, start, prints, block = _parsed(part, size, blocks)
+            ids, start, prints, seed = _parsed(part, size)
             if not len(ids):
                 continue
+            block = _blocks_of(prints, seed, common.value, blocks)
             first, repeated = _earliest(prints, ids, start)
             own = np.flatnonzero(repeated)
             found = b""

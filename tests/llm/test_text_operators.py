@@ -61,6 +61,27 @@ def test_passages_of_earlier_documents_go(texts):
     assert repeats.without_repeats(texts.limit(0), "doc_id", "text").count() == 0
 
 
+def test_a_common_phrase_spreads_over_the_index(spark, texts, monkeypatch):
+    draw = random.Random(8)
+    word = lambda: f"v{draw.randrange(10**6)}"
+    phrases = pa.array([" ".join(word() for _ in range(5)) for _ in range(500)])
+    seeds = repeats._parsed(pa.RecordBatch.from_arrays([pa.array(range(500)), phrases], ["document", "text"]), 5)[3]
+    phrase = phrases[int(seeds.argmin())].as_py()
+    rows = [(i, " ".join([*(word() for _ in range(12)), phrase, *(word() for _ in range(12))])) for i in range(400)]
+    table = prepared(spark).createDataFrame(rows, "document long, text string")
+    monkeypatch.setattr(repeats, "SAMPLED", 2)
+    monkeypatch.setattr(repeats, "COMMON_WINDOWS", 1000)
+    common = repeats._common_seeds(table, 13)
+    assert common.tolist() == [seeds.min()]
+    _, _, prints, seed = repeats._parsed(table.toArrow().combine_chunks().to_batches()[0], 13)
+    largest = lambda common: np.bincount(repeats._blocks_of(prints, seed, common, 20)).max() / len(prints)
+    assert largest(common[:0]) > 0.4 and largest(common) < 0.1
+    whole = rows_of(repeats.without_repeats(texts, "doc_id", "text"), "text", "n_removed")
+    monkeypatch.setattr(repeats, "BLOCK_TEXT_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "COMMON_WINDOWS", 20)
+    assert rows_of(repeats.without_repeats(texts, "doc_id", "text"), "text", "n_removed") == whole
+
+
 def test_text_around_repeats_keeps_its_layout(spark):
     passage = "\n".join(f"shared{i}" for i in range(14))
     rows = [(0, f"Title\n\n  {passage}\n"), (1, f"é first\n\n\t{passage}\n\n  the\tend \n"), (2, " a\n\n b\r\n"), (3, None), (4, passage)]
