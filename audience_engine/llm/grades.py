@@ -85,12 +85,13 @@ def fit(rows: np.ndarray, features: np.ndarray, counts: np.ndarray, grades: np.n
 
 
 def train(df: DataFrame, text: str, grade: str, rows: int = 6000) -> GradeModel:
-    """Fit on at most ``rows`` graded rows, those with the smallest hash of their text.
+    """Fit on at most ``rows`` graded rows, those with the smallest hash of all their columns.
 
-    Only the hashed features of that bounded sample reach the driver. Rows
-    without a grade or text are left out; there must be some with each.
+    With an id among the columns, copies of a text so enter the sample in
+    proportion and not all together. Only the hashed features of that bounded
+    sample reach the driver. Rows without a grade or text are left out.
     """
-    sample = df.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(F.col(text).alias("text"), F.col(grade).cast("long").alias("grade"), F.xxhash64(text).alias("order"))
+    sample = df.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(F.col(text).alias("text"), F.col(grade).cast("long").alias("grade"), F.xxhash64(*df.columns).alias("order"))
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, "text"):

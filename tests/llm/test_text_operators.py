@@ -244,3 +244,11 @@ def test_grades_hold_on_rows_not_learned_from(spark):
     assert not found.selected[[-1, -2]].any()
     right = found.selected[found.index >= 0] == (found.grade[found.index >= 0] == 2)
     assert right.mean() > 0.95
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    prepared(spark)
+    first = spark.range(20_000).selectExpr("concat('copy ', id) AS text").orderBy("xxhash64(text)").first().text
+    rows = [(i, first, 0) for i in range(300)] + [(i, f"text {i}", 1 + i % 2) for i in range(300, 600)]
+    model = grades.train(spark.createDataFrame(rows, "doc_id long, text string, grade long"), "text", "grade", 100)
+    assert len(model.thresholds) == 2
