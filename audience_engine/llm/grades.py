@@ -89,7 +89,9 @@ def train(df: DataFrame, text: str, grade: str, rows: int = 6000) -> GradeModel:
 
     With an id among the columns, copies of a text so enter the sample in
     proportion and not all together. Only the hashed features of that bounded
-    sample reach the driver. Rows without a grade or text are left out.
+    sample reach the driver. Rows without a grade or text are left out. If no
+    row is left, the model knows no grade above 0: it gives every text grade 0
+    and selects none.
     """
     sample = df.where(F.col(text).isNotNull() & F.col(grade).isNotNull()).select(F.col(text).alias("text"), F.col(grade).cast("long").alias("grade"), F.xxhash64(*df.columns).alias("order"))
 
@@ -101,7 +103,7 @@ def train(df: DataFrame, text: str, grade: str, rows: int = 6000) -> GradeModel:
 
     found = sample.mapInArrow(collect, "grade long, order long, features binary").orderBy("order").limit(rows).toArrow()
     if not len(found):
-        raise ValueError("there are no graded texts to learn from")
+        return GradeModel(np.zeros(1 << BITS, np.float32), np.zeros(0))
     features = np.frombuffer(b"".join(found.column("features").to_pylist()), "<u4").astype(np.int64)
     counts = np.array([len(x) // 4 for x in found.column("features").to_pylist()])
     return fit(np.repeat(np.arange(len(found)), counts), features, counts, found.column("grade").to_numpy().astype(np.int64))

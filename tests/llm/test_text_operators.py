@@ -248,7 +248,19 @@ def test_grades_hold_on_rows_not_learned_from(spark):
 
 def test_copies_of_one_text_do_not_fill_the_sample(spark):
     prepared(spark)
-    first = spark.range(20_000).selectExpr("concat('copy ', id) AS text").orderBy("xxhash64(text)").first().text
+    first = spark.range(20_000).selectExpr("concat('copy ', id) AS text", "xxhash64(concat('copy ', id)) AS hash").orderBy("hash").first().text
     rows = [(i, first, 0) for i in range(300)] + [(i, f"text {i}", 1 + i % 2) for i in range(300, 600)]
     model = grades.train(spark.createDataFrame(rows, "doc_id long, text string, grade long"), "text", "grade", 100)
     assert len(model.thresholds) == 2
+
+
+def test_empty_tables_and_missing_labels_have_a_result(spark, tmp_path):
+    prepared(spark)
+    documents = spark.createDataFrame([(0, "some text", "en", "web", 9), (1, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for name, rows in (("empty", documents.limit(0)), ("unlabelled", documents)):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    assert jobs.document_grades(spark, str(tmp_path / "empty")).count() == 0
+    assert rows_of(jobs.document_grades(spark, str(tmp_path / "unlabelled")), "expected_grade", "reach_probability", "selected") == {0: (0.0, 0.0, False), 1: (0.0, 0.0, False)}
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
