@@ -14,15 +14,11 @@ from pyspark.sql import types as T
 from audience_engine.llm.batches import stored
 
 
-def numbered(df: DataFrame, key: str, name: str, job: str) -> DataFrame:
-    """Add a number from 0 within each value of the integer column ``key`` (never null).
+def ranked(df: DataFrame, key: str) -> DataFrame:
+    """Add the task's number (``_part``) and the row's rank in it within each value of ``key`` (``_rank``).
 
-    Every task numbers its own rows per key; the rows are stored once, so the
-    numbers stay fixed, and each task's counts then shift those of the tasks
-    after it. A key that holds most rows costs no more than any other. The
-    table should be narrow, because it is written and joined.
+    Store the result before use: tasks may deal the rows out anew when rerun.
     """
-    df = df.drop(name)
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -37,8 +33,23 @@ def numbered(df: DataFrame, key: str, name: str, job: str) -> DataFrame:
             ranks[order] = np.arange(len(keys)) - np.repeat(begin - before, count)
             yield batch.append_column("_part", pa.array(np.full(len(keys), part, np.int32))).append_column("_rank", pa.array(ranks))
 
-    schema = T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_rank", T.LongType())])
-    rows = stored(df.mapInArrow(number, schema), job)
+    return df.mapInArrow(number, T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_rank", T.LongType())]))
+
+
+def earlier_rows(rows: DataFrame, key: str) -> DataFrame:
+    """For each task and key of ranked rows, how many rows of the key the tasks before it have (``_before``)."""
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = rows.groupBy("_part", key).agg(F.count("*").alias("n")).select("_part", key, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(shifts, ["_part", key]).select(*df.columns, (F.col("_before") + F.col("_rank")).alias(name))
+    return rows.groupBy("_part", key).agg(F.count("*").alias("n")).select("_part", key, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+
+
+def numbered(df: DataFrame, key: str, name: str, job: str) -> DataFrame:
+    """Add a number from 0 within each value of the integer column ``key`` (never null).
+
+    Every task numbers its own rows per key; the rows are stored once, so the
+    numbers stay fixed, and each task's counts then shift those of the tasks
+    after it. A key that holds most rows costs no more than any other. The
+    table should be narrow, because it is written and joined.
+    """
+    df = df.drop(name)
+    rows = stored(ranked(df, key), job)
+    return rows.join(earlier_rows(rows, key), ["_part", key]).select(*df.columns, (F.col("_before") + F.col("_rank")).alias(name))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import stored
-from audience_engine.llm.numbering import numbered
+from audience_engine.llm.numbering import earlier_rows, numbered, ranked
 
 
 def token_pieces(df: DataFrame, ids: str, limit: int, end_id: int = 0) -> DataFrame:
@@ -150,8 +150,16 @@ def packed_sequences(pieces: DataFrame, places: DataFrame, key: list[str], ids:
 def training_sequences(df: DataFrame, document: str, ids: str, limit: int, job: str = "packing") -> DataFrame:
     """Cut the token ids of all documents into pieces and join these to sequences of at most ``limit`` ids.
 
-    The pieces are stored once with their ids; only their narrow columns are
-    numbered and packed. See ``packed_sequences`` for the columns.
+    The pieces are stored once with their ids. One of ``limit`` ids is a
+    sequence by itself and stays in place, which spares most ids of long
+    documents the way through two shuffles. The others are packed by their
+    narrow columns and then joined. See ``packed_sequences`` for the columns.
     """
-    pieces = stored(token_pieces(df.select(document, ids), ids, limit), job)
-    return packed_sequences(pieces, pack(pieces.drop(ids), limit, job), [document, "piece"], ids)
+    own = [document, "piece", "start", "length"]
+    pieces = stored(ranked(token_pieces(df.select(document, ids), ids, limit), "length"), job)
+    full, rest = pieces.where(F.col("length") == limit), pieces.where(F.col("length") < limit)
+    before = F.broadcast(earlier_rows(full, "length").drop("length"))  # one short row a task
+    itself = F.array(F.struct(F.lit(0).cast("long").alias("offset"), *own))
+    alone = full.join(before, "_part").select((F.col("_before") + F.col("_rank")).alias("sequence_id"), ids, itself.alias("pieces"))
+    shared = packed_sequences(rest, pack(rest.select(*own), limit, job), [document, "piece"], ids)
+    return alone.unionByName(shared.withColumn("sequence_id", F.col("sequence_id") + full.count()))

@@ -176,6 +176,7 @@ def test_sequences_hold_the_token_ids_of_every_document(spark, tmp_path):
     encoded = bpe.encode_texts(documents, "text", bpe.tokenizer_definition(jobs.tokenizer_file()))
     want = {r.doc_id: bytes(r.token_ids or b"") + bytes(4) for r in encoded.collect()}
     sequences = packing.training_sequences(encoded, "doc_id", "token_ids", 64).collect()
+    assert sorted(s.sequence_id for s in sequences) == list(range(len(sequences)))
     got: dict[int, dict[int, bytes]] = {}
     for s in sequences:
         assert len(s.token_ids) == 4 * sum(p.length for p in s.pieces) <= 4 * 64
