@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm import bpe, grades, line_rules, near_copies as copies, packing, repeats, secrets, sharding, vector_search, warc
+from audience_engine.llm import bpe, grades, line_rules, near_copies as copies, packing, phrases, repeats, secrets, sharding, vector_search, warc
 from audience_engine.llm.batches import prepared, stored
 from audience_engine.llm.numbering import numbered
 from audience_engine.session import new_run_folder
@@ -108,3 +108,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles overlap by 80% or more."""
     return copies.near_copy_groups(table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text")
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language of all documents."""
+    found = phrases.collocations(table(spark, tables_dir, "documents").select("lang", "text"), "lang", "text")
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -51,12 +51,12 @@ def fingerprints(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the row of its text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the row of its text; ``blank`` marks the bytes between words."""
     n = len(data)
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
-    word = ~BLANK[data]
+    word = ~blank[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1] | edge[1:n]
     last[:-1] &= ~word[1:] | edge[1:n]
