@@ -33,7 +33,7 @@ BETWEEN[[0x20, 0x09]] = True
 SPACE, PIECE_END = 0x20, 0x0A
 TRIGGER_WORDS = 32
 TABLE_BITS = 27
-HELD_PHRASES = 1 << 22
+HELD_PHRASES = 1 << 20
 BUCKET_PHRASES = 1 << 22
 
 
@@ -130,8 +130,9 @@ def summed(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def frequent_table(dictionary: DataFrame, sizes: list[int], overlap: int, least: int, bits: int = TABLE_BITS) -> np.ndarray:
     """A table of ``2 ** bits`` bits, whatever the corpus size, with one set for each phrase that occurs ``least`` times or more.
 
-    Tasks count fingerprints and deal them to buckets by their first bits. The
-    number of buckets grows with the corpus, so that each stays small.
+    Tasks count fingerprints and deal them to buckets by their first bits, then
+    send the next 32 bits of each as the step from the one before. The number of
+    buckets grows with the corpus, so that each stays small.
     """
     words = dictionary.agg(F.sum("words")).first()[0] or 0
     split = max(4, (words * len(sizes) // BUCKET_PHRASES).bit_length())
@@ -142,11 +143,13 @@ def frequent_table(dictionary: DataFrame, sizes: list[int], overlap: int, least:
         def dealt() -> pa.RecordBatch:
             prints, counts = summed(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
-            bucket = (prints >> np.uint64(64 - split)).astype(np.int64)
-            own, first = np.unique(bucket, return_index=True)
+            own, first = np.unique((prints >> np.uint64(64 - split)).astype(np.int64), return_index=True)
             cuts = np.append(first, len(prints))
-            columns = [binary_column(x.view(np.uint8), cuts * x.itemsize) for x in (prints, np.minimum(counts, least).astype("<u4"))]
-            return pa.RecordBatch.from_arrays([pa.array(own), *columns], ["bucket", "prints", "counts"])
+            rest = (prints >> np.uint64(32 - split)).astype("<u4")
+            steps = np.diff(rest, prepend=rest[:1])
+            steps[first] = rest[first]
+            columns = [binary_column(x.view(np.uint8), cuts * x.itemsize) for x in (steps, np.minimum(counts, least).astype("<u4"))]
+            return pa.RecordBatch.from_arrays([pa.array(own), *columns], ["bucket", "steps", "counts"])
 
         for part in text_blocks(batches, "chunk", BLOCK_BYTES // 2):
             copies = part.column("copies").to_numpy()
@@ -158,15 +161,16 @@ def frequent_table(dictionary: DataFrame, sizes: list[int], overlap: int, least:
             yield dealt()
 
     def places(bucket: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in bucket.column(name)])
-        prints, counts = summed(read("prints", "<u8"), read("counts", "<u4").astype(np.int64))
-        place = prints[counts >= least] >> np.uint64(64 - bits)
+        read = lambda name: [np.frombuffer(x.as_py(), "<u4") for x in bucket.column(name)]
+        rest, counts = summed(np.concatenate([np.cumsum(x, dtype=np.uint32) for x in read("steps")]), np.concatenate(read("counts")).astype(np.int64))
+        first = np.uint64(bucket.column("bucket")[0].as_py() << 32)
+        place = (first | rest[counts >= least]) >> np.uint64(32 + split - bits)
         slot = (place >> np.uint64(6)).astype(np.int64)
         own, first = np.unique(slot, return_index=True)
         set_bits = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), first) if len(own) else place
         return pa.table({"slot": own, "set_bits": set_bits.view(np.int64)})
 
-    dealt = dictionary.select("chunk", "copies").mapInArrow(count, "bucket long, prints binary, counts binary")
+    dealt = dictionary.select("chunk", "copies").mapInArrow(count, "bucket long, steps binary, counts binary")
     found = dealt.groupBy("bucket").applyInArrow(places, "slot long, set_bits long").toArrow()  # at most 2 ** (bits - 6) short rows, or one more a bucket
     table = np.zeros(1 << (bits - 6), np.int64)
     np.bitwise_or.at(table, found.column("slot").to_numpy(), found.column("set_bits").to_numpy())
@@ -196,9 +200,9 @@ def phrase_counts(dictionary: DataFrame, sizes: list[int], overlap: int, frequen
                 begins, lengths, row = begins[likely], (ends - begins)[likely], row[likely]
                 phrase = binary_column(data[ragged(begins, lengths)], np.concatenate(([0], np.cumsum(lengths))), pa.string())
                 held.append(pa.table({"group": part.column("group").take(pa.array(row)), "size": np.full(len(row), size, np.int32), "phrase": phrase, "a": copies[row]}))
-            if sum(map(len, held)) > HELD_PHRASES // 4:
+            if sum(map(len, held)) > HELD_PHRASES:
                 held.append(joined())
-                if len(held[0]) > HELD_PHRASES // 8:
+                if len(held[0]) > HELD_PHRASES // 2:
                     yield from joined().to_batches(max_chunksize=1 << 16)
         if held:
             yield from joined().to_batches(max_chunksize=1 << 16)
