@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm import bpe, grades, line_rules, near_copies as copies, packing, phrases, repeats, secrets, sharding, vector_search, warc
+from audience_engine.llm import bpe, grades, hard_negatives, licenses, line_rules, near_copies as copies, packing, phrases, repeats, secrets, sharding, vector_search, warc
 from audience_engine.llm.batches import prepared, stored
 from audience_engine.llm.numbering import numbered
 from audience_engine.session import new_run_folder
@@ -114,3 +114,23 @@ def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 firmest phrases of two or three words in each language of all documents."""
     found = phrases.collocations(table(spark, tables_dir, "documents").select("lang", "text"), "lang", "text")
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences each document names or contains."""
+    found = licenses.license_spans(table(spark, tables_dir, "documents").select("doc_id", "text"), "text")
+    starts = F.transform("named", lambda s: s["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        licenses.labels("named").alias("base_labels"), licenses.labels("named", "licensed").alias("labels"), F.col("license_share").alias("score"), "licensed",
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str, every: int = 50) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by ``every``. Each seventh row takes the next label, as a set of mislabelled rows."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite)
+    vectors = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("id") % every == 0))
