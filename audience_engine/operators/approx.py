@@ -86,3 +86,43 @@ def searchers_over_ranges(sketches: DataFrame, ranges: list[tuple[dt.date, dt.da
         F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("searchers_sketch")), F.lit(0)).cast("long").alias("searchers_estimate"),
         F.coalesce(F.sum("searches"), F.lit(0)).cast("long").alias("searches"),
     )
+
+
+def daily_audience_sketches(stage: DataFrame, lg_entries: int = 15) -> DataFrame:
+    """One theta sketch of the staged renters per run date, to compare audiences without the stage.
+
+    Theta sketches can be united, intersected and subtracted. With 2^15 entries
+    an audience of up to that many renters is held exactly; beyond it the
+    relative standard error is about 0.6%.
+    """
+    rows = stage.where(F.col("renter_id").isNotNull())
+    return rows.groupBy("run_date").agg(F.theta_sketch_agg("renter_id", lg_entries).alias("audience_sketch"))
+
+
+def audience_overlap(sketches: DataFrame, pairs: list[tuple[dt.date, dt.date, dt.date, dt.date]], lg_entries: int = 15) -> DataFrame:
+    """For pairs of date ranges A and B (ends included), the estimated renters in both audiences, only in A's and only in B's."""
+    names = ["from_a", "to_a", "from_b", "to_b"]
+    asked = sketches.sparkSession.createDataFrame(sorted(set(pairs)), ", ".join(f"{n} date" for n in names))
+    sides = F.inline(F.array(*[F.struct(F.lit(x).alias("side"), F.sequence(f"from_{x}", f"to_{x}").alias("days")) for x in "ab"]))
+    days = asked.select(*names, sides).select(*names, "side", F.explode("days").alias("run_date"))
+    side = lambda x: F.theta_union_agg(F.when(F.col("side") == x, F.col("audience_sketch")), lg_entries).alias(x)
+    united = days.join(sketches, "run_date", "left").groupBy(*names).agg(side("a"), side("b"))
+    count = lambda sketch, name: F.theta_sketch_estimate(sketch).cast("long").alias(name)
+    return united.select(*names, count(F.theta_intersection("a", "b"), "in_both"), count(F.theta_difference("a", "b"), "only_a"), count(F.theta_difference("b", "a"), "only_b"))
+
+
+def daily_latency_sketches(batches: DataFrame, k: int = 1600) -> DataFrame:
+    """One KLL sketch of batch durations (``seconds``) per campaign and run date, with the exact number of batches.
+
+    With ``k`` of 1600 a merged sketch gives ranks to about 0.2% of all batches.
+    """
+    return batches.groupBy("campaign_id", "run_date").agg(F.kll_sketch_agg_double("seconds", k).alias("latency_sketch"), F.count(F.lit(1)).alias("batches"))
+
+
+def latency_over_ranges(sketches: DataFrame, ranges: list[tuple[dt.date, dt.date]], quantiles: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Latency quantiles of each campaign over ranges of run dates (ends included), merged from stored day sketches."""
+    asked = sketches.sparkSession.createDataFrame(sorted(set(ranges)), "from_date date, to_date date")
+    days = asked.select("from_date", "to_date", F.explode(F.sequence("from_date", "to_date")).alias("run_date"))
+    merged = days.join(sketches, "run_date").groupBy("from_date", "to_date", "campaign_id").agg(F.kll_merge_agg_double("latency_sketch").alias("_sketch"), F.sum("batches").alias("batches"))
+    found = F.inline(F.array(*[F.struct(F.lit(q).alias("q"), "batches", F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias("seconds")) for q in quantiles]))
+    return merged.select("from_date", "to_date", "campaign_id", found)

@@ -34,6 +34,18 @@ def counted_batches(ledger: DataFrame) -> DataFrame:
     return distinct_batches(ledger.select(*own, recipient_count().alias("n_recipients")))
 
 
+def sent_renters(ledger: DataFrame) -> DataFrame:
+    """A row for each renter that a sent batch went to, with the batch's key and start; copies count once."""
+    sent = ledger.where(_is_sent()).select(*BATCH_KEY, "started_at", F.explode("recipients.renter_id").alias("renter_id"))
+    return sent.where(F.col("renter_id").isNotNull()).distinct()
+
+
+def batch_seconds(ledger: DataFrame) -> DataFrame:
+    """Campaign, run date and duration in seconds of every distinct batch with a provider call."""
+    called = counted_batches(ledger).where(F.col("attempts") > 0)
+    return called.select("campaign_id", "run_date", seconds_between("started_at", "finished_at").alias("seconds"))
+
+
 def recipient_count() -> F.Column:
     return F.when(F.col("recipients").isNull(), F.lit(0)).otherwise(F.size("recipients")).cast("long")
 

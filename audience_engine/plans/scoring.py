@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import scoring as SC
 from audience_engine.operators import segment as S
+from audience_engine.operators import selection
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext, ScoreRules, as_utc
 from audience_engine.session import new_run_folder
+from audience_engine.sources.tables import stored
 
 
 def _scored(t: Tables, ctx: RunContext, rules: ScoreRules = ScoreRules()) -> DataFrame:
@@ -51,6 +53,18 @@ def audience_bucket_summary(spark: SparkSession, tables_dir: str, run_ts: dt.dat
     return SC.audience_bucket_summary(_scored(t, RunContext.at(run_ts)))
 
 
+def budgeted_audience(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, budget: int | None = None, bucket_cap: int | None = None
+) -> DataFrame:
+    """The likeliest renters of the run's audience under a message budget and a cap per score bucket.
+
+    By default the budget is 40% and the cap 15% of the audience's renters.
+    """
+    scored = stored(_scored(Tables(spark, tables_dir), RunContext.at(run_ts)), "budgeted_audience")
+    renters = scored.select("renter_id").distinct().count()
+    return selection.budgeted_audience(scored, renters * 40 // 100 if budget is None else budget, renters * 15 // 100 if bucket_cap is None else bucket_cap)
+
+
 def score_gate(
     spark: SparkSession,
     tables_dir: str,
@@ -164,3 +178,24 @@ SELECT bin, count(*) AS renters, avg(p) AS mean_probability, count(*) FILTER (WH
        CAST(count(*) FILTER (WHERE conv) AS DOUBLE) / count(*) AS converted_share
 FROM marked GROUP BY bin
 """
+
+# The audience's renters by probability, cut at 15% of them in each bucket and at 40% in all.
+BUDGETED_AUDIENCE_SQL = """
+WITH searching AS (
+  SELECT renter_id FROM renter_activity WHERE event_type = 'search' AND event_timestamp >= TIMESTAMPTZ '2025-12-02 05:00:00+00'
+  GROUP BY renter_id HAVING count(*) >= 3
+), audience AS (
+  SELECT DISTINCT renter_id FROM renter_profiles JOIN searching USING (renter_id)
+  WHERE last_login < TIMESTAMPTZ '2026-01-31 05:00:00+00' AND subscription_status = 'churned' AND phone IS NOT NULL AND phone <> ''
+    AND sms_consent AND (dnd_until IS NULL OR dnd_until < TIMESTAMPTZ '2026-03-02 05:00:00+00')
+    AND renter_id NOT IN (SELECT renter_id FROM suppression_list WHERE renter_id IS NOT NULL)
+), newest AS (
+  SELECT renter_id, predicted_conversion_probability AS p FROM renter_send_scores WHERE scored_at >= TIMESTAMPTZ '2026-02-23 05:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY renter_id ORDER BY scored_at DESC, p DESC NULLS LAST, model_version DESC NULLS LAST) = 1
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY p DESC NULLS LAST, renter_id) AS place
+  FROM (SELECT renter_id, p, CASE WHEN p >= 0.7 THEN 'HIGH' WHEN p >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS bucket FROM audience LEFT JOIN newest USING (renter_id))
+)
+SELECT renter_id, p AS predicted_conversion_probability, bucket AS score_bucket FROM placed WHERE place <= (SELECT count(*) * 15 // 100 FROM audience)
+QUALIFY row_number() OVER (ORDER BY p DESC NULLS LAST, renter_id) <= (SELECT count(*) * 40 // 100 FROM audience)
+"""

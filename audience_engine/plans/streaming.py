@@ -17,6 +17,7 @@ from audience_engine.rules import DEFAULT_RUN_TS, RunContext
 from audience_engine.session import new_run_folder
 from audience_engine.sources.tables import is_directory, table_path
 from audience_engine.streaming import incremental as I
+from audience_engine.streaming import visits
 
 
 def _folder(spark: SparkSession, job: str, output: str | None) -> str:
@@ -55,6 +56,13 @@ def activity_stream_hourly_counts(spark: SparkSession, tables_dir: str, output:
     return I.current_hourly_counts(spark, f"{out}/partials")
 
 
+def activity_stream_visits(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Visits of each renter, parted by gaps of more than 30 minutes, late events included."""
+    out = _folder(spark, "activity_stream_visits", output)
+    visits.start_visits(_stream(Tables(spark, tables_dir), "renter_activity"), f"{out}/slots", f"{out}/checkpoint").awaitTermination()
+    return visits.current_visits(spark, f"{out}/slots")
+
+
 def activity_stream_dedup(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The activity stream stored without repeated deliveries."""
     t = Tables(spark, tables_dir)
@@ -129,3 +137,16 @@ SELECT campaign_id, run_date, run_id, count(*) AS batches,
   CAST(coalesce(sum(coalesce(provider_skipped, 0)) FILTER (WHERE outcome = 'SENT'), 0) AS BIGINT) AS total_skipped
 FROM ledger GROUP BY 1, 2, 3
 """
+
+# Events in time order, a visit ending where the next event is more than 30 minutes away.
+ACTIVITY_STREAM_VISITS_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(event_timestamp - lag(event_timestamp) OVER (PARTITION BY renter_id ORDER BY event_timestamp) > INTERVAL 30 MINUTES, true) AS opens
+  FROM renter_activity WHERE renter_id IS NOT NULL AND event_timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY renter_id ORDER BY event_timestamp RANGE UNBOUNDED PRECEDING) AS visit FROM gaps
+)
+SELECT renter_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS visit_end, count(*) AS events,
+  count(*) FILTER (WHERE event_type = 'search') AS searches, count(DISTINCT property_id) AS properties
+FROM numbered GROUP BY renter_id, visit
+"""

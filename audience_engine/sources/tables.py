@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from audience_engine.session import new_run_folder
 from audience_engine.sources.schemas import TABLES
 
 
@@ -39,3 +40,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder under the shared work root and read it back.
+
+    The copy cuts a long plan short and survives the loss of executors.
+    """
+    path = f"{new_run_folder(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

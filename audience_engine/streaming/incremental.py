@@ -68,7 +68,7 @@ def _versioned_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(rows: DataFrame, mode: str, writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(rows: DataFrame, mode: str, writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     stream = rows.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
     return stream.start()
@@ -96,7 +96,7 @@ def start_search_counts(
         )
         partial.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
-    return _start(activity, "append", write, checkpoint, available_now)
+    return start_batches(activity, "append", write, checkpoint, available_now)
 
 
 def current_search_counts(spark: SparkSession, output: str, run_ts: dt.datetime, lookback_days: int = 90) -> DataFrame:
@@ -142,7 +142,7 @@ def start_hourly_counts(activity: DataFrame, output: str, checkpoint: str, avail
         )
         partial.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
-    return _start(activity, "append", write, checkpoint, available_now)
+    return start_batches(activity, "append", write, checkpoint, available_now)
 
 
 def current_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -180,7 +180,7 @@ def start_activity_dedup(activity: DataFrame, table: str, checkpoint: str, avail
         cond = [fresh[c].eqNullSafe(stored[c]) for c in ACTIVITY_COLUMNS + ["event_date"]]
         fresh.join(stored, cond, "left_anti").write.mode("append").partitionBy("event_date").parquet(table)
 
-    return _start(activity, "append", write, checkpoint, available_now)
+    return start_batches(activity, "append", write, checkpoint, available_now)
 
 
 def stored_activity(spark: SparkSession, table: str) -> DataFrame:
@@ -198,7 +198,7 @@ def start_suppression_index(suppression: DataFrame, output: str, checkpoint: str
         F.min("suppressed_at").alias("first_suppressed_at"),
         F.max("suppressed_at").alias("last_suppressed_at"),
     )
-    return _start(index, "update", _versioned_writer(output), checkpoint, available_now)
+    return start_batches(index, "update", _versioned_writer(output), checkpoint, available_now)
 
 
 def current_suppression_index(spark: SparkSession, output: str) -> DataFrame:
@@ -234,7 +234,7 @@ def start_ledger_totals(ledger: DataFrame, output: str, checkpoint: str, availab
             .alias("total_skipped"),
         )
     )
-    return _start(totals, "update", _versioned_writer(output), checkpoint, available_now)
+    return start_batches(totals, "update", _versioned_writer(output), checkpoint, available_now)
 
 
 def current_ledger_totals(spark: SparkSession, output: str) -> DataFrame:
