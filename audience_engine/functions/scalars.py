@@ -64,19 +64,27 @@ def two_decimals_or_na(c) -> Column:
 def anomaly_message(total_today="total_today", avg="avg", ratio="ratio", z="z_score", status="status") -> Column:
     """The failure text of a blocked day: its statistics with 2 decimals (``n/a`` for NULL) and its status."""
     return F.concat(
-        F.lit("Audience anomaly detected! total_today: "),
+        F.lit("The audience is out of its usual range ("),
+        _col(status),
+        F.lit("): "),
         two_decimals_or_na(total_today),
-        F.lit(", avg: "),
+        F.lit(" renters against a mean of "),
         two_decimals_or_na(avg),
-        F.lit(", ratio: "),
+        F.lit(", "),
         two_decimals_or_na(ratio),
-        F.lit(", z_score: "),
+        F.lit(" times as many and "),
         two_decimals_or_na(z),
-        F.lit(", status: "),
-        _col(status),
+        F.lit(" standard deviations away"),
     )
 
 
-def summary_json(*columns: str) -> Column:
-    """A run summary rendered as a JSON object of the given columns."""
-    return F.to_json(F.struct(*columns))
+def six_decimals(c) -> Column:
+    """A number as text with 6 decimals, as the run log keeps elapsed seconds."""
+    return _col(c).cast("decimal(20,6)").cast("string")
+
+
+def summary_json(numbers: tuple[str, ...] = ("total_sent", "total_failed", "total_skipped"), seconds: str = "elapsed_seconds") -> Column:
+    """A run summary as a JSON object with a line for each member: whole numbers, and seconds as text with 6 decimals."""
+    members = [F.concat(F.lit(f'  "{c}": '), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in numbers]
+    members.append(F.concat(F.lit(f'  "{seconds}": "'), six_decimals(seconds), F.lit('"')))
+    return F.concat(F.lit("{\n"), F.concat_ws(",\n", *members), F.lit("\n}"))

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.functions.scalars import summary_json
 from audience_engine.operators import batching as B
 from audience_engine.operators import campaign as C
 from audience_engine.operators import scoring as SC
@@ -238,7 +239,7 @@ def record_run(spark: SparkSession, campaign_id: str, ctx: RunContext, totals, r
         "campaign_id string, run_date date, run_id string, total_sent bigint, total_failed bigint, total_skipped bigint, elapsed_seconds double",
     )
     run_log_append(summary, run_log, dt.datetime.now(UTC))
-    message = summary.select(F.to_json(F.struct("total_sent", "total_failed", "total_skipped", "elapsed_seconds"))).first()[0]
+    message = summary.select(summary_json()).first()[0]
     (notify or (lambda text: log.info("campaign run finished: %s", text)))(message)
 
 

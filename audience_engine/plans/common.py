@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.session import configure, new_run_folder
 from audience_engine.sources.ledger import ledger_append, read_ledger, read_run_log
+from audience_engine.sources.schemas import TABLES
 from audience_engine.sources.stage import read_stage, stage_import
 from audience_engine.sources.tables import read_table
 
@@ -13,15 +14,22 @@ from audience_engine.sources.tables import read_table
 class Tables:
     """Lazy readers of the input tables in one folder, each with its declared schema.
 
-    Stage, ledger and run log can also be read from the paths that runs write them to.
+    Stage, ledger and run log can also be read from the paths that runs write
+    them to, and the suppression list from an exclusion list made from it.
     """
 
     def __init__(
-        self, spark: SparkSession, tables_dir: str, stage_path: str | None = None, ledger_path: str | None = None, log_path: str | None = None
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        stage_path: str | None = None,
+        ledger_path: str | None = None,
+        log_path: str | None = None,
+        suppression_path: str | None = None,
     ):
         self.spark = configure(spark)
         self.tables_dir = tables_dir
-        self.stage_path, self.ledger_path, self.log_path = stage_path, ledger_path, log_path
+        self.stage_path, self.ledger_path, self.log_path, self.suppression_path = stage_path, ledger_path, log_path, suppression_path
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -36,6 +44,8 @@ class Tables:
 
     @property
     def suppression(self) -> DataFrame:
+        if self.suppression_path:
+            return self.spark.read.schema(TABLES["suppression_list"]).parquet(self.suppression_path)
         return self.read("suppression_list")
 
     @property

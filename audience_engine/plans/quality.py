@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from audience_engine.functions.time import utc_date
 from audience_engine.operators import activity as A
@@ -123,6 +123,7 @@ def activity_ingest(spark: SparkSession, tables_dir: str, output_path: str | Non
     """
     out = output_path or f"{new_run_folder(spark, 'activity_ingest')}/ingested"
     flagged = Q.flag_activity(Tables(spark, tables_dir).activity)
+    stored_schema = StructType([*flagged.schema.fields, StructField("quality", StringType()), StructField("event_date", DateType())])
     quality = F.when(F.col("issue").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     (
         flagged.withColumn("quality", quality)
@@ -132,7 +133,7 @@ def activity_ingest(spark: SparkSession, tables_dir: str, output_path: str | Non
         .partitionBy("quality", "event_date")
         .parquet(out)
     )
-    written = spark.read.parquet(out)
+    written = spark.read.schema(stored_schema).parquet(out)  # an empty feed leaves no file to take a schema from
     written.groupBy("issue").count().write.mode("errorifexists").parquet(f"{out}_issue_counts")
     return written.select(*Q.ACTIVITY_COLUMNS, "issue")
 

@@ -411,6 +411,6 @@ CAMPAIGN_DAY_SUMMARY_SQL = "WITH " + _LATEST_LOG + ", " + _DISTINCT_LEDGER + """
 )
 SELECT days.campaign_id, days.run_date, v.audience_rows, v.status, days.ledger_runs, days.batches, days.ledger_sent,
        days.ledger_failed, days.ledger_skipped, days.logged_runs, days.logged_sent, days.logged_failed,
-       days.longest_run_seconds
+       days.longest_run_seconds, strftime(days.run_date, '%Y%m%d') AS stage_partition
 FROM days LEFT JOIN verdicts v ON days.run_date = v.run_date
 """

@@ -27,13 +27,15 @@ def audience_segment_daily(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     stage_path: str | None = None,
     rules: SegmentRules = SegmentRules(),
+    suppression_path: str | None = None,
 ) -> DataFrame:
     """Select the run's audience and replace the run date's stage partition with it.
 
     Without ``stage_path`` the job works on a partitioned copy of the input
-    folder's stage in a fresh run folder. Returns the partition as written.
+    folder's stage in a fresh run folder. ``suppression_path`` names an exclusion
+    list to use instead of the suppression list. Returns the partition as written.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, suppression_path=suppression_path)
     ctx = RunContext.at(run_ts)
     stage = stage_path or t.working_stage("audience_segment_daily")
     audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts, rules)
@@ -42,10 +44,10 @@ def audience_segment_daily(
 
 
 def audience_segment(
-    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, rules: SegmentRules = SegmentRules()
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, rules: SegmentRules = SegmentRules(), suppression_path: str | None = None
 ) -> DataFrame:
     """The audience as a lazy query, without writing the stage, for composing with other jobs."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, suppression_path=suppression_path)
     return S.audience_segment(t.profiles, t.activity, t.suppression, RunContext.at(run_ts).run_ts, rules)
 
 

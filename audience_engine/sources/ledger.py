@@ -12,11 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from audience_engine.functions.scalars import six_decimals
 from audience_engine.sources.schemas import CAMPAIGN_LOG, DELIVERY_LEDGER, RECIPIENT
 from audience_engine.sources.tables import read_or_empty
 
-DEAD_LETTER_COLUMNS = ["campaign_id", "run_date", "run_id", "lane", "batch_no", "outcome"] + RECIPIENT.fieldNames()
+DEAD_LETTERS = StructType([DELIVERY_LEDGER[c] for c in ("campaign_id", "run_date", "run_id", "lane", "batch_no", "outcome")] + RECIPIENT.fields)
+DEAD_LETTER_COLUMNS = DEAD_LETTERS.fieldNames()
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -39,13 +42,13 @@ def write_dead_letters(dead: DataFrame, path: str) -> None:
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DEAD_LETTER_COLUMNS)
+    """The stored dead letters; none after a send without failures."""
+    return read_or_empty(spark, path, DEAD_LETTERS).select(*DEAD_LETTER_COLUMNS)
 
 
 def run_log_append(summary: DataFrame, log_path: str, recorded_at: dt.datetime) -> None:
     """Append run summaries with the time they were recorded; a failed write fails the job."""
-    elapsed = F.col("elapsed_seconds").cast("decimal(20,6)").cast("string")
-    rows = summary.withColumn("recorded_at", F.lit(recorded_at)).withColumn("elapsed_seconds", elapsed)
+    rows = summary.withColumn("recorded_at", F.lit(recorded_at)).withColumn("elapsed_seconds", six_decimals("elapsed_seconds"))
     _conform(rows, CAMPAIGN_LOG).write.mode("append").parquet(log_path)
 
 

@@ -86,26 +86,31 @@ def _newest(spark: SparkSession, output: str, key: list[str], values: list[str],
 def start_search_counts(
     activity: DataFrame, output: str, checkpoint: str, search_event: str = "search", available_now: bool = True
 ) -> StreamingQuery:
-    """Store each batch's searches per renter and UTC hour, so that old hours can leave the window later."""
+    """Store each batch's searches per renter and UTC day, and its events by day with their exact times.
+
+    A window is then whole days and one day that it begins in.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = (
-            batch.where(F.col("event_timestamp").isNotNull())
-            .groupBy("renter_id", utc_hour("event_timestamp").alias("event_hour"))
-            .agg(F.count_if(F.col("event_type") == F.lit(search_event)).alias("searches"))
-        )
-        partial.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        searched = (F.col("event_type") == F.lit(search_event)).alias("searched")
+        rows = batch.where(F.col("event_timestamp").isNotNull()).select("renter_id", "event_timestamp", searched, utc_date("event_timestamp").alias("event_date"))
+        days = rows.groupBy("renter_id", "event_date").agg(F.count_if("searched").alias("searches"))
+        days.write.mode("overwrite").parquet(f"{output}/days/{BATCH}={batch_id}")
+        rows.hint("rebalance", F.col("event_date")).write.mode("overwrite").partitionBy("event_date").parquet(f"{output}/events/{BATCH}={batch_id}")
 
     return start_batches(activity, "append", write, checkpoint, available_now)
 
 
 def current_search_counts(spark: SparkSession, output: str, run_ts: dt.datetime, lookback_days: int = 90) -> DataFrame:
-    """Every renter's searches since ``T - lookback``, for any T on a full hour, summed from the stored hours."""
-    if run_ts.minute or run_ts.second or run_ts.microsecond:
-        raise ValueError(f"search counts are kept by the hour; {run_ts.isoformat()} is not a full hour")
-    stored = read_or_empty(spark, output, f"renter_id string, event_hour timestamp, searches bigint, {BATCH} bigint")
-    window = stored.where(P.in_lookback("event_hour", run_ts, lookback_days))
-    return window.groupBy("renter_id").agg(F.sum("searches").alias("search_count"))
+    """Every renter's searches since ``T - lookback``: the stored days after that moment, and the events of its own day."""
+    since = run_ts - dt.timedelta(days=lookback_days)
+    first_day = F.lit(since.date())
+    days = read_or_empty(spark, f"{output}/days", f"renter_id string, event_date date, searches bigint, {BATCH} bigint")
+    events = read_or_empty(spark, f"{output}/events", f"renter_id string, event_timestamp timestamp, searched boolean, {BATCH} bigint, event_date date")
+    edge = events.where((F.col("event_date") == first_day) & (F.col("event_timestamp") >= F.lit(since)))
+    counts = days.where(F.col("event_date") > first_day).select("renter_id", "searches")
+    counts = counts.unionByName(edge.select("renter_id", F.coalesce(F.col("searched").cast("long"), F.lit(0)).alias("searches")))
+    return counts.groupBy("renter_id").agg(F.sum("searches").alias("search_count"))
 
 
 def audience_from_counts(

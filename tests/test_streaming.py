@@ -52,7 +52,7 @@ def test_search_counts_and_dedup_survive_restart_and_late_files(spark, tmp_path)
         stream = I.table_stream(spark, source, "renter_activity", max_files_per_trigger=1)
         I.start_hourly_counts(stream, f"{out}/hourly", f"{out}/ck_hourly").awaitTermination()
     later = DEFAULT_RUN_TS + dt.timedelta(days=20)
-    for run_ts in (DEFAULT_RUN_TS, later):
+    for run_ts in (DEFAULT_RUN_TS, later, later + dt.timedelta(hours=7, minutes=13, seconds=5, microseconds=1)):
         _same(I.current_search_counts(spark, f"{out}/counts", run_ts), S.search_counts(activity, run_ts))
     _same(I.stored_activity(spark, f"{out}/activity"), Q.activity_dedup(activity).drop("copies"))
     hourly = I.current_hourly_counts(spark, f"{out}/hourly")
@@ -76,11 +76,6 @@ def test_audience_refresh_resumes_with_new_activity_on_a_later_day(spark, tmp_pa
             _feed(files[2:], str(tables / "renter_activity.parquet"))
 
 
-def test_search_counts_need_a_full_hour(spark, tmp_path):
-    with pytest.raises(ValueError, match="full hour"):
-        I.current_search_counts(spark, str(tmp_path / "none"), DEFAULT_RUN_TS + dt.timedelta(minutes=5))
-
-
 def test_ledger_totals_ignore_reappended_rows(spark, tmp_path):
     ledger = read_table(spark, tables_dir("sf0.01"), "delivery_ledger")
     files = _split(ledger.unionByName(ledger.limit(10)), str(tmp_path / "parts"), 3)
