@@ -15,7 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import stored
@@ -99,16 +99,8 @@ def best_two_fit(counts: np.ndarray, limit: int) -> list[tuple[int, list[int]]]:
     return bins
 
 
-def pack(pieces: DataFrame, limit: int, job: str = "packing") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a narrow table with a ``length`` from 1 to ``limit``.
-
-    The pieces of a sequence follow each other without gaps from offset 0.
-    An empty table stays empty.
-    """
-    rows = numbered(pieces, "length", "_number", job)
-    counts = np.zeros(limit + 1, np.int64)
-    for row in rows.groupBy("length").count().collect():  # at most ``limit`` rows
-        counts[row["length"]] = row["count"]
+def with_places(rows: DataFrame, counts: np.ndarray, limit: int, number: Column) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` and a ``number`` from 0 within it; ``counts`` has the pieces of each length."""
     first_place = np.cumsum(counts) - counts
     used = first_place.copy()
     runs, sequence = [], 0
@@ -120,7 +112,7 @@ def pack(pieces: DataFrame, limit: int, job: str = "packing") -> DataFrame:
             offset += length
         sequence += times
     runs.sort()
-    plan = pieces.sparkSession.sparkContext.broadcast((first_place, *(np.array([r[i] for r in runs], np.int64) for i in range(3))))
+    plan = rows.sparkSession.sparkContext.broadcast((first_place, *(np.array([r[i] for r in runs], np.int64) for i in range(3))))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -129,37 +121,51 @@ def pack(pieces: DataFrame, limit: int, job: str = "packing") -> DataFrame:
         run = np.searchsorted(begin, at, "right") - 1
         return pd.DataFrame({"sequence_id": sequence_id[run] + at - begin[run], "offset": offset[run]})
 
-    own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return rows.select(*own, place("length", "_number").alias("_place")).select(*own, "_place.sequence_id", "_place.offset")
+    own = [c for c in rows.columns if c not in ("sequence_id", "offset")]
+    return rows.select(*own, place("length", number).alias("_place")).select(*own, "_place.sequence_id", "_place.offset")
+
+
+def length_counts(pieces: DataFrame, limit: int) -> np.ndarray:
+    """How many pieces have each length from 0 to ``limit``."""
+    counts = np.zeros(limit + 1, np.int64)
+    for row in pieces.groupBy("length").count().collect():  # at most ``limit`` rows
+        counts[row["length"]] = row["count"]
+    return counts
 
 
-def packed_sequences(pieces: DataFrame, places: DataFrame, key: list[str], ids: str = "token_ids") -> DataFrame:
-    """The token ids of every sequence, from the ids of the pieces and their places.
+def pack(pieces: DataFrame, limit: int, job: str = "packing") -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to a narrow table with a ``length`` from 1 to ``limit``.
 
-    ``key`` is unique and without nulls. Beside ``sequence_id`` and ``ids``,
-    ``pieces`` lists the rows of ``places`` in the sequence, by offset.
+    The pieces of a sequence follow each other without gaps from offset 0.
+    An empty table stays empty.
     """
-    own = [c for c in places.columns if c not in ("sequence_id", "offset")]
-    joined = pieces.select(*key, ids).join(places, key)
+    rows = numbered(pieces, "length", "_number", job)
+    return with_places(rows, length_counts(rows, limit), limit, F.col("_number")).drop("_number")
+
+
+def joined_pieces(placed: DataFrame, own: list[str], ids: str = "token_ids") -> DataFrame:
+    """The token ids of every sequence from placed pieces; ``pieces`` lists the columns ``own`` of each, by offset."""
     parts = F.array_sort(F.collect_list(F.struct("offset", *own, ids)))  # at most ``limit`` ids in all
     listed = F.transform("parts", lambda x: F.struct(*[x[c].alias(c) for c in ("offset", *own)]))
     whole = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x[ids]))
-    return joined.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", whole.alias(ids), listed.alias("pieces"))
+    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", whole.alias(ids), listed.alias("pieces"))
 
 
 def training_sequences(df: DataFrame, document: str, ids: str, limit: int, job: str = "packing") -> DataFrame:
     """Cut the token ids of all documents into pieces and join these to sequences of at most ``limit`` ids.
 
-    The pieces are stored once with their ids. One of ``limit`` ids is a
-    sequence by itself and stays in place, which spares most ids of long
-    documents the way through two shuffles. The others are packed by their
-    narrow columns and then joined. See ``packed_sequences`` for the columns.
+    The pieces are stored once with their ids, and numbered there within each
+    length. The numbers of all tasks come from a small table of counts, so a
+    piece's place is known where it lies and its ids pass one shuffle, to its
+    sequence. A piece of ``limit`` ids is a sequence by itself and stays in place.
     """
     own = [document, "piece", "start", "length"]
     pieces = stored(ranked(token_pieces(df.select(document, ids), ids, limit), "length"), job)
+    before, counts = stored(earlier_rows(pieces, "length"), job), length_counts(pieces, limit)
+    pieces = pieces.join(before, ["_part", "length"]).withColumn("_number", F.col("_before") + F.col("_rank"))
     full, rest = pieces.where(F.col("length") == limit), pieces.where(F.col("length") < limit)
-    before = F.broadcast(earlier_rows(full, "length").drop("length"))  # one short row a task
     itself = F.array(F.struct(F.lit(0).cast("long").alias("offset"), *own))
-    alone = full.join(before, "_part").select((F.col("_before") + F.col("_rank")).alias("sequence_id"), ids, itself.alias("pieces"))
-    shared = packed_sequences(rest, pack(rest.select(*own), limit, job), [document, "piece"], ids)
-    return alone.unionByName(shared.withColumn("sequence_id", F.col("sequence_id") + full.count()))
+    alone = full.select(F.col("_number").alias("sequence_id"), ids, itself.alias("pieces"))
+    alone_count, counts[limit] = int(counts[limit]), 0
+    shared = joined_pieces(with_places(rest.select(*own, ids, "_number"), counts, limit, F.col("_number")), own, ids)
+    return alone.unionByName(shared.withColumn("sequence_id", F.col("sequence_id") + alone_count))
