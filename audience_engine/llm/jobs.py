@@ -68,16 +68,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str, size: int = 13) -> D
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a grade: 0 harmful, 1 poor, 2 good. Labels are one short row each and documents stay in place where they fit."""
+def labelled_documents(documents: DataFrame, labels: DataFrame, rows: int = 6000) -> DataFrame:
+    """At most ``rows`` documents with a grade: 0 harmful, 1 poor, 2 good; those with the smallest hash of id and grade.
+
+    They are chosen by ids alone, so only texts that are learned from leave their place.
+    """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    graded = labels.select("doc_id", grade.alias("grade")).where("grade is not null")
+    chosen = documents.select("doc_id").join(graded, "doc_id").orderBy(F.xxhash64("doc_id", "grade")).limit(rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_grades(spark: SparkSession, tables_dir: str, rows: int = 6000) -> DataFrame:
     """Grade every document by a model learned from the labelled ones, and say which to keep."""
     documents = table(spark, tables_dir, "documents")
-    model = grades.train(labelled_documents(documents, table(spark, tables_dir, "labels")), "text", "grade", rows)
+    model = grades.train(labelled_documents(documents, table(spark, tables_dir, "labels"), rows), "text", "grade", rows)
     return grades.graded(documents.select("doc_id", "text"), "text", model, 2).drop("text")
 
 
