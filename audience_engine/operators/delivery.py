@@ -16,12 +16,12 @@ Outcome of a batch, from its last answer: 200 is ``SENT``, 429 is
 answer at all is ``ERROR``. ``CIRCUIT_OPEN`` marks a batch skipped by the
 breaker without a call.
 
-Circuit breaker (optional, per lane). It opens after ``failure_threshold``
+Circuit breaker (optional). It opens after ``failure_threshold``
 consecutive failed batches, a failure being no answer or a status of 500 or
 more; a 4xx answer resets the count. While open, batches are skipped. Once
 more than ``recovery_timeout`` seconds have passed, the next batch is a trial:
-success closes the breaker, failure opens it again. Executors share no
-state, so each lane has its own breaker.
+success closes the breaker, failure opens it again. Each lane has its own
+breaker, unless the policy asks for a shared one (see ``shared_breaker``).
 
 Re-execution. The result is lazy and each action re-runs the provider
 calls, so it must feed exactly one action: the ledger append. Totals are
@@ -43,10 +43,13 @@ from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience_engine.operators.breaker import Breaker, BreakerPolicy
 from audience_engine.operators.receipts import Receipts
+from audience_engine.operators.shared_breaker import SharedBreaker
 from audience_engine.session import new_run_folder, ship_package
 from audience_engine.sources.schemas import DELIVERY_LEDGER
 
@@ -101,36 +104,6 @@ class RetryPolicy:
         return 2.0**call_no
 
 
-@dataclass(frozen=True)
-class BreakerPolicy:
-    """Per-lane circuit breaker settings."""
-
-    failure_threshold: int = 5
-    recovery_timeout: float = 60.0
-    clock: Callable[[], float] = time.monotonic
-
-
-@dataclass
-class _Breaker:
-    policy: BreakerPolicy
-    failures: int = 0
-    opened_at: float | None = None
-
-    def allows_call(self) -> bool:
-        if self.opened_at is None:
-            return True
-        return self.policy.clock() - self.opened_at > self.policy.recovery_timeout
-
-    def record(self, failed: bool) -> None:
-        trial = self.opened_at is not None
-        if not failed:
-            self.failures, self.opened_at = 0, None
-            return
-        self.failures += 1
-        if trial or self.failures >= self.policy.failure_threshold:
-            self.opened_at = self.policy.clock()
-
-
 def classify(status_code: int | None) -> str:
     """Outcome of a batch from the status of its last answer (None: no answer)."""
     if status_code is None:
@@ -203,7 +176,11 @@ def _deliver_partitions(
 ):
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        breakers: dict[int, _Breaker] = {}
+        breakers: dict[int, Breaker] = {}
+        shared = None
+        if breaker is not None and breaker.shared:
+            task = BarrierTaskContext.get()
+            shared = SharedBreaker(breaker, task.partitionId(), task.allGather, retry.sleep)
         receipts = Receipts(receipt_folder) if receipt_folder else None
         answered: dict[int, dict[int, dict]] = {}
         for pdf in batches:
@@ -217,9 +194,9 @@ def _deliver_partitions(
                 def request_for(attempt: int) -> BatchRequest:
                     return BatchRequest(campaign_id, run_date, run_id, lane, batch_no, attempt, recipients, keys, context)
 
-                lane_breaker = None
-                if breaker is not None:
-                    lane_breaker = breakers.setdefault(lane, _Breaker(breaker))
+                lane_breaker = shared
+                if breaker is not None and shared is None:
+                    lane_breaker = breakers.setdefault(lane, Breaker(breaker))
                 if receipts is not None and lane not in answered:
                     answered[lane] = receipts.of_lane(lane)
                 earlier = answered.get(lane, {}).get(batch_no)
@@ -244,7 +221,7 @@ def _deliver_partitions(
                         receipts.add(lane, batch_no, result | {"started_at": started, "finished_at": _now()})
                 if lane_breaker is not None and result["attempts"] > 0:
                     status = result["status_code"]
-                    lane_breaker.record(status is None or status >= 500)
+                    lane_breaker.record(status is None or status >= 500, result["attempts"])
                 out.append(
                     {
                         "campaign_id": campaign_id,
@@ -265,6 +242,8 @@ def _deliver_partitions(
                 frame[c] = frame[c].astype("Int64")
             frame["backoff_seconds"] = frame["backoff_seconds"].astype("float64")
             yield frame
+        if shared is not None:
+            shared.finish()
 
     return deliver
 
@@ -316,6 +295,8 @@ def deliver_batches(
     executor and must be picklable. Run the write inside ``small_arrow_batches``
     so each lane streams through Python a few batches at a time. Answers are
     kept in ``receipt_folder``, by default a new one in the shared work root.
+    With a shared breaker all lanes run at once, so the cluster needs a free
+    core for each and no dynamic allocation.
     """
     spark = batches.sparkSession
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
@@ -328,4 +309,4 @@ def deliver_batches(
         .sortWithinPartitions("lane", "batch_no")
     )
     fn = _deliver_partitions(campaign_id, run_date, run_id, client_factory, retry, breaker, context_columns, receipt_folder or new_run_folder(spark, "receipts"))
-    return prepared.mapInPandas(fn, DELIVERY_LEDGER)
+    return prepared.mapInPandas(fn, DELIVERY_LEDGER, barrier=breaker is not None and breaker.shared)

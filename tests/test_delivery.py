@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators import batching as B
 from audience_engine.operators import campaign as C
+from audience_engine.operators.breaker import Breaker, BreakerPolicy
 from audience_engine.operators.delivery import (
-    BreakerPolicy,
     ProviderResponse,
     RetryPolicy,
-    _Breaker,
     _deliver_partitions,
     deliver_batches,
 )
@@ -137,7 +136,7 @@ def test_breaker_opens_after_five_failed_batches(spark):
 
 def test_breaker_recovery_is_strictly_after_the_timeout():
     now = [0.0]
-    breaker = _Breaker(BreakerPolicy(failure_threshold=2, recovery_timeout=60.0, clock=lambda: now[0]))
+    breaker = Breaker(BreakerPolicy(failure_threshold=2, recovery_timeout=60.0, clock=lambda: now[0]))
     breaker.record(True)
     assert breaker.allows_call()
     breaker.record(True)
