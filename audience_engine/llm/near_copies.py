@@ -30,6 +30,7 @@ from audience_engine.llm.words import LOWER, fingerprints, mixed, windows, word_
 
 CELL_BITS = 22
 SEGMENTS = 64
+NAME_BITS = 27
 VIEWS = ["tokens", "second", "third"]
 #: Salts of the second and third global token order.
 ORDERS = [np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)]
@@ -187,16 +188,33 @@ def overlaps(x: pa.Array, y: pa.Array) -> np.ndarray:
     return np.bincount(row[1:][same], minlength=len(total))
 
 
+def name_table(sets: DataFrame) -> np.ndarray:
+    """A table of ``2 ** NAME_BITS`` bits, whatever the number of sets, with one set for each ``set_id``.
+
+    It keeps most texts that no pair asks for out of the shuffle; the join after it is exact.
+    """
+    place = F.shiftrightunsigned("set_id", 64 - NAME_BITS)
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    found = sets.select(place.alias("place")).select(F.shiftright("place", 6).alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (NAME_BITS - 6), np.int64)
+    table[found.column("slot").to_numpy()] = found.column("bits").to_numpy()
+    return table.view(np.uint64)
+
+
 def linked(df: DataFrame, text: str, pairs: DataFrame, size: int, threshold: float, job: str) -> DataFrame:
     """The pairs (``a``, ``b`` of set names) whose sets reach the threshold, after the filters of the further orders."""
     pairs = stored(pairs, job)
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), job)
+    likely = df.sparkSession.sparkContext.broadcast(name_table(wanted))
 
     def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, text):
             rows, prints = shingle_sets(part.column(text), size)
             _, sets = set_names(rows, prints, len(part))
-            yield pa.RecordBatch.from_arrays([pa.array(sets), part.column(text)], ["set_id", "text"])
+            sets, first = np.unique(sets, return_index=True)
+            place = sets.view(np.uint64) >> np.uint64(64 - NAME_BITS)
+            in_pairs = (likely.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+            yield pa.RecordBatch.from_arrays([pa.array(sets[in_pairs]), part.column(text).take(pa.array(first[in_pairs]))], ["set_id", "text"])
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, "text"):
