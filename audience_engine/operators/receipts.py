@@ -13,15 +13,22 @@ import json
 from pyarrow import fs
 
 TIMES = ("started_at", "finished_at")
+PER_FILE = 500
 
 
 class Receipts:
-    """Reads and writes the receipts of one send; one small file per batch."""
+    """Reads and writes the receipts of one send; up to ``PER_FILE`` batches of a lane share a file.
+
+    Object stores can't append, so each new receipt replaces the lane's
+    current file by one that also holds it. Beside a provider call that takes
+    no time, and a large send leaves few files.
+    """
 
     def __init__(self, folder: str):
         if folder.startswith("file:"):
             folder = "/" + folder.removeprefix("file:").lstrip("/")
         self.files, self.root = fs.FileSystem.from_uri(folder)
+        self.current: dict[int, dict[int, dict]] = {}
 
     def of_lane(self, lane: int) -> dict[int, dict]:
         """Results of the lane's answered batches by batch number."""
@@ -29,14 +36,19 @@ class Receipts:
         for info in self.files.get_file_info(fs.FileSelector(f"{self.root}/{lane}", allow_not_found=True)):
             if info.extension == "json":
                 with self.files.open_input_stream(info.path) as stream:
-                    result = json.loads(stream.read())
-                found[int(info.base_name.removesuffix(".json"))] = result | {t: dt.datetime.fromisoformat(result[t]) for t in TIMES}
+                    results = json.loads(stream.read())
+                found |= {int(b): r | {t: dt.datetime.fromisoformat(r[t]) for t in TIMES} for b, r in results.items()}
         return found
 
     def add(self, lane: int, batch_no: int, result: dict) -> None:
-        """Store a batch's result; the file gets its final name only when it is complete."""
-        folder = f"{self.root}/{lane}"
-        self.files.create_dir(folder)
-        with self.files.open_output_stream(f"{folder}/{batch_no}.part") as stream:
-            stream.write(json.dumps(result | {t: result[t].isoformat() for t in TIMES}).encode())
-        self.files.move(f"{folder}/{batch_no}.part", f"{folder}/{batch_no}.json")
+        """Store a batch's result; the file gets its final name, after its first batch, only when it is complete."""
+        held = self.current.setdefault(lane, {})
+        if len(held) >= PER_FILE:
+            held.clear()
+        held[batch_no] = result | {t: result[t].isoformat() for t in TIMES}
+        folder, name = f"{self.root}/{lane}", next(iter(held))
+        if len(held) == 1:
+            self.files.create_dir(folder)
+        with self.files.open_output_stream(f"{folder}/{name}.part") as stream:
+            stream.write(json.dumps(held).encode())
+        self.files.move(f"{folder}/{name}.part", f"{folder}/{name}.json")

@@ -16,6 +16,7 @@ from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext
 from audience_engine.session import new_run_folder
 from audience_engine.sources.tables import is_directory, table_path
+from audience_engine.streaming import entries
 from audience_engine.streaming import incremental as I
 from audience_engine.streaming import visits
 
@@ -97,6 +98,21 @@ def audience_stream_refresh(
     return I.audience_from_counts(t.profiles, counts, t.suppression, ctx.run_ts)
 
 
+def audience_stream_entries(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, days: int = 30, output: str | None = None
+) -> DataFrame:
+    """Renters who enter the audience in the ``days`` after T because time passes, from the activity stream.
+
+    Run again with the same ``output`` and a later end, it announces only what came since.
+    """
+    t = Tables(spark, tables_dir)
+    ctx = RunContext.at(run_ts)
+    out = _folder(spark, "audience_stream_entries", output)
+    entries.start_latest_searches(_stream(t, "renter_activity"), f"{out}/searches", f"{out}/checkpoint").awaitTermination()
+    entries.announce_entries(spark, f"{out}/searches", f"{out}/announced", t.profiles, t.suppression, ctx.run_ts, ctx.run_ts + dt.timedelta(days=days))
+    return entries.announced_entries(spark, f"{out}/announced")
+
+
 # Searches per renter since 2025-12-02 05:00 UTC (T - 90 days), whatever the arrival order.
 ACTIVITY_STREAM_SEARCH_COUNTS_SQL = """
 SELECT renter_id, CAST(count(*) FILTER (WHERE event_type = 'search') AS BIGINT) AS search_count
@@ -150,3 +166,19 @@ SELECT renter_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS v
   count(*) FILTER (WHERE event_type = 'search') AS searches, count(DISTINCT property_id) AS properties
 FROM numbered GROUP BY renter_id, visit
 """
+
+# Renters whose last login and do-not-disturb date let them in within 30 days, while their third-latest search is recent enough.
+AUDIENCE_STREAM_ENTRIES_SQL = """
+WITH third AS (
+  SELECT renter_id, event_timestamp + INTERVAL 2160 HOURS AS eligible_until FROM renter_activity
+  WHERE event_type = 'search' AND event_timestamp IS NOT NULL AND renter_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY renter_id ORDER BY event_timestamp DESC) = 3
+), begins AS (
+  SELECT renter_id, min(greatest(last_login + INTERVAL 720 HOURS, dnd_until)) AS eligible_after FROM renter_profiles
+  WHERE subscription_status = 'churned' AND phone <> '' AND sms_consent AND last_login IS NOT NULL
+    AND renter_id NOT IN (SELECT renter_id FROM suppression_list WHERE renter_id IS NOT NULL)
+  GROUP BY renter_id
+)
+SELECT renter_id, eligible_after, eligible_until FROM begins JOIN third USING (renter_id)
+WHERE eligible_after >= TIMESTAMPTZ '2026-03-02 05:00:00+00' AND eligible_after < TIMESTAMPTZ '2026-04-01 05:00:00+00' AND eligible_after < eligible_until
+"""

@@ -289,3 +289,17 @@ def test_a_lane_that_runs_again_calls_no_answered_batch_again(tmp_path):
     assert rows["outcome"].tolist() == ["FAILED", "SENT", "SENT", "SENT"]
     assert rows["provider_skipped"].tolist()[1:] == [1, 2, 3]
     assert rows["started_at"].is_monotonic_increasing
+
+
+def test_receipts_of_a_long_lane_fill_few_files(tmp_path):
+    from audience_engine.operators.receipts import PER_FILE, Receipts
+
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    result = lambda i: {"outcome": "SENT", "attempts": i, "started_at": now, "finished_at": now}
+    written = [*range(PER_FILE + 3), *range(5000, 5010)]
+    for batches in (written[: PER_FILE + 3], written[PER_FILE + 3 :]):  # the second task goes on after a loss
+        receipts = Receipts(str(tmp_path))
+        for batch in batches:
+            receipts.add(4, batch, result(batch))
+    assert Receipts(str(tmp_path)).of_lane(4) == {i: result(i) for i in written}
+    assert len(list((tmp_path / "4").iterdir())) == 3 and Receipts(str(tmp_path)).of_lane(5) == {}
