@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -53,15 +53,50 @@ def pattern_spans(df: DataFrame, text: str) -> DataFrame:
 def candidate_spans(df: DataFrame, text: str) -> DataFrame:
     """Add ``candidates``: long tokens outside the spans that the patterns found."""
     apart = lambda c, s: (c["end"] <= s["start"]) | (c["start"] >= s["end"])
-    df = df.withColumn("_all", _spans(F.coalesce(text, F.lit("")), CANDIDATE, len(PATTERNS), MODEL))
-    return df.drop("candidates").withColumn("candidates", F.filter("_all", lambda c: F.forall(F.col("pattern_spans"), lambda s: apart(c, s)))).drop("_all")
+    tokens = _spans(F.coalesce(text, F.lit("")), CANDIDATE, len(PATTERNS), MODEL)
+    return df.drop("candidates").withColumn("candidates", F.filter(tokens, lambda c: F.forall(F.col("pattern_spans"), lambda s: apart(c, s))))
 
 
-def labelled_tokens(df: DataFrame, text: str) -> DataFrame:
-    """Samples for the models from a corpus: values that the patterns found are random, other long tokens ordinary."""
-    found = candidate_spans(pattern_spans(df, text), text)
-    both = F.concat(F.transform("pattern_spans", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("random"))), F.transform("candidates", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("random"))))
-    return found.select(F.explode(both).alias("x")).select("x.value", "x.random")
+def random_strings(spark: SparkSession, count: int) -> DataFrame:
+    """``count`` random strings (``value``) of 16 to 63 characters in the alphabets that keys and tokens are written in, the same on every run."""
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    encoded = F.base64(F.unhex(digest))
+    alphabets = [encoded, F.translate(encoded, "+/", "-_"), F.regexp_replace(encoded, "[+/=]", ""), F.lower(F.regexp_replace(encoded, "[+/=]", "")), digest, F.upper(digest)]
+    return spark.range(count).select(F.substring(F.element_at(F.array(*alphabets), (F.col("id") % len(alphabets) + 1).cast("int")), F.lit(1), (16 + F.shiftright("id", 3) % 48).cast("int")).alias("value"))
+
+
+def ordinary_identifiers(df: DataFrame, text: str) -> DataFrame:
+    """Identifiers (``value``) made of three words of a text each, written as people write them.
+
+    That is in snake, kebab or camel case, in capitals, as a path, or as a number such as a
+    time or an article has.
+    """
+    words = F.regexp_extract_all(text, F.lit("[A-Za-z]{2,}"), F.lit(0))
+    three = df.where(F.col(text).isNotNull()).select(words.alias("words")).select(F.posexplode(F.transform(F.sequence(F.lit(0), F.floor(F.size("words") / 3)), lambda i: F.slice("words", (3 * i + 1).cast("int"), 3))).alias("at", "words"))
+    styles = [F.lower(F.array_join("words", "_")), F.upper(F.array_join("words", "_")), F.lower(F.array_join("words", "-")), F.replace(F.initcap(F.array_join("words", " ")), F.lit(" "), F.lit("")), F.array_join("words", "/")]
+    digits = F.concat(*[F.crc32(F.concat(F.array_join("words", ""), F.lit(x))).cast("string") for x in "ab"])
+    styles.append(F.when(F.size("words") == 3, F.regexp_replace(digits, "^(....)(..)(..)", "$1-$2-$3")).otherwise(digits))
+    return three.select(F.element_at(F.array(*styles), (F.col("at") % len(styles) + 1).cast("int")).alias("value"))
+
+
+def labelled_tokens(df: DataFrame, text: str, texts: int = 2000) -> DataFrame:
+    """Labelled samples for the models: ``value``, and ``random`` for whether it is a random string.
+
+    Random are made-up strings of all usual alphabets; ordinary are identifiers
+    made of the corpus's own words, and so follow its languages. The words come
+    from about ``texts`` texts, chosen by their hash.
+    """
+    share = max(1, df.count() // texts)
+    chosen = df.select(text).where(F.pmod(F.xxhash64(text), F.lit(share)) == 0)
+    return random_strings(df.sparkSession, 6 * texts).withColumn("random", F.lit(True)).unionByName(ordinary_identifiers(chosen, text).withColumn("random", F.lit(False)))
+
+
+def _pairs(value: Column) -> Column:
+    """The number of each pair of neighbouring characters, null where one isn't in the alphabet; one more null ends the list."""
+    size = len(ALPHABET)
+    codes = F.transform(F.split(value, ""), lambda c: F.when(c != "", F.instr(F.lit(ALPHABET), c) - 1))
+    known = lambda c: F.when(c >= 0, c)
+    return F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: known(a) * size + known(b))
 
 
 def likelihood_ratios(samples: DataFrame) -> list[float]:
@@ -72,12 +107,10 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     driver. Without samples all ratios are 0.
     """
     size = len(ALPHABET)
-    samples = samples.where(F.length("value") > 1).select("value", "random", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"))
-    one = lambda i: F.substring(F.col("value"), i, F.lit(1))
-    first, second = F.instr(F.lit(ALPHABET), one(F.col("i"))) - 1, F.instr(F.lit(ALPHABET), one(F.col("i") + 1)) - 1
+    pairs = samples.where(F.length("value") > 1).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {True: [1.0] * size * size, False: [1.0] * size * size}
-    for row in samples.select("random", first.alias("a"), second.alias("b")).where("a >= 0 and b >= 0 and random is not null").groupBy("random", "a", "b").count().collect():
-        counts[row["random"]][row["a"] * size + row["b"]] += row["count"]
+    for row in pairs.where("pair is not null and random is not null").groupBy("random", "pair").count().collect():
+        counts[row["random"]][row["pair"]] += row["count"]
     total = {k: [sum(v[a * size : (a + 1) * size]) for a in range(size)] for k, v in counts.items()}
     return [math.log(counts[True][i] / total[True][i // size]) - math.log(counts[False][i] / total[False][i // size]) for i in range(size * size)]
 
@@ -88,12 +121,7 @@ def secret_spans(df: DataFrame, text: str, ratios: list[float], least: float = 1
     ``least`` is the log-likelihood ratio from which a token counts as random.
     """
     table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
-    size = len(ALPHABET)
-
-    def ratio(value: Column) -> Column:
-        at = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
-        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda a, i: a + F.get(table, at(i) * size + at(i + 1)))
-
+    ratio = lambda value: F.aggregate(_pairs(value), F.lit(0.0), lambda a, pair: a + F.coalesce(F.get(table, pair), F.lit(0.0)))
     df = candidate_spans(pattern_spans(df, text), text)
     return df.drop("spans").withColumn("spans", F.sort_array(F.concat("pattern_spans", F.filter("candidates", lambda c: ratio(c["value"]) >= least)))).drop("candidates")
 
