@@ -20,8 +20,9 @@ from audience_engine.llm.batches import utf8
 
 GROUP = 16
 QUERY_ROWS = 256
-CANDIDATE_ROWS = 8192
-SAFE = 2**53
+CANDIDATE_ROWS = 4096
+EXACT = 2.0**53
+MOST = 2.0**63
 
 
 def block_table(vectors: DataFrame, rows: int, name: str) -> DataFrame:
@@ -54,8 +55,17 @@ def block_table(vectors: DataFrame, rows: int, name: str) -> DataFrame:
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of a block for each query: query ids, candidate ids, scores. Both value arrays have a row per dimension."""
+    """The k best candidates of a block for each query: query ids, candidate ids, scores. Both value arrays have a row per dimension.
+
+    Where products can pass 2^53, their rounding widens the bounds, and the
+    survivors' products are taken anew in whole numbers.
+    """
     width = len(values)
+    largest = np.sqrt((values**2).sum(0).max(initial=0)) * np.sqrt((queries**2).sum(0).max(initial=0))
+    if largest >= MOST:
+        raise ValueError("inner products of these vectors pass 64 bits")
+    slack = 0.5 if largest < EXACT else 4 * width * largest / EXACT
+    whole = None if largest < EXACT else (queries.astype(np.int64), values.astype(np.int64))
     cuts = [*range(0, width, GROUP), width] if width else [0, 0]
 
     def rest(v: np.ndarray) -> np.ndarray:
@@ -74,27 +84,30 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray
         else:
             least = -np.inf
         for step in range(1, len(cuts)):
-            keep = score + query_rest[step - 1, q] * rest_of[step - 1, alive] >= least - 0.5
+            keep = score + query_rest[step - 1, q] * rest_of[step - 1, alive] >= least - slack
             alive, score = alive[keep], score[keep]
             if step + 1 < len(cuts):
                 part = slice(cuts[step], cuts[step + 1])
                 score = score + queries[part, q] @ values[part][:, alive]
+        if whole is not None:
+            score = whole[0][:, q] @ whole[1][:, alive]
         best = np.lexsort((ids[alive], -score))[:k]
         found.append((np.full(len(best), query_ids[q]), ids[alive[best]], score[best].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, cells: int = 16) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Both have ``id`` long and ``vector`` array<double> of whole numbers.
     Returns query_id, rank from 1, id and score; a query's own id is no
     candidate, ties go to the smaller id. Only vectors of equal width meet.
-    Products must stay below 2^53, where whole doubles are exact; a larger
-    one raises an error. Every block of queries meets every block of
-    candidates: candidate blocks are dealt to ``cells`` groups and query
-    blocks are copied to each group.
+    Products that could pass 64 bits raise an error. Every block of queries meets
+    every block of candidates: candidate blocks are dealt to cells, of which
+    there are more the more candidates there are, and query blocks are copied
+    to each cell.
     """
+    cells = max(1, -(-vectors.count() // CANDIDATE_ROWS))
     candidates = block_table(vectors, CANDIDATE_ROWS, "c").withColumn("cell", F.pmod(F.xxhash64("c_ids"), F.lit(cells)))
     asked = block_table(queries, QUERY_ROWS, "q").withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cells - 1).cast("long"))))
     pairs = candidates.join(asked, (candidates.cell == asked.cell) & (candidates.c_width == asked.q_width)).select("c_width", "c_ids", "c_values", "q_ids", "q_values")
@@ -105,8 +118,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, cells: int = 16)
                 one = batch.slice(i, 1)
                 c_ids, q_ids = (np.frombuffer(utf8(one.column(c))[0].tobytes(), np.int64) for c in ("c_ids", "q_ids"))
                 values, asked_values = (np.frombuffer(utf8(one.column(c))[0].tobytes(), np.float64).reshape(-1, len(n)) for c, n in (("c_values", c_ids), ("q_values", q_ids)))
-                if len(values) and np.sqrt((values**2).sum(0).max()) * np.sqrt((asked_values**2).sum(0).max()) >= SAFE:
-                    raise ValueError("inner products of these vectors pass 2^53 and would be inexact")
                 found = best_of_block(asked_values, q_ids, values, c_ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "id", "score"])
 

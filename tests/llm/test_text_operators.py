@@ -201,9 +201,11 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert sharding.kd_shards(table.limit(0), ["size", "place"], "size", "id", 7).count() == 0
 
 
-def test_search_equals_the_full_product(spark):
+@pytest.mark.parametrize("top", [50, 2**28])
+def test_search_equals_the_full_product(spark, top, monkeypatch):
     prepared(spark)
-    values = np.random.default_rng(0).integers(-50, 50, (600, 40))
+    monkeypatch.setattr(vector_search, "CANDIDATE_ROWS", 90)
+    values = np.random.default_rng(0).integers(-top, top, (600, 40))
     values[100:140] = values[7]
     vectors = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(values)], "id long, vector array<double>").repartition(3)
     got = vector_search.top_k(vectors, vectors.where("id % 50 = 0"), 10).toPandas()
