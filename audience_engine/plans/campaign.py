@@ -187,7 +187,7 @@ def campaign_run(
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
     folder = new_run_folder(spark, "campaign_run")
-    stage = stage_path or t.working_stage("campaign_run")
+    stage = stage_path or t.working_stage("campaign_run", ctx.run_date)
     ledger = ledger_path or (t.working_ledger("campaign_run") if include_replay else f"{folder}/delivery_ledger")
     run_log = run_log_path or f"{folder}/run_log"
 
@@ -265,7 +265,7 @@ def campaign_run_days(
     """
     t = Tables(spark, tables_dir)
     stores = {
-        "stage_path": stage_path or t.working_stage("campaign_run_days"),
+        "stage_path": stage_path or t.working_stage("campaign_run_days", RunContext.at(run_ts).run_date),
         "ledger_path": ledger_path or t.working_ledger("campaign_run_days"),
         "run_log_path": run_log_path or f"{new_run_folder(spark, 'campaign_run_days')}/run_log",
     }

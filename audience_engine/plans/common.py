@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from audience_engine.rules import ValidationRules
 from audience_engine.session import configure, new_run_folder
 from audience_engine.sources.ledger import ledger_append, read_ledger, read_run_log
 from audience_engine.sources.schemas import TABLES
@@ -68,10 +72,11 @@ class Tables:
     def stage_location(self) -> str:
         return f"{self.tables_dir.rstrip('/')}/audience_stage.parquet"
 
-    def working_stage(self, job: str) -> str:
-        """A partitioned copy of the stage table in a fresh run folder, for jobs that rewrite days."""
+    def working_stage(self, job: str, run_date: dt.date, rules: ValidationRules = ValidationRules()) -> str:
+        """A new stage in a fresh run folder with the days before ``run_date`` that its validation looks at."""
         path = f"{new_run_folder(self.spark, job)}/audience_stage"
-        stage_import(self.stage, path)
+        first, last = run_date - dt.timedelta(days=rules.history_days), run_date - dt.timedelta(days=1)
+        stage_import(self.stage.where(F.col("run_date").between(F.lit(first), F.lit(last))), path)
         return path
 
     def working_ledger(self, job: str) -> str:

@@ -53,7 +53,7 @@ def scored_campaign_run(
     t = Tables(spark, tables_dir)
     ctx = RunContext.at(run_ts)
     folder = new_run_folder(spark, "scored_campaign_run")
-    stage = stage_path or t.working_stage("scored_campaign_run")
+    stage = stage_path or t.working_stage("scored_campaign_run", ctx.run_date)
     ledger = ledger_path or f"{folder}/delivery_ledger"
 
     scored = scoring.scored_audience_daily(spark, tables_dir, ctx.run_ts, stage)

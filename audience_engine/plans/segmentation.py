@@ -18,7 +18,7 @@ from audience_engine.operators import segment as S
 from audience_engine.plans.common import Tables
 from audience_engine.rules import DEFAULT_RUN_TS, RunContext, SegmentRules
 from audience_engine.session import new_run_folder
-from audience_engine.sources.stage import read_stage, stage_overwrite_day, stage_read_day, stage_write_dates
+from audience_engine.sources.stage import read_stage, stage_import, stage_overwrite_day, stage_read_day, stage_write_dates
 
 
 def audience_segment_daily(
@@ -31,13 +31,13 @@ def audience_segment_daily(
 ) -> DataFrame:
     """Select the run's audience and replace the run date's stage partition with it.
 
-    Without ``stage_path`` the job works on a partitioned copy of the input
-    folder's stage in a fresh run folder. ``suppression_path`` names an exclusion
+    Without ``stage_path`` the partition starts a new stage in a fresh run
+    folder. ``suppression_path`` names an exclusion
     list to use instead of the suppression list. Returns the partition as written.
     """
     t = Tables(spark, tables_dir, suppression_path=suppression_path)
     ctx = RunContext.at(run_ts)
-    stage = stage_path or t.working_stage("audience_segment_daily")
+    stage = stage_path or f"{new_run_folder(spark, 'audience_segment_daily')}/audience_stage"
     audience = S.audience_segment(t.profiles, t.activity, t.suppression, ctx.run_ts, rules)
     stage_overwrite_day(audience, stage, ctx.run_date)
     return stage_read_day(spark, stage, ctx.run_date).withColumn("run_date", F.lit(ctx.run_date))
@@ -177,7 +177,7 @@ def backfill_audience_sizes(
     folder = new_run_folder(spark, "backfill_audience_sizes")
     stage = stage_path or f"{folder}/audience_stage"
     if stage_path is None:
-        rows.write.partitionBy("run_date").parquet(stage)
+        stage_import(rows, stage)
     else:
         rows.write.parquet(f"{folder}/computed")
         computed = spark.read.schema(rows.schema).parquet(f"{folder}/computed")
