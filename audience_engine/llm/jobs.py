@@ -107,7 +107,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives, storing equal pages once, and read the archives back."""
     path = f"{new_run_folder(spark, 'archived_pages')}/archives"
     warc.write_archives(table(spark, tables_dir, "pages"), path)
-    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from audience_engine.llm.batches import BLOCK_BYTES, text_blocks, utf8
 
@@ -30,7 +31,12 @@ FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 #: An empty skippable frame: magic 0x184D2A50 and length 0.
 SEPARATOR = "P*M\x18\x00\x00\x00\x00"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-RECORD = "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary"
+VERSIONS = ("WARC/1.0", "WARC/1.1")
+REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
+RECORD = pa.schema(
+    [(c, pa.string()) for c in ("record_id", "record_type", "refers_to", "url", "date", "content_type")]
+    + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
+)
 
 
 def record_name(page_id: int) -> str:
@@ -57,27 +63,46 @@ def record(page_id: int, url: str, payload: bytes, date: str, first: int | None)
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _sha1(data: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
 def parsed(data: bytes) -> tuple:
-    """The fields of a record; raises ValueError where headers, lengths or the digest don't fit."""
+    """The fields of a record of any type, in the order of ``RECORD``; raises ValueError where headers, lengths or digests don't fit.
+
+    The payload is the body of an HTTP message, or the whole block of another
+    record such as ``warcinfo`` or ``metadata``. Its length and SHA-1 are taken
+    from the record where it has the payload. A revisit has none, so they are
+    what its headers say, if they do. Names of headers may be in any case.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
-    lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-    if not gap or lines[0] != "WARC/1.1" or len(fields) != len(lines) - 1:
-        raise ValueError("a record doesn't begin with WARC/1.1 and its headers")
-    missing = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} - set(fields)
-    if missing:
-        raise ValueError(f"a record lacks {', '.join(sorted(missing))}")
-    length = int(fields["Content-Length"])
-    if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{fields['WARC-Record-ID']}: the block has not the {length} bytes that its header says")
-    payload = rest[:length].partition(b"\r\n\r\n")[2]
-    size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-        raise ValueError(f"{fields['WARC-Record-ID']}: the payload doesn't fit its length and digest")
-    page = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">"))
-    refers = page(fields["WARC-Refers-To"]) if kind == "revisit" else None
-    return page(fields["WARC-Record-ID"]), kind, refers, fields.get("WARC-Target-URI"), size, digest, payload if kind == "response" else None
+    lines = head.decode(errors="replace").split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines[1:]) if colon}
+    if not gap or lines[0] not in VERSIONS or len(lines) == 1:
+        raise ValueError("a record doesn't begin with its WARC version and headers")
+    if missing := [name for name in REQUIRED if name not in fields]:
+        raise ValueError(f"a record lacks {', '.join(missing)}")
+    name, kind, length = fields["warc-record-id"], fields["warc-type"], fields["content-length"]
+    if not length.isdigit() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
+        raise ValueError(f"{name}: the block has not the {length} bytes that its header says")
+    block, content = rest[:-4], fields.get("content-type", "")
+    http, _, body = block.partition(b"\r\n\r\n")
+    is_http = content.startswith("application/http")
+    payload = body if is_http else block
+    digests = [("warc-block-digest", block)]
+    if kind != "revisit" and not (is_http and b"transfer-encoding:" in http.lower()):  # that digest may count the decoded body
+        digests.append(("warc-payload-digest", payload))
+    for field, part in digests:
+        said = fields.get(field, "")
+        if said.startswith("sha1:") and len(said) == 37 and said[5:] != _sha1(part):
+            raise ValueError(f"{name}: the {field} doesn't fit")
+    refers, url = fields.get("warc-refers-to"), fields.get("warc-target-uri")
+    if kind == "revisit":
+        size, digest, payload = fields.get("x-payload-length"), fields.get("warc-payload-digest"), None
+        size, digest = size and int(size), digest and digest.removeprefix("sha1:")
+    else:
+        size, digest = len(payload), _sha1(payload)
+    return name.strip("<>"), kind, refers and refers.strip("<>"), url, fields["warc-date"], content or None, size, digest, payload
 
 
 def frame_end(data: memoryview, at: int) -> int:
@@ -154,14 +179,13 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``; a damaged archive or record raises an error.
+    """The records of all Zstandard archives under ``path``, whoever wrote them; a damaged archive or record raises an error.
 
-    A revisit has the length and digest of the payload that it repeats, but
-    no payload.
+    See ``parsed`` for the columns. An archive is read whole by one task, so it
+    has to be smaller than 2 GB.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
         for batch in batches:
             for archive in batch.column("content"):
                 rows, held = [], 0
@@ -169,9 +193,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append(parsed(data))
                     held += len(data)
                     if held > BLOCK_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RECORD)], schema=RECORD)
                         rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RECORD)], schema=RECORD)
+
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(unpack, from_arrow_schema(RECORD))
+
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(unpack, RECORD)
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages that ``write_archives`` stored under ``path``, by ``page_id``; ``refers_to`` is a page as well."""
+    page = lambda name: F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1).cast("long").alias(name)
+    pages = read_archives(spark, path).where("record_id like 'urn:page:%'")
+    return pages.select(page("record_id").alias("page_id"), "record_type", page("refers_to"), "url", "payload_bytes", "payload_digest", "payload")

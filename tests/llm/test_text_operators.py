@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import re
+import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 import corpus_pipeline
 from audience_engine.llm import bpe, grades, jobs, line_rules, near_copies, packing, repeats, secrets, sharding, vector_search, warc
@@ -221,7 +225,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(0, "http://a", "<p>é</p>"), (1, None, None), (2, "http://b", ""), (3, "http://c", "<p>é</p>"), (4, "http://d", "x" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
     warc.write_archives(pages, str(tmp_path / "a"))
-    got = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    got = {r.page_id: r for r in warc.read_pages(spark, str(tmp_path / "a")).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {0: ("revisit", 3), 1: ("revisit", 2), 2: ("response", None), 3: ("response", None), 4: ("response", None)}
     assert bytes(got[3].payload).decode() == "<p>é</p>" and got[1].payload_bytes == 0 and got[4].payload_bytes == 300_000
     whole = warc.record(1, "u", b"abc", "1970-01-01T00:00:00Z", None)
@@ -230,6 +234,38 @@ def test_archives_give_back_every_page(spark, tmp_path):
             warc.parsed(broken)
 
 
+STANDARD = [  # as other writers make them
+    ("warcinfo", "WARC/1.0", "application/warc-fields", b"software: x\r\nformat: WARC\r\n", {}),
+    ("request", "WARC/1.1", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", {}),
+    ("response", "WARC/1.0", "application/http;msgtype=response", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n<p>a\r\n\r\nb</p>", {"warc-target-uri": "http://a.example/"}),
+    ("revisit", "WARC/1.1", "application/http", b"HTTP/1.1 304 Not Modified\r\n\r\n", {"WARC-Refers-To": "<urn:uuid:2>", "WARC-Payload-Digest": "sha1:ABC"}),
+    ("metadata", "WARC/1.1", None, b"", {}),
+]
+
+
+@pytest.mark.parametrize("shared", [None, "plain", "packed"])
+def test_archives_of_other_writers(spark, tmp_path, shared):
+    content = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Type: application/http\r\n" * 20
+    packed = content if shared == "plain" else zstandard.ZstdCompressor().compress(content)
+    options = {"dict_data": zstandard.ZstdCompressionDict(content)} if shared else {}
+    archive = struct.pack("<II", 0x184D2A5D, len(packed)) + packed if shared else b""
+    for i, (kind, version, content_type, block, more) in enumerate(STANDARD):
+        fields = {"Warc-Type": kind, "WARC-Record-ID": f"<urn:uuid:{i}>", "WARC-Date": "2026-01-01T00:00:00Z", "Content-Length": len(block), "Content-Type": content_type} | more
+        head = "".join(f"{k}:{v}\r\n" for k, v in fields.items() if v is not None)
+        archive += zstandard.ZstdCompressor(**options).compress(f"{version}\r\n{head}\r\n".encode() + block + b"\r\n\r\n")
+    (tmp_path / "a.warc.zst").write_bytes(archive)
+    rows = {r.record_id: r for r in warc.read_archives(prepared(spark), str(tmp_path)).collect()}
+    assert [rows[f"urn:uuid:{i}"].record_type for i in range(5)] == [x[0] for x in STANDARD]
+    page, again = rows["urn:uuid:2"], rows["urn:uuid:3"]
+    assert (bytes(page.payload), page.payload_bytes, page.url) == (b"<p>a\r\n\r\nb</p>", 13, "http://a.example/")
+    assert page.payload_digest == base64.b32encode(hashlib.sha1(b"<p>a\r\n\r\nb</p>").digest()).decode()
+    assert (again.refers_to, again.payload, again.payload_bytes, again.payload_digest) == ("urn:uuid:2", None, None, "ABC")
+    assert warc.read_pages(spark, str(tmp_path)).count() == 0
+    (tmp_path / "a.warc.zst").write_bytes(archive[:-3])
+    with pytest.raises(Exception, match="ends within a frame"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_grades_hold_on_rows_not_learned_from(spark):
     prepared(spark)
     draw = random.Random(6)
