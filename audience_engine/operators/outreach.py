@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audience_engine.functions.time import utc_date
 from audience_engine.operators.ledger_reports import RUN_KEY, SENT, delivery_rates
 from audience_engine.operators.segment import suppressed_ids
 from audience_engine.operators.validation import audience_alerts
@@ -100,3 +101,43 @@ def audience_gauges(stage: DataFrame, ledger: DataFrame, log: DataFrame, campaig
     )
     rows = of_runs.union(without_run).union(limits).where(F.col("value").isNotNull())
     return rows.withColumnRenamed("campaign_id", "pipeline")
+
+
+def campaign_lift(stage: DataFrame, ledger: DataFrame, activity: DataFrame, campaign_id: str, days: int = 14, run_hour: int = 5) -> DataFrame:
+    """Conversion of staged renters whom a campaign reached, of those it failed to reach, and the difference.
+
+    A case is a renter staged on a run date, from the campaign's first to its
+    last; renters with a send on another date up to ``days`` away are left out,
+    because that send could have moved them. A case converts with an application
+    or lease in the ``days`` days from the run on. One row, or none for a
+    campaign without ledger rows.
+
+    Everything is reduced to one row per renter and day first, days beginning
+    at ``run_hour`` UTC like the runs. What came before and after is then read
+    along each renter's days, whose number the calendar bounds.
+    """
+    own = ledger.where(F.col("campaign_id") == F.lit(campaign_id))
+    first, last = own.agg(F.min("run_date"), F.max("run_date")).first()
+    flags = lambda df, name: df.withColumn("kind", F.lit(name))
+    staged = flags(stage.where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).select("renter_id", F.col("run_date").alias("day")), "staged")
+    sent = flags(own.where(F.col("outcome") == F.lit("SENT")).select(F.explode("recipients.renter_id").alias("renter_id"), F.col("run_date").alias("day")), "sent")
+    moment = F.col("event_timestamp") - F.expr(f"interval {run_hour} hours")
+    converted = flags(activity.where(F.col("event_type").isin(*CONVERSIONS.values())).select("renter_id", utc_date(moment).alias("day")), "converted")
+    rows = staged.unionByName(sent).unionByName(converted).where("renter_id is not null and day is not null")
+    by_day = rows.groupBy("renter_id", "day").agg(*[F.bool_or(F.col("kind") == name).alias(name) for name in ("staged", "sent", "converted")])
+
+    order = Window.partitionBy("renter_id").orderBy("day")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    known = by_day.select(
+        "staged",
+        "sent",
+        F.datediff("day", F.max(F.when(F.col("sent"), F.col("day"))).over(before)).alias("sent_before"),
+        F.datediff(F.min(F.when(F.col("sent"), F.col("day"))).over(after), "day").alias("sent_after"),
+        F.datediff(F.min(F.when(F.col("converted"), F.col("day"))).over(order.rowsBetween(0, Window.unboundedFollowing)), "day").alias("converted_after"),
+    )
+    apart = lambda c: F.coalesce(F.col(c) > days, F.lit(True))
+    cases = known.where(F.col("staged") & apart("sent_before") & apart("sent_after"))
+    converts = F.coalesce(F.col("converted_after") < days, F.lit(False)).cast("double")
+    rates = cases.agg(F.count_if("sent").alias("reached"), F.count_if(~F.col("sent")).alias("missed"), F.avg(F.when(F.col("sent"), converts)).alias("reached_rate"), F.avg(F.when(~F.col("sent"), converts)).alias("missed_rate"))
+    found = rates.select(F.lit(campaign_id).alias("campaign_id"), "*", (F.col("reached_rate") - F.col("missed_rate")).alias("lift"))
+    return found.where(F.lit(first is not None))

@@ -138,6 +138,12 @@ def campaign_conversions(spark: SparkSession, tables_dir: str, ledger_path: str
     return outreach.campaign_conversions(t.ledger, t.activity)
 
 
+def campaign_lift(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN_ID, stage_path: str | None = None, ledger_path: str | None = None) -> DataFrame:
+    """What the sends themselves achieved: conversions of reached renters against those of renters missed."""
+    t = Tables(spark, tables_dir, stage_path, ledger_path)
+    return outreach.campaign_lift(t.stage, t.ledger, t.activity, campaign_id)
+
+
 def run_log_record(
     spark: SparkSession,
     tables_dir: str,
@@ -414,3 +420,24 @@ SELECT days.campaign_id, days.run_date, v.audience_rows, v.status, days.ledger_r
        days.longest_run_seconds, strftime(days.run_date, '%Y%m%d') AS stage_partition
 FROM days LEFT JOIN verdicts v ON days.run_date = v.run_date
 """
+
+# Staged renters without a send on another date up to 14 days away, by whether they were sent on their own.
+CAMPAIGN_LIFT_SQL = """
+WITH own AS (SELECT * FROM delivery_ledger WHERE campaign_id = 'cmp_lapsed_renters_sms'),
+sends AS (SELECT DISTINCT run_date, r.renter_id AS renter_id FROM (SELECT run_date, unnest(recipients) AS r FROM own WHERE outcome = 'SENT')),
+cases AS (
+  SELECT DISTINCT s.run_date, s.renter_id FROM audience_stage s
+  WHERE s.run_date BETWEEN (SELECT min(run_date) FROM own) AND (SELECT max(run_date) FROM own)
+    AND NOT EXISTS (SELECT 1 FROM sends o WHERE o.renter_id = s.renter_id AND o.run_date <> s.run_date AND abs(o.run_date - s.run_date) <= 14)
+), judged AS (
+  SELECT EXISTS (SELECT 1 FROM sends o WHERE o.renter_id = c.renter_id AND o.run_date = c.run_date) AS was_reached,
+    CAST(EXISTS (
+      SELECT 1 FROM renter_activity a WHERE a.renter_id = c.renter_id AND a.event_type IN ('application_start', 'lease_signed')
+        AND timezone('UTC', a.event_timestamp) >= c.run_date + INTERVAL 5 HOURS AND timezone('UTC', a.event_timestamp) < c.run_date + INTERVAL 341 HOURS
+    ) AS DOUBLE) AS converted
+  FROM cases c
+)
+SELECT 'cmp_lapsed_renters_sms' AS campaign_id, count(*) FILTER (WHERE was_reached) AS reached, count(*) FILTER (WHERE NOT was_reached) AS missed,
+  avg(converted) FILTER (WHERE was_reached) AS reached_rate, avg(converted) FILTER (WHERE NOT was_reached) AS missed_rate, reached_rate - missed_rate AS lift
+FROM judged WHERE EXISTS (SELECT 1 FROM own)
+"""

@@ -58,3 +58,8 @@ def test_the_audience_takes_the_exclusion_list(spark, tmp_path):
     suppressed = {r.renter_id for r in found.where("suppressed").collect()}
     after = {r.renter_id for r in segmentation.audience_segment(spark, folder, suppression_path=path).collect()}
     assert {free, linked} <= suppressed and after == before - suppressed
+
+
+def test_no_lift_for_a_campaign_that_never_ran(spark):
+    assert reports.campaign_lift(spark, tables_dir("sf0.001"), "no_such_campaign").count() == 0
+    assert reports.campaign_lift(spark, tables_dir("sf0.001")).count() == 1

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from audience_engine.operators import ledger_reports as L
