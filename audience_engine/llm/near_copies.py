@@ -30,7 +30,7 @@ from audience_engine.llm.words import LOWER, fingerprints, mixed, windows, word_
 
 CELL_BITS = 22
 SEGMENTS = 64
-NAME_BITS = 27
+NAME_BITS = 24
 VIEWS = ["tokens", "second", "third"]
 #: Salts of the second and third global token order.
 ORDERS = [np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)]
@@ -129,14 +129,17 @@ def frequent_cells(surveyed: DataFrame) -> np.ndarray:
         for segment, counts in held.items():
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["segment", "cells"])
 
-    cells = np.zeros((SEGMENTS, (1 << CELL_BITS) // SEGMENTS))
+    cells = np.zeros((SEGMENTS, (1 << CELL_BITS) // SEGMENTS), np.float32)
     summed = surveyed.where("segment is not null").select("segment", "cells").repartition("segment").mapInArrow(add, "segment int, cells binary")
     for row in summed.toLocalIterator():  # SEGMENTS rows of fixed size
         cells[row["segment"]] += np.frombuffer(row["cells"], np.uint64)
     cells = cells.reshape(-1)
-    usual = np.median(cells)
-    over = cells - usual - 5 * math.sqrt(usual) - 4
-    return np.where(over > 0, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
+    usual = float(np.median(cells))
+    most = usual + 5 * math.sqrt(usual) + 4
+    high = np.flatnonzero(cells > most)
+    classes = np.zeros(len(cells), np.uint8)
+    classes[high] = 1 + np.log2(np.maximum(cells[high] - most, 1))
+    return classes
 
 
 def prefixes(df: DataFrame, text: str, size: int, threshold: float, classes: np.ndarray) -> DataFrame:
