@@ -5,6 +5,9 @@ messages (a barrier stage). Before each batch all lanes meet for a round: they
 report how their last calls went and whether they have a batch to send. Every
 lane keeps its own copy of the breaker and feeds it the same reports, so all
 copies agree without a server.
+
+Spark takes about a second for each exchange, so a lane sends at most one batch
+a second. Use large batches with it.
 """
 
 from __future__ import annotations
