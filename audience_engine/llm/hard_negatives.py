@@ -13,8 +13,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import stored
@@ -22,6 +23,10 @@ from audience_engine.llm.batches import stored
 GROUP = 8
 CELL_ROWS = 4096
 ANCHOR_ROWS = 64
+#: One call scores at most so many anchors, more or less, against so many cells; fewer cells, if there would be too few calls to share.
+PART_ROWS = 4096
+SPAN_CELLS = 8
+LEAST_CALLS = 64
 BLOCK = "cell int, ids array<long>, labels array<long>, width int, norm double, planes array<binary>"
 
 
@@ -35,10 +40,10 @@ def bit_planes(values: np.ndarray) -> list[np.ndarray]:
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
     """For anchors (rows x dimensions), the sum of each subset of every eight dimensions: groups x 256 x rows."""
     groups = -(-anchors.shape[1] // GROUP)
-    padded = np.zeros((len(anchors), groups * GROUP), np.int64)
+    padded = np.zeros((len(anchors), groups * GROUP), anchors.dtype)
     padded[:, : anchors.shape[1]] = anchors
     parts = padded.reshape(len(anchors), groups, GROUP).transpose(1, 2, 0)
-    sums = np.zeros((groups, 1 << GROUP, len(anchors)), np.int64)
+    sums = np.zeros((groups, 1 << GROUP, len(anchors)), anchors.dtype)
     for bit in range(GROUP):
         sums[:, 1 << bit : 2 << bit] = sums[:, : 1 << bit] + parts[:, bit : bit + 1]
     return sums
@@ -46,11 +51,12 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 def inner_products(sums: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
     """The inner product of each candidate (row) with each anchor (column)."""
-    total = np.zeros((planes[0].shape[1], sums.shape[2]), np.int64)
+    total = np.zeros((planes[0].shape[1], sums.shape[2]), sums.dtype)
+    picked = np.empty_like(total)
     for bit, plane in enumerate(planes):
         worth = np.zeros_like(total)
         for table, picks in zip(sums, plane):
-            worth += table[picks]
+            worth += np.take(table, picks, axis=0, out=picked, mode="clip")
         total += -(worth << bit) if bit == len(planes) - 1 else worth << bit
     return total
 
@@ -82,36 +88,43 @@ def candidate_blocks(vectors: DataFrame, cells: int) -> DataFrame:
 
 
 def scored(blocks: DataFrame, anchors: DataFrame, cells: int, pick: Callable[[dict, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple]], schema: str) -> DataFrame:
-    """Score blocks of anchors against every block of candidates; ``pick`` chooses each anchor's rows from its scores."""
-    columns = anchors.columns
-
-    def together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, len(batch), ANCHOR_ROWS):
-                rows = batch.slice(begin, ANCHOR_ROWS).to_struct_array()
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], ["anchors"])
-
-    packed = anchors.mapInArrow(together, f"anchors array<{anchors.schema.simpleString()}>")
-    everywhere = packed.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                asked = [a for a in row["anchors"] if len(a["vector"]) == row["width"]]
-                if not asked:
-                    continue
-                vectors = np.array([a["vector"] for a in asked], np.int64).reshape(len(asked), -1)
-                if row["norm"] * np.sqrt((vectors.astype(np.float64) ** 2).sum(1).max()) >= 2.0**63:
-                    raise ValueError("inner products of these vectors pass 64 bits")
-                ids, labels = np.array(row["ids"], np.int64), np.array(row["labels"], np.int64)
-                planes = [np.frombuffer(p, np.uint8).reshape(-1, len(ids)) for p in row["planes"]]
-                products = np.ascontiguousarray(inner_products(subset_sums(vectors), planes).T)
-                found = [x for a, s in zip(asked, products) for x in pick(a, s, ids, labels)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
+    """Score all anchors against every block of candidates; ``pick`` chooses each anchor's rows from its scores.
 
+    Anchors are dealt to parts and blocks to spans of cells. One call scores one
+    part against one span, so what it holds is bounded whatever the tables' sizes.
+    """
     names = [part.split()[0] for part in schema.split(", ")]
-    return blocks.join(everywhere, "cell").select("anchors", *[c for c in blocks.columns if c not in ("cell", *columns)]).mapInArrow(score, schema)
+    parts = max(1, -(-anchors.count() // PART_ROWS))
+    width = min(SPAN_CELLS, max(1, cells * parts // LEAST_CALLS))
+    spans = -(-cells // width)
+
+    def score(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
+        found = []
+        widths = pc.list_value_length(wanted["vector"]).to_numpy()
+        for size in np.unique(widths) if len(candidates) else []:
+            near = candidates.filter(pc.equal(candidates["width"], int(size)))
+            if not len(near):
+                continue
+            ids, labels = (pc.list_flatten(near[c]).to_numpy() for c in ("ids", "labels"))
+            planes = [[np.frombuffer(p.as_buffer(), np.uint8).reshape(-1, len(i)) for p in row] for row, i in zip(near["planes"], near["ids"])]
+            own = wanted.filter(pa.array(widths == size))
+            vectors, about = pc.list_flatten(own["vector"]).to_numpy().reshape(len(own), size), own.drop_columns("vector").to_pylist()
+            largest = pc.max(near["norm"]).as_py() * np.sqrt((vectors.astype(np.float64) ** 2).sum(1).max())
+            if largest >= 2.0**63:
+                raise ValueError("inner products of these vectors pass 64 bits")
+            whole = vectors.astype(np.int32 if largest < 2.0**30 else np.int64)  # sums may wrap around on the way, the products are exact
+            for begin in range(0, len(own), ANCHOR_ROWS):
+                sums = subset_sums(whole[begin : begin + ANCHOR_ROWS])
+                products = np.concatenate([inner_products(sums, p).T for p in planes], axis=1)
+                found += [x for a, s in zip(about[begin : begin + ANCHOR_ROWS], products) for x in pick(a, s, ids, labels)]
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * len(names))], names=names)
+
+    def dealt(df: DataFrame) -> GroupedData:
+        return df.repartition(spans * parts, "span", "part").groupBy("span", "part")
+
+    left = blocks.select("*", F.floor(F.col("cell") / width).cast("int").alias("span"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    right = anchors.select("*", F.pmod(F.hash("id"), F.lit(parts)).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(spans - 1))).alias("span"))
+    return dealt(left).cogroup(dealt(right)).applyInArrow(score, schema)
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 3, least: int = 50, most: int = 95, job: str = "hard_negatives") -> DataFrame:
@@ -128,7 +141,8 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     bits raise an error.
 
     Candidates are dealt to cells of ``CELL_ROWS`` rows, so there are more cells
-    the more there are; the anchors visit every cell twice.
+    the more there are; the anchors visit every cell twice. What one task holds
+    does not grow with the tables, the number of products does with their square.
     """
     cells = max(1, -(-vectors.count() // CELL_ROWS))
     blocks = stored(candidate_blocks(vectors, cells), job)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from audience_engine.llm import hard_negatives, licenses, phrases
 from audience_engine.llm.batches import prepared
@@ -146,6 +147,8 @@ def mined(rows, anchors):
 def test_hard_negatives_equal_all_pairs(spark, top, monkeypatch):
     monkeypatch.setattr(hard_negatives, "CELL_ROWS", 70)
     monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 7)
+    monkeypatch.setattr(hard_negatives, "PART_ROWS", 30)
+    monkeypatch.setattr(hard_negatives, "LEAST_CALLS", 5)
     draw = random.Random(top)
     vectors = [[draw.randint(-top, top) + top // 2 for _ in range(11)] for _ in range(300)]
     rows = [(i, draw.randrange(4), vectors[i % 250]) for i in range(300)] + [(900, 1, []), (901, 2, [5]), (902, 2, [5]), (903, 1, [5]), (904, 1, [3])]
@@ -158,6 +161,19 @@ def test_hard_negatives_equal_all_pairs(spark, top, monkeypatch):
     assert hard_negatives.hard_negatives(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_a_scoring_call_holds_few_anchors_and_cells(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 100, "PART_ROWS": 50, "SPAN_CELLS": 2, "LEAST_CALLS": 1}.items():
+        monkeypatch.setattr(hard_negatives, name, value)
+    table = prepared(spark).range(2000).selectExpr("id", "id % 3 as label", "array(id % 7, id % 11) as vector")
+    blocks = hard_negatives.candidate_blocks(table, 20)
+
+    def met(anchor, scores, ids, labels):
+        yield anchor["id"], len(scores)
+
+    seen = hard_negatives.scored(blocks, table.where("id < 400"), 20, met, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"), F.max("n").alias("most")).collect()
+    assert len(seen) == 400 and {r.n for r in seen} == {2000} and max(r.most for r in seen) <= 250
+
+
 def test_scores_beyond_64_bits_are_an_error(spark):
     table = prepared(spark).createDataFrame([(1, 1, [2**40]), (2, 1, [2**40])], "id long, label long, vector array<long>")
     with pytest.raises(Exception, match="pass 64 bits"):
