@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from audience_engine.sources.tables import stored
 
 
-def mixed_key(*columns: str) -> Column:
-    """A unique text key of string columns whose order has nothing to do with theirs."""
-    whole = F.to_json(F.array(*columns))
-    return F.concat(F.sha1(whole), whole)
+MIXED_DIGITS = 16
+
+
+def mixed_key(column: str) -> Column:
+    """A unique text key of a string column whose order has nothing to do with the column's: a hash, then the text."""
+    return F.concat(F.lpad(F.hex(F.xxhash64(column)), MIXED_DIGITS, "0"), column)
+
+
+def unmixed(key: str) -> Column:
+    """The text that a mixed key was made of."""
+    return F.expr(f"substring({key}, {MIXED_DIGITS + 1})")
 
 
 def connected_components(links: DataFrame, job: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_a_shared_number_makes_no_pairs(spark):
     assert sizes == {2000, 1} or sizes == {2001, 1}  # one renter's own number is 555
 
 
+def test_only_shared_contacts_are_followed(spark, monkeypatch):
+    followed = []
+    monkeypatch.setattr(persons, "connected_components", lambda links, job: (followed.append(links.count()), connected_components(links, job))[1])
+    profiles = spark.range(1000).selectExpr("concat('r', id) as renter_id", "concat(id, '@x.example') as email", "if(id < 10, '555', cast(1000 + id as string)) as phone")  # made-up contacts
+    assert persons.persons(profiles).select("person_id").distinct().count() == 991 and followed == [9]
+
+
 def test_latest_before_equals_a_lookup(spark):
     draw = random.Random(7)
     facts = [(f"k{draw.randrange(4)}", at(draw.randrange(0, 900)), draw.choice([None, 0.1, 0.2]), draw.choice([None, "a", "b"])) for _ in range(400)]
