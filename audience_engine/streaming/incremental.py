@@ -25,6 +25,7 @@ the number of events.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ from audience_engine.sources.schemas import TABLES
 from audience_engine.sources.tables import read_or_empty
 
 BATCH = "batch_id"
+ROWS_PER_TASK = 250_000
+ROWS_PER_SHARE = 25_000  # of one date; several go to a task, which evens them out
 STORED_ACTIVITY = StructType(list(TABLES["renter_activity"].fields) + [StructField("event_date", DateType())])
 
 
@@ -61,6 +64,11 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks to deal rows out to, so that what one of them holds doesn't grow with the table."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+
+
 def _versioned_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
@@ -166,24 +174,34 @@ def current_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
 def start_activity_dedup(activity: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append first copies of activity rows to the stored table, partitioned by UTC event date.
 
-    Each batch drops its own repeats, then anti-joins the stored rows (all
-    six columns, NULL equal to NULL). The stored side is filtered to the
-    batch's own event dates, a list bounded by the calendar, so only those
-    date partitions are opened. Replaying a batch finds its rows stored
-    already.
+    The batch and the stored rows are dealt out together by date and a hash of
+    the whole row, to more tasks the more rows there are, so what a task holds
+    doesn't grow with the table. There one aggregate (all six columns, NULL
+    equal to NULL) leaves a row of each kind that isn't stored yet. The stored
+    side is filtered to the batch's own event dates, a list bounded by the
+    calendar, so only those date partitions are opened. Replaying a batch finds
+    its rows stored already.
     """
     spark = activity.sparkSession
 
+    def rows_by_day(rows: DataFrame) -> Counter:
+        return Counter({r.event_date: r["count"] for r in rows.groupBy("event_date").count().collect()})
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(ACTIVITY_COLUMNS).withColumn("event_date", utc_date("event_timestamp"))
-        days = [r.event_date for r in fresh.select("event_date").distinct().collect()]
+        arrived = batch.withColumn("event_date", utc_date("event_timestamp"))
+        days = rows_by_day(arrived)
         known = [d for d in days if d is not None]
         touched = F.col("event_date").isin(*known) if known else F.lit(False)
         if len(known) < len(days):
             touched = touched | F.col("event_date").isNull()
         stored = read_or_empty(spark, table, STORED_ACTIVITY).where(touched)
-        cond = [fresh[c].eqNullSafe(stored[c]) for c in ACTIVITY_COLUMNS + ["event_date"]]
-        fresh.join(stored, cond, "left_anti").write.mode("append").partitionBy("event_date").parquet(table)
+        days += rows_by_day(stored)
+        shares = max(days.values(), default=0) // ROWS_PER_SHARE + 1
+        both = arrived.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+        both = both.withColumn("_share", F.pmod(F.xxhash64(*ACTIVITY_COLUMNS), F.lit(shares)))
+        dealt = both.repartition(tasks_for(spark, sum(days.values())), "event_date", "_share")
+        first = dealt.groupBy(*ACTIVITY_COLUMNS, "event_date", "_share").agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored"))
+        first.drop("_share", "_stored").write.mode("append").partitionBy("event_date").parquet(table)
 
     return start_batches(activity, "append", write, checkpoint, available_now)
 

@@ -117,3 +117,14 @@ def test_streaming_job_reads_a_table_stored_as_a_folder(spark, tmp_path):
     suppression.repartition(3).write.parquet(str(tables / "suppression_list.parquet"))
     got = ST.suppression_stream_index(spark, str(tables), output=str(tmp_path / "out"))
     _same(got, Q.suppression_index(suppression))
+
+
+def test_repeats_are_dropped_without_tables_of_whole_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(I, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(I, "ROWS_PER_SHARE", 10)
+    rows = spark.range(3000).selectExpr("concat('r', id % 1500) as renter_id", "'search' as event_type", "timestamp_seconds(1767225600 + id % 1500 * 60) as event_timestamp", "cast(null as string) as property_id", "'web' as channel", "cast(null as string) as utm_source")
+    rows.coalesce(1).write.parquet(str(tmp_path / "in"))
+    I.start_activity_dedup(I.table_stream(spark, str(tmp_path / "in"), "renter_activity"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert stored.count() == stored.distinct().count() == 1500
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 400
