@@ -116,6 +116,13 @@ def test_late_events_extend_and_join_visits(spark):
     assert read(slots[0].union(slots[1])) == read(slots[1].union(slots[0])) == [("r1", 60, 4, 3, 3), *two]
 
 
+def test_visits_move_their_slots_once(spark):
+    slots = visits.slots_of(spark.createDataFrame([("r1", "search", at(i), f"p{i % 3}") for i in range(90)], ACTIVITY)).localCheckpoint()
+    found = visits.visits_of(slots)
+    assert slots.count() == 3 and [tuple(r)[3:] for r in found.collect()] == [(90, 90, 3)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("budget,cap", [(0, 5), (40, 15), (400, 1000), (37, 1000), (55, 20)])
 def test_the_budget_takes_the_likeliest(spark, budget, cap):
     draw = random.Random(budget)
