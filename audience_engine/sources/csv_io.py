@@ -6,6 +6,9 @@ field. Values are written and read without trimming, and records may span
 lines, so leading and trailing blanks, commas, quotes, line breaks and long
 values survive. An empty string and NULL both become an empty field, the one
 distinction CSV cannot keep.
+
+A file whose records may span lines can't be split among readers, so the export
+starts a new file after ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+ROWS_PER_FILE = 500_000
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _OPTIONS = {
@@ -28,7 +32,7 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a table as a CSV folder."""
-    df.write.mode("errorifexists").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("errorifexists").options(**_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -95,6 +95,14 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     assert spark_rows(blank_as_null(back)) == spark_rows(blank_as_null(df))
 
 
+def test_no_csv_file_grows_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("audience_engine.sources.csv_io.ROWS_PER_FILE", 100)
+    path = str(tmp_path / "long")
+    write_csv(spark.range(950).selectExpr("cast(id as string) as renter_id").coalesce(1), path)
+    files = [f.read_text().splitlines() for f in (tmp_path / "long").glob("*.csv")]
+    assert sorted(len(f) for f in files) == [51] + [101] * 9 and {f[0] for f in files} == {"renter_id"}
+
+
 def test_csv_round_trip_job_reports_no_differences(spark):
     rows = {r.table_name: r for r in quality.csv_roundtrip(spark, tables_dir("odd")).collect()}
     assert set(rows) == {"renter_profiles", "renter_activity", "suppression_list"}
