@@ -9,26 +9,39 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import dataclass, field
 
 from pyarrow import fs
 
 TIMES = ("started_at", "finished_at")
 PER_FILE = 500
+LATEST = 25
+
+
+@dataclass
+class Lane:
+    """The receipts of a lane that are still to share a file, as JSON text."""
+
+    first: int
+    latest: list[str] = field(default_factory=list)
+    held: list[str] = field(default_factory=list)
+    name: int = 0
 
 
 class Receipts:
     """Reads and writes the receipts of one send; up to ``PER_FILE`` batches of a lane share a file.
 
-    Object stores can't append, so each new receipt replaces the lane's
-    current file by one that also holds it. Beside a provider call that takes
-    no time, and a large send leaves few files.
+    Object stores can't append, so each new receipt replaces a small file of the
+    lane's ``LATEST`` receipts by one that also holds it. When that is full, its
+    receipts join the lane's current large file. A receipt thus costs the same
+    however many came before it, and a large send leaves few files.
     """
 
     def __init__(self, folder: str):
         if folder.startswith("file:"):
             folder = "/" + folder.removeprefix("file:").lstrip("/")
         self.files, self.root = fs.FileSystem.from_uri(folder)
-        self.current: dict[int, dict[int, dict]] = {}
+        self.current: dict[int, Lane] = {}
 
     def of_lane(self, lane: int) -> dict[int, dict]:
         """Results of the lane's answered batches by batch number."""
@@ -41,14 +54,26 @@ class Receipts:
         return found
 
     def add(self, lane: int, batch_no: int, result: dict) -> None:
-        """Store a batch's result; the file gets its final name, after its first batch, only when it is complete."""
-        held = self.current.setdefault(lane, {})
-        if len(held) >= PER_FILE:
-            held.clear()
-        held[batch_no] = result | {t: result[t].isoformat() for t in TIMES}
-        folder, name = f"{self.root}/{lane}", next(iter(held))
-        if len(held) == 1:
-            self.files.create_dir(folder)
-        with self.files.open_output_stream(f"{folder}/{name}.part") as stream:
-            stream.write(json.dumps(held).encode())
-        self.files.move(f"{folder}/{name}.part", f"{folder}/{name}.json")
+        """Store a batch's result."""
+        if lane not in self.current:
+            self.current[lane] = Lane(batch_no)
+            self.files.create_dir(f"{self.root}/{lane}")
+        own = self.current[lane]
+        own.latest.append(f'"{batch_no}": {json.dumps(result | {t: result[t].isoformat() for t in TIMES})}')
+        if len(own.latest) < LATEST:
+            self._write(f"{lane}/{own.first}-latest", own.latest)
+            return
+        if not own.held:
+            own.name = batch_no
+        own.held += own.latest
+        self._write(f"{lane}/{own.name}", own.held)  # the small file keeps its copies until the next receipt replaces it
+        own.latest = []
+        if len(own.held) >= PER_FILE:
+            own.held = []
+
+    def _write(self, name: str, receipts: list[str]) -> None:
+        """A file gets its final name only when it is complete."""
+        path = f"{self.root}/{name}"
+        with self.files.open_output_stream(f"{path}.part") as stream:
+            stream.write("{{{}}}".format(", ".join(receipts)).encode())
+        self.files.move(f"{path}.part", f"{path}.json")

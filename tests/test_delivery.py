@@ -303,3 +303,18 @@ def test_receipts_of_a_long_lane_fill_few_files(tmp_path):
             receipts.add(4, batch, result(batch))
     assert Receipts(str(tmp_path)).of_lane(4) == {i: result(i) for i in written}
     assert len(list((tmp_path / "4").iterdir())) == 3 and Receipts(str(tmp_path)).of_lane(5) == {}
+
+
+def test_a_receipt_costs_the_same_late_in_a_lane(tmp_path, monkeypatch):
+    from audience_engine.operators.receipts import PER_FILE, Receipts
+
+    written = []
+    write = Receipts._write
+    monkeypatch.setattr(Receipts, "_write", lambda self, name, receipts: (written.append(len(receipts)), write(self, name, receipts)))
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    receipts = Receipts(str(tmp_path))
+    for batch in range(2 * PER_FILE):
+        receipts.add(0, batch, {"outcome": "SENT", "started_at": now, "finished_at": now})
+        assert len(written) == batch + 1
+    assert sum(written) < 30 * len(written)
+    assert sorted(Receipts(str(tmp_path)).of_lane(0)) == list(range(2 * PER_FILE))
