@@ -167,5 +167,5 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     near = first(scored(blocks, asked, cells, same_label, "anchor_id long, id long, score long"), ["anchor_id"], "score", "id", positives)
     near = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("near"))  # at most ``positives`` each
-    found = scored(blocks, asked.join(near, "id"), cells, other_label, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
+    found = scored(blocks, stored(asked.join(near, "id"), job), cells, other_label, "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
     return first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
