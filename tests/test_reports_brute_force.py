@@ -59,7 +59,7 @@ def test_run_record_against_its_ledger_rows(spark, tmp_path):
     assert abs(row.elapsed_seconds - elapsed) < 1e-6
     body = json.loads(posted[0])
     assert set(body) == {"total_sent", "total_failed", "total_skipped", "elapsed_seconds"}
-    assert body["total_sent"] == sent and abs(body["elapsed_seconds"] - elapsed) < 1e-6
+    assert body["total_sent"] == sent and body["elapsed_seconds"] == f"{elapsed:.6f}"
     stored = read_run_log(spark, log).collect()
     assert len(stored) == 1 and stored[0].total_sent == sent and stored[0].recorded_at is not None
 
