@@ -22,6 +22,8 @@ from audience_engine.llm.words import fingerprints, word_spans
 
 BITS = 18
 EDGE = 3
+#: So many texts at once bound the arrays of a training step.
+TEXTS_AT_ONCE = 1000
 
 
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,15 +60,17 @@ class GradeModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit(rows: np.ndarray, features: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 150, rate: float = 0.5, decay: float = 1e-6) -> GradeModel:
-    """Maximum likelihood with Adam steps over the whole sample."""
+def fit(features: np.ndarray, counts: np.ndarray, grades: np.ndarray, steps: int = 150, rate: float = 0.5, decay: float = 1e-6) -> GradeModel:
+    """Maximum likelihood with Adam steps over the whole sample; ``features`` has those of each text, one text after the other."""
     levels = int(grades.max()) + 1
     share = np.array([(grades < k).mean() for k in range(1, levels)])
     weights, thresholds = np.zeros(1 << BITS), np.log(np.clip(share, 1e-3, 1) / np.clip(1 - share, 1e-3, 1))
     scale = 1 / np.sqrt(np.maximum(counts, 1))
+    ends = np.concatenate(([0], np.cumsum(counts)))
+    parts = [(slice(i, i + TEXTS_AT_ONCE), features[ends[i] : ends[min(i + TEXTS_AT_ONCE, len(counts))]]) for i in range(0, len(counts), TEXTS_AT_ONCE)]
     moments = [np.zeros(len(weights) + len(thresholds)) for _ in range(2)]
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights[features], len(counts)) * scale
+        score = scale * np.concatenate([np.bincount(np.repeat(np.arange(len(counts[texts])), counts[texts]), weights[own], len(counts[texts])) for texts, own in parts])
         edges = np.concatenate([np.full((len(score), 1), -40.0), thresholds - score[:, None], np.full((len(score), 1), 40.0)], axis=1)
         below = _sigmoid(edges)
         each = np.arange(len(score))
@@ -75,7 +79,10 @@ def fit(rows: np.ndarray, features: np.ndarray, counts: np.ndarray, grades: np.n
         slope_low, slope_high = low * (1 - low) / chance, high * (1 - high) / chance
         by_score = (slope_high - slope_low) / len(score)
         by_threshold = np.array([((grades == k) * slope_low - (grades == k - 1) * slope_high).sum() for k in range(1, levels)]) / len(score)
-        gradient = np.concatenate([np.bincount(features, (by_score * scale)[rows], len(weights)) + decay * weights, by_threshold])
+        by_weight = decay * weights
+        for texts, own in parts:
+            by_weight += np.bincount(own, np.repeat((by_score * scale)[texts], counts[texts]), len(weights))
+        gradient = np.concatenate([by_weight, by_threshold])
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         move = rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -104,9 +111,8 @@ def train(df: DataFrame, text: str, grade: str, rows: int = 6000) -> GradeModel:
     found = sample.mapInArrow(collect, "grade long, order long, features binary").orderBy("order").limit(rows).toArrow()
     if not len(found):
         return GradeModel(np.zeros(1 << BITS, np.float32), np.zeros(0))
-    features = np.frombuffer(b"".join(found.column("features").to_pylist()), "<u4").astype(np.int64)
-    counts = np.array([len(x) // 4 for x in found.column("features").to_pylist()])
-    return fit(np.repeat(np.arange(len(found)), counts), features, counts, found.column("grade").to_numpy().astype(np.int64))
+    data, at = utf8(found.column("features").combine_chunks())
+    return fit(data.view("<u4"), np.diff(at) // 4, found.column("grade").to_numpy().astype(np.int64))
 
 
 def graded(df: DataFrame, text: str, model: GradeModel, wanted: int, least: float = 0.5) -> DataFrame:

@@ -114,32 +114,32 @@ def survey(df: DataFrame, document: str, text: str, size: int) -> DataFrame:
 
 
 def frequent_cells(surveyed: DataFrame) -> np.ndarray:
-    """A class for each hash cell: 0 for ordinary counts, higher the more its count stands out.
+    """A class for each hash cell: 0 for ordinary counts, higher the more its count stands out in its segment.
 
-    The result has a fixed size. It orders tokens and drops none, so a cell
-    that mixes tokens costs time at most.
+    The counts are judged where they are summed; one byte a cell comes back.
+    The classes order tokens and drop none, so a cell that mixes tokens costs
+    time at most.
     """
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, cells in zip(batch.column("segment").to_pylist(), batch.column("cells")):
                 counts = np.frombuffer(cells.as_buffer(), np.uint32)
                 held[segment] = held[segment] + counts if segment in held else counts.astype(np.uint64)
         for segment, counts in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["segment", "cells"])
-
-    cells = np.zeros((SEGMENTS, (1 << CELL_BITS) // SEGMENTS), np.float32)
-    summed = surveyed.where("segment is not null").select("segment", "cells").repartition("segment").mapInArrow(add, "segment int, cells binary")
-    for row in summed.toLocalIterator():  # SEGMENTS rows of fixed size
-        cells[row["segment"]] += np.frombuffer(row["cells"], np.uint64)
-    cells = cells.reshape(-1)
-    usual = float(np.median(cells))
-    most = usual + 5 * math.sqrt(usual) + 4
-    high = np.flatnonzero(cells > most)
-    classes = np.zeros(len(cells), np.uint8)
-    classes[high] = 1 + np.log2(np.maximum(cells[high] - most, 1))
-    return classes
+            usual = float(np.median(counts))
+            most = usual + 5 * math.sqrt(usual) + 4
+            high = np.flatnonzero(counts > most)
+            classes = np.zeros(len(counts), np.uint8)
+            classes[high] = 1 + np.log2(np.maximum(counts[high] - most, 1))
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([classes.tobytes()], pa.binary())], ["segment", "classes"])
+
+    classes = np.zeros((SEGMENTS, (1 << CELL_BITS) // SEGMENTS), np.uint8)
+    judged = surveyed.where("segment is not null").select("segment", "cells").repartition("segment").mapInArrow(judge, "segment int, classes binary")
+    for row in judged.collect():  # SEGMENTS rows of fixed size
+        classes[row["segment"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.reshape(-1)
 
 
 def prefixes(df: DataFrame, text: str, size: int, threshold: float, classes: np.ndarray) -> DataFrame:

@@ -205,6 +205,16 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert sharding.kd_shards(table.limit(0), ["size", "place"], "size", "id", 7).count() == 0
 
 
+def test_counts_of_hash_cells_are_judged_before_they_leave_the_tasks(spark):
+    prepared(spark)
+    width = (1 << near_copies.CELL_BITS) // near_copies.SEGMENTS
+    cells = np.full(width, 9, np.uint32)
+    cells[[3, 5]] = 24, 5000
+    surveyed = spark.createDataFrame([(None, None), (7, bytearray(cells.tobytes())), (7, bytearray(cells.tobytes()))], "segment int, cells binary")
+    classes = near_copies.frequent_cells(surveyed)
+    assert {int(i) - 7 * width: int(classes[i]) for i in np.flatnonzero(classes)} == {3: 1 + int(np.log2(48 - 22 - 5 * 18**0.5)), 5: 1 + int(np.log2(10000 - 22 - 5 * 18**0.5))}
+
+
 @pytest.mark.parametrize("top", [50, 2**28])
 def test_search_equals_the_full_product(spark, top, monkeypatch):
     prepared(spark)
