@@ -205,6 +205,13 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert sharding.kd_shards(table.limit(0), ["size", "place"], "size", "id", 7).count() == 0
 
 
+def test_plans_of_shards_do_not_grow_with_the_cuts(spark):
+    prepared(spark)
+    table = spark.createDataFrame([(i, 500 + i % 2, 77) for i in range(600)], "id long, size long, place long")
+    plans = [sharding.kd_shards(table, ["size", "place"], "size", "id", shards)._jdf.queryExecution().optimizedPlan().toString() for shards in (2, 50)]
+    assert len(plans[1]) < 1.1 * len(plans[0])
+
+
 def test_counts_of_hash_cells_are_judged_before_they_leave_the_tasks(spark):
     prepared(spark)
     width = (1 << near_copies.CELL_BITS) // near_copies.SEGMENTS
