@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_engine.session import configure, new_run_folder, ship_package
 
 BLOCK_BYTES = 1 << 20
+#: Text that a task works on at once. Its arrays take many times as much, and a Python worker keeps much of what it once took.
+TEXT_BYTES = 1 << 18
 ROWS_PER_BATCH = 1000
 
 
@@ -47,7 +49,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``limit`` text bytes, or one row if its text is longer.
 
     The arrays that a task builds then stay small whatever the batch size.

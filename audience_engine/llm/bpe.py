@@ -31,7 +31,8 @@ from audience_engine.llm.batches import binary_column, ragged, text_blocks, utf8
 from audience_engine.llm.words import fingerprints
 
 LEAF_CHARS = 32
-KNOWN_PIECES = 1_000_000
+#: Most pieces beyond the frequent ones never come again, so a worker that keeps more gains little.
+KNOWN_PIECES = 1 << 18
 OTHER, LETTER, NUMBER, SPACE, UNSURE = range(5)
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

@@ -29,7 +29,9 @@ from audience_engine.llm.components import components
 from audience_engine.llm.words import LOWER, fingerprints, mixed, windows, word_spans
 
 CELL_BITS = 22
-SEGMENTS = 64
+#: The token counts of a task travel in so many rows of a few KB each, a few at a time.
+SEGMENTS = 1024
+SEGMENTS_AT_ONCE = 64
 NAME_BITS = 24
 VIEWS = ["tokens", "second", "third"]
 #: Salts of the second and third global token order.
@@ -107,8 +109,11 @@ def survey(df: DataFrame, document: str, text: str, size: int) -> DataFrame:
             nothing = [pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())]
             yield pa.RecordBatch.from_arrays([part.column(document).cast(pa.int64()), pa.array(sizes.astype(np.int64)), pa.array(sets), *nothing], names)
         if cells.any():
-            nothing = [pa.nulls(SEGMENTS, pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([*nothing, pa.array(np.arange(SEGMENTS, dtype=np.int32)), pa.array([x.tobytes() for x in np.split(cells, SEGMENTS)], pa.binary())], names)
+            nothing = [pa.nulls(SEGMENTS_AT_ONCE, pa.int64())] * 3
+            parts = np.split(cells, SEGMENTS)
+            for i in range(0, SEGMENTS, SEGMENTS_AT_ONCE):
+                packed = [x.astype(np.min_scalar_type(x.max())).tobytes() for x in parts[i : i + SEGMENTS_AT_ONCE]]  # most counts of a task fit a byte
+                yield pa.RecordBatch.from_arrays([*nothing, pa.array(np.arange(i, i + SEGMENTS_AT_ONCE, dtype=np.int32)), pa.array(packed, pa.binary())], names)
 
     return df.select(document, text).mapInArrow(read, "document long, n_shingles long, set_id long, segment int, cells binary")
 
@@ -125,7 +130,8 @@ def frequent_cells(surveyed: DataFrame) -> np.ndarray:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
             for segment, cells in zip(batch.column("segment").to_pylist(), batch.column("cells")):
-                counts = np.frombuffer(cells.as_buffer(), np.uint32)
+                data = cells.as_buffer()
+                counts = np.frombuffer(data, f"<u{data.size * SEGMENTS >> CELL_BITS}")
                 held[segment] = held[segment] + counts if segment in held else counts.astype(np.uint64)
         for segment, counts in held.items():
             usual = float(np.median(counts))

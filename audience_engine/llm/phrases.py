@@ -91,7 +91,7 @@ def chunk_dictionary(df: DataFrame, group: str, text: str, overlap: int, trigger
     """Distinct chunks of each group's texts (``group``, ``chunk``) with their own ``words`` and how often they occur (``copies``)."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_blocks(batches, "text"):
+        for part in text_blocks(batches, "text", BLOCK_BYTES):
             for data, at, number in text_parts(*utf8(part.column("text"))):
                 owner, words, found, offsets = chunks(data, at, overlap, trigger_words)
                 yield pa.RecordBatch.from_arrays([part.column("group").take(pa.array(number[owner])), pa.array(words), binary_column(found, offsets)], ["group", "words", "chunk"])

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,6 +20,7 @@ import corpus_pipeline
 from audience_engine.llm import bpe, grades, jobs, line_rules, near_copies, packing, repeats, secrets, sharding, vector_search, warc
 from audience_engine.llm.batches import prepared
 from audience_engine.llm.numbering import numbered
+from audience_engine.llm.words import fingerprints, word_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -222,6 +224,26 @@ def test_counts_of_hash_cells_are_judged_before_they_leave_the_tasks(spark):
     assert {int(i) - 7 * width: int(classes[i]) for i in np.flatnonzero(classes)} == {3: 1 + int(np.log2(48 - 22 - 5 * 18**0.5)), 5: 1 + int(np.log2(10000 - 22 - 5 * 18**0.5))}
 
 
+def test_token_counts_travel_in_small_rows(spark):
+    prepared(spark)
+    table = spark.createDataFrame([(i, "all of these words are in every text " * 300 + str(i)) for i in range(40)], "id long, text string").coalesce(1)
+    rows = near_copies.survey(table, "id", "text", 5).where("segment is not null").selectExpr("count(*) as n", "max(octet_length(cells)) as most", "sum(octet_length(cells)) as total").first()
+    assert rows["n"] == near_copies.SEGMENTS
+    assert rows["most"] <= 1 << 14 and rows["total"] < 5 << 20
+
+
+def test_fingerprints_of_a_long_text_take_little_memory():
+    data = np.frombuffer(b"two words " * 400_000 + b"x" * 200_000 + b" two " + b"x" * 200_000, np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+    tracemalloc.start()
+    found = fingerprints(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found[:800_000:2] == found[-2]).all() and (found[1:800_000:2] == found[1]).all()
+    assert found[-3] == found[-1] and len(set(found.tolist())) == 3
+    assert peak < 3 * found.nbytes
+
+
 @pytest.mark.parametrize("top", [50, 2**28])
 def test_search_equals_the_full_product(spark, top, monkeypatch):
     prepared(spark)
